@@ -103,3 +103,33 @@ def statistics_from_partials(partials: DataFrame, by: Sequence[str] = ()) -> Dat
 def statistics_extract(patients: DataFrame) -> DataFrame:
     """Patients, cases and mean cholesterol, BP and heart rate per gender and decade, by decade then gender."""
     return statistics_from_partials(statistics_partials(patients)).orderBy("age_decade", "gender")
+
+
+EXTRACT_NAMES = ("demographics", "risk_factors", "statistics", "master")
+
+
+def extract_frames(patients: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "demographics": demographics_extract(patients),
+        "risk_factors": risk_factors_extract(patients),
+        "statistics": statistics_extract(patients),
+        "master": master_extract(patients),
+    }
+
+
+def export_extracts(patients: DataFrame, out_dir: str) -> DataFrame:
+    """Write the four extracts as header CSVs under ``out_dir`` and return (extract, row_count).
+
+    Each count is observed while its file is written, so no extract is read twice.
+    """
+    from pyspark.sql import Observation
+
+    from cardiolens.sources.csv import write_csv
+
+    spark = patients.sparkSession
+    counts = []
+    for name, frame in extract_frames(patients).items():
+        obs = Observation(f"extract_{name}")
+        write_csv(frame.observe(obs, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}")
+        counts.append((name, int(obs.get["rows"])))
+    return spark.createDataFrame(counts, "extract STRING, row_count BIGINT")

@@ -163,3 +163,134 @@ def filter_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = filters.filter_risk_level(_patients(spark, data_dir), ["High Risk", "Medium Risk"])
     return rows.select("patient_id", bands.risk_level("cholesterol", "resting_bp").alias("risk_level"))
+
+
+# Feed parsing, validation and loading.
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "exam_feed")
+
+
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "exam_staged")
+
+
+def _new_store(spark: SparkSession, job: str):
+    import uuid
+
+    from cardiolens.config import run_dir
+    from cardiolens.sources.store import PatientStore
+
+    return PatientStore(f"cardiology_{uuid.uuid4().hex[:12]}", location=f"{run_dir(spark, job)}/store")
+
+
+def parse_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.functions.parsing import parse_feed
+
+    return parse_feed(_feed(spark, data_dir))
+
+
+def reject_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused feed lines, written to a quarantine table and read back."""
+    from cardiolens.config import run_dir
+    from cardiolens.plans.ingest import judge_feed, rejected_feed_lines
+
+    path = f"{run_dir(spark, 'reject_feed_rows')}/quarantine"
+    rejected_feed_lines(judge_feed(_feed(spark, data_dir))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans.ingest import audit_counts, judge_feed
+
+    return audit_counts(judge_feed(_feed(spark, data_dir)))
+
+
+def ingest_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole feed into a fresh store, numbering after the given patients table."""
+    from cardiolens.plans.ingest import load_feed
+
+    store = _new_store(spark, "ingest_raw_feed")
+    return load_feed(spark, _feed(spark, data_dir), store, known_patients=_patients(spark, data_dir)).loaded
+
+
+def stage_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the feed, write the well-formed lines as a header CSV and return them read back."""
+    from cardiolens.config import run_dir
+    from cardiolens.plans.staging import stage_feed
+
+    report = stage_feed(_feed(spark, data_dir), f"{run_dir(spark, 'stage_raw_feed')}/staged")
+    return report.rows
+
+
+def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.operators.cleaning import drop_incomplete
+
+    return drop_incomplete(_staged(spark, data_dir))
+
+
+def conform_exam_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans.ingest import conform_staged
+
+    return conform_staged(_staged(spark, data_dir))
+
+
+def assign_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.operators.ids import max_id
+    from cardiolens.plans.ingest import staged_ids
+
+    return staged_ids(_staged(spark, data_dir), max_id(_patients(spark, data_dir)))
+
+
+def load_staged_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans.ingest import load_staged
+
+    store = _new_store(spark, "load_staged_exams")
+    return load_staged(spark, _staged(spark, data_dir), store, known_patients=_patients(spark, data_dir)).loaded
+
+
+def profile_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile(_staged(spark, data_dir))
+
+
+def setup_patient_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the store (twice, the second run a no-op), check the patients table fits it, list its columns."""
+    from cardiolens.schema import PATIENT_COLUMNS
+
+    store = _new_store(spark, "setup_patient_store")
+    store.create(spark)
+    store.create(spark)
+    missing = set(PATIENT_COLUMNS) - set(_patients(spark, data_dir).columns)
+    if missing:
+        raise ValueError(f"patients table lacks columns {sorted(missing)}")
+    return store.columns(spark)
+
+
+# Extract files and layouts.
+
+
+def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.config import run_dir
+
+    return extracts.export_extracts(_patients(spark, data_dir), f"{run_dir(spark, 'export_dashboard_extracts')}")
+
+
+def extract_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the master extract as CSV and read it back with its declared schema."""
+    from cardiolens.config import run_dir
+    from cardiolens.sources.csv import flags_as_ints, read_csv, write_csv
+
+    master = extracts.master_extract(_patients(spark, data_dir))
+    path = f"{run_dir(spark, 'extract_csv_roundtrip')}/master"
+    write_csv(master, path)
+    return read_csv(spark, path, flags_as_ints(master).schema)
+
+
+def write_clustered_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.config import run_dir
+    from cardiolens.sources.layout import read_clustered, write_clustered
+
+    path = f"{run_dir(spark, 'write_clustered_patients')}/patients"
+    write_clustered(_patients(spark, data_dir), path)
+    return read_clustered(spark, path)
