@@ -140,8 +140,8 @@ def _bounded(value: Column, lo: Column, hi: Column) -> Column:
     return lower & upper
 
 
-def preset_condition(p: str = "p") -> Column:
-    """Whether a patient row meets the preset whose columns are qualified by ``p``.
+def preset_condition(p: str = "p", t: str = "t") -> Column:
+    """Whether the patient row qualified by ``t`` meets the preset whose columns are qualified by ``p``.
 
     Min/max bounds are inclusive, null bounds open, null readings fail set
     bounds; gender and disease status 'All' or null set no condition; a null
@@ -151,20 +151,23 @@ def preset_condition(p: str = "p") -> Column:
     def c(name: str) -> Column:
         return F.col(f"{p}.{name}")
 
-    gender_ok = c("gender").isNull() | (c("gender") == ALL) | (F.col("gender") == c("gender"))
+    def r(name: str) -> Column:
+        return F.col(f"{t}.{name}")
+
+    gender_ok = c("gender").isNull() | (c("gender") == ALL) | (r("gender") == c("gender"))
     status = c("disease_status")
     disease_ok = (
         status.isNull()
         | (status == ALL)
-        | ((status == WITH_DISEASE) & (F.col("target") == 1))
-        | ((status == WITHOUT_DISEASE) & (F.col("target") == 0))
+        | ((status == WITH_DISEASE) & (r("target") == 1))
+        | ((status == WITHOUT_DISEASE) & (r("target") == 0))
     )
-    tier = bands.risk_level("cholesterol", "resting_bp")
+    tier = bands.risk_level(r("cholesterol"), r("resting_bp"))
     risk_ok = c("risk_levels").isNull() | F.coalesce(F.array_contains(c("risk_levels"), tier), F.lit(False))
     return (
-        _bounded(F.col("age"), c("age_min"), c("age_max"))
-        & _bounded(F.col("cholesterol"), c("cholesterol_min"), c("cholesterol_max"))
-        & _bounded(F.col("resting_bp"), c("bp_min"), c("bp_max"))
+        _bounded(r("age"), c("age_min"), c("age_max"))
+        & _bounded(r("cholesterol"), c("cholesterol_min"), c("cholesterol_max"))
+        & _bounded(r("resting_bp"), c("bp_min"), c("bp_max"))
         & F.coalesce(gender_ok, F.lit(False))
         & F.coalesce(disease_ok, F.lit(False))
         & risk_ok
@@ -196,7 +199,7 @@ def tag_presets(patients: DataFrame, presets: DataFrame, max_presets: int = BROA
     p = presets.select(*PRESET_COLUMNS)
     cols = [F.col(f"t.{c}") for c in patients.columns]
     if fits_broadcast(p, max_presets):
-        joined = patients.alias("t").join(F.broadcast(p.alias("p")), preset_condition("p"), "inner")
+        joined = patients.alias("t").join(F.broadcast(p.alias("p")), preset_condition("p", "t"), "inner")
         return joined.select(*cols, F.col("p.preset_id"))
     span = patients.agg(F.min("age").alias("lo"), F.max("age").alias("hi")).first()
     if span is None or span["lo"] is None:
@@ -206,7 +209,7 @@ def tag_presets(patients: DataFrame, presets: DataFrame, max_presets: int = BROA
     last = F.least(F.coalesce(F.col("age_max"), hi), hi)
     ages = p.where(first <= last).withColumn("_age", F.explode(F.sequence(first, last)))
     joined = patients.alias("t").join(
-        ages.alias("p"), (F.col("t.age") == F.col("p._age")) & preset_condition("p"), "inner"
+        ages.alias("p"), (F.col("t.age") == F.col("p._age")) & preset_condition("p", "t"), "inner"
     )
     return joined.select(*cols, F.col("p.preset_id"))
 

@@ -294,3 +294,113 @@ def write_clustered_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'write_clustered_patients')}/patients"
     write_clustered(_patients(spark, data_dir), path)
     return read_clustered(spark, path)
+
+
+# Scenario analyses over the staged exams.
+
+
+def _clinics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "clinics")
+
+
+def _limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "healthy_limits")
+
+
+def risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans import scenarios
+
+    return scenarios.risk_segments(_staged(spark, data_dir), min_size=30)
+
+
+def regional_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans import scenarios
+
+    return scenarios.regional_prevalence(_staged(spark, data_dir), _clinics(spark, data_dir))
+
+
+def prevalence_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans import scenarios
+
+    return scenarios.prevalence_over_time(_staged(spark, data_dir))
+
+
+def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans import scenarios
+
+    return scenarios.benchmark_comparison(_staged(spark, data_dir), _limits(spark, data_dir))
+
+
+def risk_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans import scenarios
+
+    return scenarios.risk_progress(_staged(spark, data_dir))
+
+
+def personal_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans import scenarios
+
+    limits = scenarios.limits_map(_limits(spark, data_dir))
+    return scenarios.personal_health_summary(_staged(spark, data_dir), limits)
+
+
+def population_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans import scenarios
+
+    return scenarios.population_by_region(_staged(spark, data_dir), _clinics(spark, data_dir))
+
+
+def bmi_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans import scenarios
+
+    return scenarios.bmi_categories(_staged(spark, data_dir))
+
+
+def cholesterol_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans import scenarios
+
+    return scenarios.cholesterol_status(_staged(spark, data_dir))
+
+
+def factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans import scenarios
+
+    return scenarios.factor_correlation(_patients(spark, data_dir))
+
+
+# Saved filter presets and chart selections.
+
+
+def _presets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "filter_presets")
+
+
+def _selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "chart_selections")
+
+
+def apply_filter_presets(spark: SparkSession, data_dir: str) -> DataFrame:
+    tagged = filters.tag_presets(_patients(spark, data_dir), _presets(spark, data_dir))
+    return tagged.select("preset_id", "patient_id")
+
+
+def kpi_by_filter_preset(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans import presets
+
+    return presets.kpi_by_preset(_patients(spark, data_dir), _presets(spark, data_dir))
+
+
+def cross_filter_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filters.cross_filter(_patients(spark, data_dir), _selections(spark, data_dir))
+
+
+def highlight_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filters.highlight(_patients(spark, data_dir), _selections(spark, data_dir))
+
+
+def build_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.config import run_dir
+    from cardiolens.plans import presets
+
+    out = run_dir(spark, "build_dashboard_datasets")
+    return presets.refresh_datasets(_patients(spark, data_dir), _presets(spark, data_dir), out)
