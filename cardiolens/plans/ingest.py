@@ -87,6 +87,7 @@ def load_feed(
     counts, the numbering, the quarantine and the ledger.
     """
     store.create(spark)
+    store.refresh(spark)
     load_id = uuid.uuid4().hex
     fresh = feed.join(spark.table(store.ledger).select("line_id"), "line_id", "left_anti")
     judged = judge_feed(fresh).checkpoint(eager=True)
@@ -99,6 +100,7 @@ def load_feed(
         "line_id", F.coalesce(F.col("reason"), F.lit("loaded")).alias("outcome"), F.lit(load_id).alias("load_id")
     )
     append_rows(ledger, store.ledger)
+    store.refresh(spark)
     loaded = spark.table(store.patients).where(
         (F.col("patient_id") > start) & (F.col("patient_id") <= start + counts["loaded"])
     )
@@ -136,6 +138,7 @@ def load_staged(
     accepted = judged.where(F.col("reason").isNull())
     start = max(store.max_patient_id(spark), max_id(known_patients) if known_patients is not None else 0)
     append_patients(number_and_type(accepted, STAGED_ORDER, start, at), store)
+    store.refresh(spark)
     loaded = spark.table(store.patients).where(
         (F.col("patient_id") > start) & (F.col("patient_id") <= start + counts["loaded"])
     )

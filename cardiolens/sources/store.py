@@ -65,7 +65,13 @@ class PatientStore:
         ]
         return spark.createDataFrame(rows, "position INT, column_name STRING, data_type STRING, required BOOLEAN")
 
+    def refresh(self, spark: SparkSession) -> None:
+        """Drop cached file listings, so rows appended through another session are seen."""
+        for table in (self.patients, self.quarantine, self.ledger):
+            spark.catalog.refreshTable(table)
+
     def max_patient_id(self, spark: SparkSession) -> int:
+        spark.catalog.refreshTable(self.patients)
         value = spark.table(self.patients).agg(F.max("patient_id")).first()[0]
         return int(value) if value is not None else 0
 

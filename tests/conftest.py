@@ -28,6 +28,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.maxMetadataStringLength", "10000")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
