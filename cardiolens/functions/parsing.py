@@ -18,32 +18,28 @@ from cardiolens.schema import READING_COLUMNS
 # Markers a clinic writes for a missing value.
 MISSING_MARKERS = ("", "?", "NA")
 # A plain decimal number: optional sign, digits, optional fraction.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-WHITESPACE = " \t\r\n\f\u000b"
-
-
-def trimmed_fields(line: Column | str, separator: str = ",") -> Column:
-    """The line's fields as an array of strings trimmed of white space."""
-    text = F.col(line) if isinstance(line, str) else line
-    return F.transform(F.split(text, separator, -1), lambda f: F.btrim(f, F.lit(WHITESPACE)))
-
-
-def is_malformed(fields: Column) -> Column:
-    """Not exactly 14 fields, or a field that is neither a missing marker nor a plain number."""
-    bad = F.exists(fields, lambda f: ~(f.isin(*MISSING_MARKERS) | f.rlike(NUMBER_PATTERN)))
-    return (F.size(fields) != len(READING_COLUMNS)) | bad
-
-
-def parse_readings(line: Column | str, separator: str = ",") -> tuple[Column, Column]:
-    """(readings, malformed) for a feed line: an array of 14 doubles (null entries for
-    missing markers; the whole array null for a malformed line) and the malformed flag.
-
-    Keeping the readings in one array keeps the expressions compact when the
-    optimizer inlines them into later filters.
+NUMBER_PATTERN = r"[+-]?[0-9]+(?:\.[0-9]+)?"
+# One field: a number, a missing marker, or nothing.
+FIELD_PATTERN = rf"(?:{NUMBER_PATTERN}|\?|NA)?"
+# A well-formed line: exactly 14 fields separated by commas, white space allowed around each.
+# Possessive quantifiers keep matching linear even on long lines of text.
+LINE_PATTERN = rf"^\s*+{FIELD_PATTERN}(?:\s*+,\s*+{FIELD_PATTERN}){{{len(READING_COLUMNS) - 1}}}\s*+$"
+SEPARATOR_PATTERN = r"\s*,\s*"
+WHITESPACE = " \t\n\u000b\f\r"
+
+
+def parse_readings(line: Column | str) -> tuple[Column, Column]:
+    """(readings, malformed) for a feed line.
+
+    One regular expression decides whether the line is well formed; a
+    well-formed line is split once and the array cast to doubles (a missing
+    marker casts to null).  For a malformed line the readings array is null.
+    Everything stays inside generated code.
     """
-    fields = trimmed_fields(line, separator)
-    malformed = is_malformed(fields)
-    readings = F.when(~malformed, F.transform(fields, lambda f: f.try_cast("double")))
+    text = F.col(line) if isinstance(line, str) else line
+    malformed = ~text.rlike(LINE_PATTERN)
+    fields = F.split(F.btrim(text, F.lit(WHITESPACE)), SEPARATOR_PATTERN, -1)
+    readings = F.when(~malformed, fields.try_cast("array<double>"))
     return readings, malformed
 
 

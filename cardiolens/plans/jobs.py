@@ -169,7 +169,9 @@ def filter_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "exam_feed")
+    from cardiolens.sources.tables import spread
+
+    return spread(load_table(spark, data_dir, "exam_feed"))
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:

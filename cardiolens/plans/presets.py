@@ -35,24 +35,32 @@ def kpi_by_preset(patients: DataFrame, presets: DataFrame) -> DataFrame:
     return kpi_for_tagged(tag_presets(patients, presets), presets)
 
 
-def refresh_datasets(patients: DataFrame, presets: DataFrame, out_dir: str) -> DataFrame:
+def refresh_datasets(patients: DataFrame, presets: DataFrame, out_dir: str, parallel: int = 4) -> DataFrame:
     """Write all eleven dashboard datasets for every preset under ``out_dir`` and report their sizes.
 
     The tagged patient rows are checkpointed once and shared by all datasets.
-    Returns (preset_id, dataset, row_count) for every preset and dataset.
+    The datasets are independent, so up to ``parallel`` of them are written as
+    concurrent Spark jobs.  Returns (preset_id, dataset, row_count) for every
+    preset and dataset.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = patients.sparkSession
     ensure_checkpoint_dir(spark)
     tagged = tag_presets(patients, presets).checkpoint(eager=True)
-    counts = []
-    for name in dashboard.DATASETS:
-        frame = kpi_for_tagged(tagged, presets) if name == "kpi_summary" else dashboard.build_dataset(
-            name, tagged, by=["preset_id"]
-        )
+
+    def write(name: str) -> DataFrame:
+        if name == "kpi_summary":
+            frame = kpi_for_tagged(tagged, presets)
+        else:
+            frame = dashboard.build_dataset(name, tagged, by=["preset_id"])
         path = f"{out_dir}/{name}"
         frame.write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path).groupBy("preset_id").agg(F.count(F.lit(1)).alias("row_count"))
-        counts.append(written.withColumn("dataset", F.lit(name)))
+        return written.withColumn("dataset", F.lit(name))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(write, dashboard.DATASETS))
     sizes = counts[0]
     for c in counts[1:]:
         sizes = sizes.unionByName(c)

@@ -12,3 +12,13 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rows dealt round-robin over all cores when the input has fewer splits than cores.
+
+    CPU-heavy row work such as parsing text then uses every core.  A large
+    input already has many splits and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
