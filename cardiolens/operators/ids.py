@@ -27,30 +27,39 @@ def assign_dense_ids(
     id_col: str = "patient_id",
     start: int = 0,
     num_partitions: int | None = None,
+    numbered: Column | None = None,
 ) -> DataFrame:
     """``df`` plus ``id_col`` = start+1, start+2, ... in ``order_by`` order (ascending, nulls first).
 
-    Rows that tie on the whole order key get consecutive ids in arbitrary order.
+    With ``numbered``, only rows where it is true get ids (the others get null)
+    and all rows are kept: numbered rows are sorted ahead of the rest, so within
+    each partition their positions are their ranks.  One checkpoint then serves
+    both the numbered rows and the others.  Rows that tie on the whole order key
+    get consecutive ids in arbitrary order.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
     keys = [F.col(k) if isinstance(k, str) else k for k in order_by]
+    flag = F.coalesce(numbered, F.lit(False)) if numbered is not None else F.lit(True)
+    keyed = df.withColumn("_skip", ~flag)
+    sort = [F.col("_skip"), *keys]
     positioned = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        keyed.repartitionByRange(n, *sort)
+        .sortWithinPartitions(*sort)
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     ).withColumn("_part", F.shiftright(F.col("_pos"), _POSITION_BITS))
-    sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = positioned.groupBy("_part").agg(F.count_if(~F.col("_skip")).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition, so the broadcast side is bounded by the partition count.
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = F.col("_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    numbered = positioned.join(F.broadcast(offsets), "_part").withColumn(
-        id_col, (F.lit(start) + F.col("_offset") + local + 1).cast("bigint")
+    new_id = (F.lit(start) + F.col("_offset") + local + 1).cast("bigint")
+    numbered_rows = positioned.join(F.broadcast(offsets), "_part").withColumn(
+        id_col, F.when(~F.col("_skip"), new_id)
     )
-    return numbered.drop("_part", "_pos", "_offset")
+    return numbered_rows.drop("_part", "_pos", "_offset", "_skip")
 
 
 def max_id(df: DataFrame, id_col: str = "patient_id") -> int:

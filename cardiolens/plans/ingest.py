@@ -10,9 +10,11 @@ typing fuse into one scan stage; only the id numbering shuffles.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,23 +85,35 @@ def load_feed(
     Lines already recorded in the store's ledger (by ``line_id``) are skipped,
     so a rerun after a stop loads or quarantines no line twice.  Ids continue
     after the highest ``patient_id`` in the store and in ``known_patients``.
-    The judged lines are checkpointed once, so the text is parsed once for the
-    counts, the numbering, the quarantine and the ledger.
+    The judged lines are range-partitioned on (refused, arrival order) and
+    checkpointed once: that one pass feeds the counts, the numbering, the
+    quarantine and the ledger.
     """
     store.create(spark)
     store.refresh(spark)
     load_id = uuid.uuid4().hex
+    start = max(store.max_patient_id(spark), max_id(known_patients) if known_patients is not None else 0)
     fresh = feed.join(spark.table(store.ledger).select("line_id"), "line_id", "left_anti")
-    judged = judge_feed(fresh).checkpoint(eager=True)
+    # Parsed once: the range sampling and the checkpoint both read this cached result.
+    parsed = judge_feed(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        judged = assign_dense_ids(parsed, FEED_ORDER, "patient_id", start=start, numbered=F.col("reason").isNull())
+    finally:
+        parsed.unpersist()
     counts = count_outcomes(judged)
-    start = max(store.max_patient_id(spark), max_id(known_patients) if known_patients is not None else 0)
-    accepted = judged.where(F.col("reason").isNull())
-    append_patients(number_and_type(accepted, FEED_ORDER, start, at), store)
-    append_rows(rejected_feed_lines(judged).withColumn("load_id", F.lit(load_id)), store.quarantine)
+    accepted = judged.where(F.col("patient_id").isNotNull())
     ledger = judged.select(
         "line_id", F.coalesce(F.col("reason"), F.lit("loaded")).alias("outcome"), F.lit(load_id).alias("load_id")
     )
-    append_rows(ledger, store.ledger)
+    # The three appends read the same checkpoint and are independent; run them as concurrent jobs.
+    writes = [
+        lambda: append_patients(cleaning.to_patients(accepted, at), store),
+        lambda: append_rows(rejected_feed_lines(judged).withColumn("load_id", F.lit(load_id)), store.quarantine),
+        lambda: append_rows(ledger, store.ledger),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     store.refresh(spark)
     loaded = spark.table(store.patients).where(
         (F.col("patient_id") > start) & (F.col("patient_id") <= start + counts["loaded"])
@@ -131,13 +145,22 @@ def load_staged(
     known_patients: DataFrame | None = None,
     at: datetime | None = None,
 ) -> LoadReport:
-    """Load the staged exam file the way the loader does; repeated rows load as separate rows."""
+    """Load the staged exam file the way the loader does; repeated rows load as separate rows.
+
+    As for the feed, one checkpoint of the judged rows, ordered with accepted rows
+    first, feeds both the counts and the numbering.
+    """
     store.create(spark)
-    judged = judge_staged(staged.select("record_id", "received_at", *READING_COLUMNS))
-    counts = count_outcomes(judged)
-    accepted = judged.where(F.col("reason").isNull())
     start = max(store.max_patient_id(spark), max_id(known_patients) if known_patients is not None else 0)
-    append_patients(number_and_type(accepted, STAGED_ORDER, start, at), store)
+    judged = assign_dense_ids(
+        judge_staged(staged.select("record_id", "received_at", *READING_COLUMNS)),
+        STAGED_ORDER,
+        "patient_id",
+        start=start,
+        numbered=F.col("reason").isNull(),
+    )
+    counts = count_outcomes(judged)
+    append_patients(cleaning.to_patients(judged.where(F.col("patient_id").isNotNull()), at), store)
     store.refresh(spark)
     loaded = spark.table(store.patients).where(
         (F.col("patient_id") > start) & (F.col("patient_id") <= start + counts["loaded"])
