@@ -229,41 +229,70 @@ def selection_picks(selections: DataFrame) -> DataFrame:
     return picks.groupBy("selection_id").agg(F.array_distinct(F.collect_list("pick")).alias("picks"))
 
 
-def selection_match(picks: Column) -> Column:
-    """True when the patient row matches at least one pick; null pick fields match anything."""
-    age_group = _normalized(bands.age_group("age"))
-    gender = _normalized(F.col("gender"))
+def label_key(df: DataFrame) -> DataFrame:
+    """``df`` plus the patient's normalized age group and gender, the only fields a pick looks at."""
+    return df.withColumn("_ag", _normalized(bands.age_group("age"))).withColumn("_g", _normalized(F.col("gender")))
 
+
+def _matches_pick(picks: Column) -> Column:
     def matches(pick: Column) -> Column:
-        return (pick["age_group"].isNull() | (pick["age_group"] == age_group)) & (
-            pick["gender"].isNull() | (pick["gender"] == gender)
+        return (pick["age_group"].isNull() | (pick["age_group"] == F.col("_ag"))) & (
+            pick["gender"].isNull() | (pick["gender"] == F.col("_g"))
         )
 
     return F.coalesce(F.exists(picks, matches), F.lit(False))
 
 
-def cross_filter(patients: DataFrame, selections: DataFrame, max_selections: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """(selection_id, patient_id) for every patient matching at least one pick of the selection.
+def selection_matches(patients: DataFrame, selections: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """(_ag, _g, selection_id) for each distinct patient label pair that matches a pick of the selection.
 
-    Picks are grouped per selection first, so repeated or overlapping picks add no rows.
+    The label pairs are few (four age groups times the genders present), so the
+    picks are tested once per pair, not once per patient.
     """
+    keys = label_key(patients.select("age", "gender")).select("_ag", "_g").distinct()
     sel = selection_picks(selections)
-    sel = F.broadcast(sel) if fits_broadcast(sel, max_selections) else sel
-    joined = patients.alias("t").join(sel.alias("s"), selection_match(F.col("s.picks")), "inner")
-    return joined.select(F.col("s.selection_id"), F.col("t.patient_id"))
+    sel = F.broadcast(sel) if fits_broadcast(sel, max_rows) else sel
+    return keys.join(sel, _matches_pick(F.col("picks")), "inner").select("_ag", "_g", "selection_id")
+
 
+def _on_labels(matches: DataFrame) -> Column:
+    return F.col("t._ag").eqNullSafe(F.col("m._ag")) & F.col("t._g").eqNullSafe(F.col("m._g"))
+
+
+def cross_filter(patients: DataFrame, selections: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """(selection_id, patient_id) for every patient matching at least one pick of the selection.
 
-def highlight(patients: DataFrame, selections: DataFrame, max_selections: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    An equi-join of the patients with the (label pair, selection) matches; each
+    pair appears once per selection, so repeated or overlapping picks add no rows.
+    """
+    matches = selection_matches(patients, selections, max_rows)
+    matches = F.broadcast(matches) if fits_broadcast(matches, max_rows) else matches
+    rows = label_key(patients.select("patient_id", "age", "gender")).alias("t")
+    joined = rows.join(matches.alias("m"), _on_labels(matches), "inner")
+    return joined.select(F.col("m.selection_id"), F.col("t.patient_id"))
+
+
+def highlight(patients: DataFrame, selections: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """(selection_id, patient_id, highlighted) for every selection and every patient.
 
-    The result has one row per selection and patient by definition; the
-    selection side is size-checked and broadcast, and the flag is computed in
-    the same pass.
+    The result is by definition one row per selection and patient.  Each
+    patient's label pair is looked up in the broadcast list of matching
+    selections, then the patient row is expanded over the selection ids (a
+    size-checked list of the chart's selections).
     """
-    sel = selection_picks(selections)
-    if not fits_broadcast(sel, max_selections):
-        raise ValueError(f"more than {max_selections} selections to highlight at once")
-    joined = patients.alias("t").crossJoin(F.broadcast(sel).alias("s"))
-    return joined.select(
-        F.col("s.selection_id"), F.col("t.patient_id"), selection_match(F.col("s.picks")).alias("highlighted")
+    ids_df = selections.select("selection_id").distinct()
+    if not fits_broadcast(ids_df, max_rows):
+        raise ValueError(f"more than {max_rows} chart selections to highlight at once")
+    ids = sorted(r["selection_id"] for r in ids_df.collect())
+    matched = selection_matches(patients, selections, max_rows).groupBy("_ag", "_g").agg(
+        F.collect_set("selection_id").alias("matched")
+    )
+    matched = F.broadcast(matched) if fits_broadcast(matched, max_rows) else matched
+    rows = label_key(patients.select("patient_id", "age", "gender")).alias("t")
+    joined = rows.join(matched.alias("m"), _on_labels(matched), "left")
+    expanded = joined.select(
+        F.col("t.patient_id").alias("patient_id"),
+        F.coalesce(F.col("m.matched"), F.array().cast("array<bigint>")).alias("matched"),
+        F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids])).alias("selection_id"),
     )
+    return expanded.select("selection_id", "patient_id", F.array_contains("matched", F.col("selection_id")).alias("highlighted"))

@@ -117,19 +117,26 @@ def extract_frames(patients: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def export_extracts(patients: DataFrame, out_dir: str) -> DataFrame:
+def export_extracts(patients: DataFrame, out_dir: str, parallel: int = 4) -> DataFrame:
     """Write the four extracts as header CSVs under ``out_dir`` and return (extract, row_count).
 
-    Each count is observed while its file is written, so no extract is read twice.
+    Each count is observed while its file is written, so no extract is read
+    twice; the four writes are independent and run as concurrent jobs.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.sql import Observation
 
     from cardiolens.sources.csv import write_csv
 
     spark = patients.sparkSession
-    counts = []
-    for name, frame in extract_frames(patients).items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, frame = item
         obs = Observation(f"extract_{name}")
         write_csv(frame.observe(obs, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}")
-        counts.append((name, int(obs.get["rows"])))
+        return name, int(obs.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(write, extract_frames(patients).items()))
     return spark.createDataFrame(counts, "extract STRING, row_count BIGINT")
