@@ -22,7 +22,7 @@ from cardiolens.functions.parsing import expand_readings, with_parsed_readings
 from cardiolens.operators import cleaning
 from cardiolens.operators.ids import assign_dense_ids, max_id
 from cardiolens.schema import PATIENT_COLUMNS, READING_COLUMNS, REASONS
-from cardiolens.sources.store import PatientStore, append_patients, append_rows
+from cardiolens.sources.store import PatientStore, append_patients, append_rows, record_load
 
 # Order in which feed lines are numbered: arrival, then position in the delivered file.
 FEED_ORDER = ("received_at", "batch_file", "line_no", "line_id")
@@ -114,6 +114,7 @@ def load_feed(
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for done in [pool.submit(w) for w in writes]:
             done.result()
+    record_load(spark, store, load_id, "feed", counts)
     store.refresh(spark)
     loaded = spark.table(store.patients).where(
         (F.col("patient_id") > start) & (F.col("patient_id") <= start + counts["loaded"])
@@ -161,8 +162,10 @@ def load_staged(
     )
     counts = count_outcomes(judged)
     append_patients(cleaning.to_patients(judged.where(F.col("patient_id").isNotNull()), at), store)
+    load_id = uuid.uuid4().hex
+    record_load(spark, store, load_id, "staged", {k: v for k, v in counts.items() if k != "malformed"})
     store.refresh(spark)
     loaded = spark.table(store.patients).where(
         (F.col("patient_id") > start) & (F.col("patient_id") <= start + counts["loaded"])
     )
-    return LoadReport(uuid.uuid4().hex, loaded.select(*PATIENT_COLUMNS), counts)
+    return LoadReport(load_id, loaded.select(*PATIENT_COLUMNS), counts)

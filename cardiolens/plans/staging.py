@@ -33,10 +33,14 @@ def stage_feed(feed: DataFrame, path: str) -> StageReport:
 
     No range, code or completeness check applies: incomplete lines and odd
     codes are staged as they are; malformed lines are left out and counted.
+    The profile of the staged file (row count, each column's type and non-null
+    count) and the malformed count are written to ``<path>_profile``.
     """
     spark = feed.sparkSession
     parsed = parse_feed(feed).checkpoint(eager=True)
     malformed = parsed.agg(F.count_if("malformed")).first()[0]
     write_csv(parsed.where(~F.col("malformed")).drop("malformed"), path)
     rows = read_csv(spark, path, STAGED_FEED_SCHEMA)
-    return StageReport(rows, int(malformed), profile(rows))
+    staged_profile = profile(rows).withColumn("malformed_left_out", F.lit(int(malformed)).cast("bigint"))
+    staged_profile.write.mode("overwrite").parquet(f"{path}_profile")
+    return StageReport(rows, int(malformed), spark.read.parquet(f"{path}_profile"))

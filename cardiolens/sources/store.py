@@ -18,6 +18,7 @@ REQUIRED_PROPERTY = "cardiolens.required_columns"
 
 QUARANTINE_DDL = "line_id BIGINT, batch_file STRING, line_no INT, line STRING, reason STRING, load_id STRING"
 LEDGER_DDL = "line_id BIGINT, outcome STRING, load_id STRING"
+REPORTS_DDL = "load_id STRING, source STRING, measure STRING, line_count BIGINT, loaded_at TIMESTAMP"
 
 
 def patients_ddl() -> str:
@@ -43,6 +44,10 @@ class PatientStore:
     def ledger(self) -> str:
         return f"{self.database}.load_ledger"
 
+    @property
+    def reports(self) -> str:
+        return f"{self.database}.load_reports"
+
     def create(self, spark: SparkSession) -> None:
         """Create the database and tables when absent; existing tables and rows are left as they are."""
         where = f" LOCATION '{self.location}'" if self.location else ""
@@ -54,6 +59,7 @@ class PatientStore:
         )
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.quarantine} ({QUARANTINE_DDL}) USING parquet")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.ledger} ({LEDGER_DDL}) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.reports} ({REPORTS_DDL}) USING parquet")
 
     def columns(self, spark: SparkSession) -> DataFrame:
         """position, column_name, data_type and required for each column of the patients table."""
@@ -67,7 +73,7 @@ class PatientStore:
 
     def refresh(self, spark: SparkSession) -> None:
         """Drop cached file listings, so rows appended through another session are seen."""
-        for table in (self.patients, self.quarantine, self.ledger):
+        for table in (self.patients, self.quarantine, self.ledger, self.reports):
             spark.catalog.refreshTable(table)
 
     def max_patient_id(self, spark: SparkSession) -> int:
@@ -81,5 +87,12 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.write.mode("append").saveAsTable(table)
 
 
+def record_load(spark: SparkSession, store: PatientStore, load_id: str, source: str, counts: dict[str, int]) -> None:
+    """Append one load's counts (read, refused per reason, loaded) to the store's report table."""
+    rows = [(load_id, source, k, int(v)) for k, v in counts.items()]
+    report = spark.createDataFrame(rows, "load_id STRING, source STRING, measure STRING, line_count BIGINT")
+    append_rows(report.withColumn("loaded_at", F.current_timestamp()), store.reports)
+
+
 def append_patients(df: DataFrame, store: PatientStore) -> None:
     append_rows(df.select(*PATIENT_COLUMNS), store.patients)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cardiolens.plans import extracts, ingest, scenarios
 from cardiolens.schema import PATIENTS_SCHEMA
-from cardiolens.sources.store import PatientStore, append_rows
+from cardiolens.sources.store import PatientStore
 
 STAGED_SCHEMA = T.StructType(
     [
@@ -113,27 +113,17 @@ def ingest_feed_files(
     """Load newly arrived feed files into the store's patients table.
 
     Each trigger's lines are loaded like a batch load (parse, validate,
-    quarantine, number after the highest id, append) and its counts are
-    appended to the store's ``load_reports`` table.  Files are taken in arrival
-    order, so numbering across triggers follows the whole feed's order.  A
-    trigger replayed after a stop skips lines its ledger already holds.
+    quarantine, number after the highest id, append, and report its counts in
+    the store's ``load_reports`` table).  Files are taken in arrival order, so
+    numbering across triggers follows the whole feed's order.  A trigger
+    replayed after a stop skips lines its ledger already holds.
     """
     store.create(spark)
-    reports = f"{store.database}.load_reports"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {reports} (batch_id BIGINT, load_id STRING, measure STRING, line_count BIGINT) "
-        "USING parquet"
-    )
     feed = _arrivals(spark, FEED_SCHEMA, source_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        report = ingest.load_feed(session, batch, store, known_patients=known_patients, at=at)
-        counts = [(batch_id, report.load_id, k, v) for k, v in report.counts.items()]
-        schema = "batch_id BIGINT, load_id STRING, measure STRING, line_count BIGINT"
-        append_rows(session.createDataFrame(counts, schema), reports)
+        ingest.load_feed(batch.sparkSession, batch, store, known_patients=known_patients, at=at)
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).option("maxFilesPerTrigger", 1).foreachBatch(load)
     _run_available(writer)
     store.refresh(spark)
-    spark.catalog.refreshTable(reports)

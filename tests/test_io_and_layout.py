@@ -51,6 +51,21 @@ def test_feed_rerun_loads_nothing_twice(spark, small_dir):
     assert spark.table(store.patients).count() == first.counts["loaded"]
     ledger = spark.table(store.ledger)
     assert ledger.count() == ledger.select("line_id").distinct().count() == feed.count()
+    reports = spark.table(store.reports).where(F.col("load_id") == first.load_id).collect()
+    assert {r["measure"]: r["line_count"] for r in reports} == first.counts
+    quarantined = spark.table(store.quarantine).count()
+    assert quarantined == first.counts["read"] - first.counts["loaded"]
+
+
+def test_staging_reports_profile(spark, small_dir):
+    from cardiolens.plans.staging import stage_feed
+
+    feed = load_table(spark, small_dir, "exam_feed")
+    report = stage_feed(feed, f"{run_dir(spark, 'stage_test')}/staged")
+    prof = report.profile.collect()
+    assert len(prof) == 15 and {r["row_count"] for r in prof} == {report.rows.count()}
+    assert report.malformed + report.rows.count() == feed.count()
+    assert {r["malformed_left_out"] for r in prof} == {report.malformed}
 
 
 def test_store_setup_keeps_rows(spark, small_dir):
