@@ -31,11 +31,11 @@ STAGED_ORDER = ("received_at", "record_id")
 FEED_KEEP = ("line_id", "batch_file", "line_no", "received_at", "line")
 
 
-def judge_feed(feed: DataFrame) -> DataFrame:
-    """Each feed line with its parsed readings, ``malformed`` and ``reason`` (null when accepted)."""
-    parsed = with_parsed_readings(feed, "line", FEED_KEEP)
+def judge_feed(feed: DataFrame, keep: tuple[str, ...] = FEED_KEEP) -> DataFrame:
+    """Each feed line's ``keep`` columns, parsed readings, ``malformed`` and ``reason`` (null when accepted)."""
+    parsed = with_parsed_readings(feed, "line", keep)
     judged = parsed.withColumn("reason", cleaning.feed_refusal_reason(F.col("readings"), F.col("malformed")))
-    return judged.select(*FEED_KEEP, *expand_readings(), "malformed", "reason")
+    return judged.select(*keep, *expand_readings(), "malformed", "reason")
 
 
 def rejected_feed_lines(judged: DataFrame) -> DataFrame:

@@ -406,3 +406,24 @@ def build_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = run_dir(spark, "build_dashboard_datasets")
     return presets.refresh_datasets(_patients(spark, data_dir), _presets(spark, data_dir), out)
+
+
+# Feed and arrival monitoring.
+
+
+def refusals_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans import deliveries
+
+    return deliveries.refusals_by_clinic(_feed(spark, data_dir), _clinics(spark, data_dir))
+
+
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans import deliveries
+
+    return deliveries.resent_deliveries(load_table(spark, data_dir, "exam_feed"))
+
+
+def late_exam_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardiolens.plans import deliveries
+
+    return deliveries.late_exam_arrivals(_staged(spark, data_dir))
