@@ -8,11 +8,23 @@ read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cardiolens.config import run_dir
+from cardiolens.functions import bands
+from cardiolens.functions.parsing import parse_feed
 from cardiolens.operators import filters, quality
-from cardiolens.plans import dashboard, extracts, reports
-from cardiolens.sources.tables import load_table
+from cardiolens.operators.cleaning import drop_incomplete
+from cardiolens.operators.ids import max_id
+from cardiolens.plans import dashboard, deliveries, extracts, ingest, presets, reports, scenarios
+from cardiolens.plans.staging import stage_feed
+from cardiolens.schema import PATIENT_COLUMNS
+from cardiolens.sources.csv import flags_as_ints, read_csv, write_csv
+from cardiolens.sources.layout import read_clustered, write_clustered
+from cardiolens.sources.store import PatientStore
+from cardiolens.sources.tables import load_table, spread
 
 
 def _patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +171,6 @@ def filter_disease_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.functions import bands
-
     rows = filters.filter_risk_level(_patients(spark, data_dir), ["High Risk", "Medium Risk"])
     return rows.select("patient_id", bands.risk_level("cholesterol", "resting_bp").alias("risk_level"))
 
@@ -169,8 +179,6 @@ def filter_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.sources.tables import spread
-
     return spread(load_table(spark, data_dir, "exam_feed"))
 
 
@@ -179,77 +187,51 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_store(spark: SparkSession, job: str):
-    import uuid
-
-    from cardiolens.config import run_dir
-    from cardiolens.sources.store import PatientStore
-
     return PatientStore(f"cardiology_{uuid.uuid4().hex[:12]}", location=f"{run_dir(spark, job)}/store")
 
 
 def parse_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.functions.parsing import parse_feed
-
     return parse_feed(_feed(spark, data_dir))
 
 
 def reject_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused feed lines, written to a quarantine table and read back."""
-    from cardiolens.config import run_dir
-    from cardiolens.plans.ingest import judge_feed, rejected_feed_lines
-
     path = f"{run_dir(spark, 'reject_feed_rows')}/quarantine"
-    rejected_feed_lines(judge_feed(_feed(spark, data_dir))).write.parquet(path)
+    ingest.rejected_feed_lines(ingest.judge_feed(_feed(spark, data_dir))).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans.ingest import audit_counts, judge_feed
-
-    return audit_counts(judge_feed(_feed(spark, data_dir)))
+    return ingest.audit_counts(ingest.judge_feed(_feed(spark, data_dir)))
 
 
 def ingest_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole feed into a fresh store, numbering after the given patients table."""
-    from cardiolens.plans.ingest import load_feed
-
     store = _new_store(spark, "ingest_raw_feed")
-    return load_feed(spark, _feed(spark, data_dir), store, known_patients=_patients(spark, data_dir)).loaded
+    return ingest.load_feed(spark, _feed(spark, data_dir), store, known_patients=_patients(spark, data_dir)).loaded
 
 
 def stage_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the feed, write the well-formed lines as a header CSV and return them read back."""
-    from cardiolens.config import run_dir
-    from cardiolens.plans.staging import stage_feed
-
     report = stage_feed(_feed(spark, data_dir), f"{run_dir(spark, 'stage_raw_feed')}/staged")
     return report.rows
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.operators.cleaning import drop_incomplete
-
     return drop_incomplete(_staged(spark, data_dir))
 
 
 def conform_exam_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans.ingest import conform_staged
-
-    return conform_staged(_staged(spark, data_dir))
+    return ingest.conform_staged(_staged(spark, data_dir))
 
 
 def assign_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.operators.ids import max_id
-    from cardiolens.plans.ingest import staged_ids
-
-    return staged_ids(_staged(spark, data_dir), max_id(_patients(spark, data_dir)))
+    return ingest.staged_ids(_staged(spark, data_dir), max_id(_patients(spark, data_dir)))
 
 
 def load_staged_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans.ingest import load_staged
-
     store = _new_store(spark, "load_staged_exams")
-    return load_staged(spark, _staged(spark, data_dir), store, known_patients=_patients(spark, data_dir)).loaded
+    return ingest.load_staged(spark, _staged(spark, data_dir), store, known_patients=_patients(spark, data_dir)).loaded
 
 
 def profile_exams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,8 +240,6 @@ def profile_exams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def setup_patient_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the store (twice, the second run a no-op), check the patients table fits it, list its columns."""
-    from cardiolens.schema import PATIENT_COLUMNS
-
     store = _new_store(spark, "setup_patient_store")
     store.create(spark)
     store.create(spark)
@@ -273,16 +253,11 @@ def setup_patient_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.config import run_dir
-
     return extracts.export_extracts(_patients(spark, data_dir), f"{run_dir(spark, 'export_dashboard_extracts')}")
 
 
 def extract_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the master extract as CSV and read it back with its declared schema."""
-    from cardiolens.config import run_dir
-    from cardiolens.sources.csv import flags_as_ints, read_csv, write_csv
-
     master = extracts.master_extract(_patients(spark, data_dir))
     path = f"{run_dir(spark, 'extract_csv_roundtrip')}/master"
     write_csv(master, path)
@@ -290,9 +265,6 @@ def extract_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clustered_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.config import run_dir
-    from cardiolens.sources.layout import read_clustered, write_clustered
-
     path = f"{run_dir(spark, 'write_clustered_patients')}/patients"
     write_clustered(_patients(spark, data_dir), path)
     return read_clustered(spark, path)
@@ -310,63 +282,43 @@ def _limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans import scenarios
-
     return scenarios.risk_segments(_staged(spark, data_dir), min_size=30)
 
 
 def regional_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans import scenarios
-
     return scenarios.regional_prevalence(_staged(spark, data_dir), _clinics(spark, data_dir))
 
 
 def prevalence_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans import scenarios
-
     return scenarios.prevalence_over_time(_staged(spark, data_dir))
 
 
 def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans import scenarios
-
     return scenarios.benchmark_comparison(_staged(spark, data_dir), _limits(spark, data_dir))
 
 
 def risk_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans import scenarios
-
     return scenarios.risk_progress(_staged(spark, data_dir))
 
 
 def personal_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans import scenarios
-
     limits = scenarios.limits_map(_limits(spark, data_dir))
     return scenarios.personal_health_summary(_staged(spark, data_dir), limits)
 
 
 def population_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans import scenarios
-
     return scenarios.population_by_region(_staged(spark, data_dir), _clinics(spark, data_dir))
 
 
 def bmi_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans import scenarios
-
     return scenarios.bmi_categories(_staged(spark, data_dir))
 
 
 def cholesterol_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans import scenarios
-
     return scenarios.cholesterol_status(_staged(spark, data_dir))
 
 
 def factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans import scenarios
-
     return scenarios.factor_correlation(_patients(spark, data_dir))
 
 
@@ -387,8 +339,6 @@ def apply_filter_presets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_by_filter_preset(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans import presets
-
     return presets.kpi_by_preset(_patients(spark, data_dir), _presets(spark, data_dir))
 
 
@@ -401,9 +351,6 @@ def highlight_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.config import run_dir
-    from cardiolens.plans import presets
-
     out = run_dir(spark, "build_dashboard_datasets")
     return presets.refresh_datasets(_patients(spark, data_dir), _presets(spark, data_dir), out)
 
@@ -412,18 +359,12 @@ def build_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refusals_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans import deliveries
-
     return deliveries.refusals_by_clinic(_feed(spark, data_dir), _clinics(spark, data_dir))
 
 
 def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans import deliveries
-
     return deliveries.resent_deliveries(load_table(spark, data_dir, "exam_feed"))
 
 
 def late_exam_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardiolens.plans import deliveries
-
     return deliveries.late_exam_arrivals(_staged(spark, data_dir))
