@@ -9,7 +9,9 @@ is cast to double only at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,6 +32,11 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, scale: int
     return F.when(d != 0, signed.cast("double") / F.lit(float(unit)))
 
 
+def segment_summary(df: DataFrame, keys: Sequence[Column | str], measures: Sequence[Column]) -> DataFrame:
+    """The measures per combination of keys (columns or derived labels); null keys form their own group."""
+    return df.groupBy(*keys).agg(*measures)
+
+
 def patient_count() -> Column:
     """Rows of the group."""
     return F.count(F.lit(1))

@@ -59,6 +59,13 @@ def number_and_type(accepted: DataFrame, order: tuple[str, ...], start: int, at:
     return cleaning.to_patients(numbered, at)
 
 
+def prepare_patients(feed: DataFrame, start: int = 0, at: datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """(patients rows numbered after ``start``, refused lines with reasons) for feed lines, without writing."""
+    judged = assign_dense_ids(judge_feed(feed), FEED_ORDER, "patient_id", start=start, numbered=F.col("reason").isNull())
+    patients = cleaning.to_patients(judged.where(F.col("patient_id").isNotNull()), at)
+    return patients, rejected_feed_lines(judged)
+
+
 @dataclass
 class LoadReport:
     """What one load did: its id, the rows it appended, and lines read/refused/loaded."""

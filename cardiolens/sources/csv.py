@@ -67,3 +67,21 @@ def read_staged_csv(spark: SparkSession, *paths: str, schema: T.StructType | Non
 
 def schema_of(names: Sequence[str], types: Sequence[T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in zip(names, types)])
+
+
+def extract_schema(kind: str) -> T.StructType:
+    """The declared schema of a written extract: 'demographics', 'risk_factors', 'statistics' or 'master'.
+
+    Flags are integers (1, 0 or null) in the files.
+    """
+    from cardiolens.plans import extracts
+    from cardiolens.schema import PATIENTS_SCHEMA
+
+    spark = SparkSession.getActiveSession()
+    empty = spark.createDataFrame([], PATIENTS_SCHEMA)
+    return flags_as_ints(extracts.extract_frames(empty)[kind]).schema
+
+
+def read_extract(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """A written extract as the dashboard's data source, with its declared schema and a header check."""
+    return read_csv(spark, path, extract_schema(kind))
