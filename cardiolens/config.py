@@ -41,3 +41,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def output_partitions(df) -> int:
+    """Partitions for a repartition whose count must be fixed up front (range numbering, layouts).
+
+    At least the session's shuffle partitions, and at least as many as the input
+    has splits, so partitions stay near the input split size as data grows.
+    """
+    return max(shuffle_partitions(df.sparkSession), df.rdd.getNumPartitions())

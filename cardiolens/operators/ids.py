@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardiolens.config import ensure_checkpoint_dir, shuffle_partitions
+from cardiolens.config import ensure_checkpoint_dir, output_partitions
 
 _POSITION_BITS = 33
 
@@ -39,7 +39,7 @@ def assign_dense_ids(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or shuffle_partitions(spark)
+    n = num_partitions or output_partitions(df)
     keys = [F.col(k) if isinstance(k, str) else k for k in order_by]
     flag = F.coalesce(numbered, F.lit(False)) if numbered is not None else F.lit(True)
     keyed = df.withColumn("_skip", ~flag)

@@ -86,20 +86,22 @@ def load_feed(
     store: PatientStore,
     known_patients: DataFrame | None = None,
     at: datetime | None = None,
+    min_start: int = 0,
 ) -> LoadReport:
     """Load feed lines into the store: parse, validate, quarantine refusals, number, append.
 
     Lines already recorded in the store's ledger (by ``line_id``) are skipped,
     so a rerun after a stop loads or quarantines no line twice.  Ids continue
-    after the highest ``patient_id`` in the store and in ``known_patients``.
-    The judged lines are range-partitioned on (refused, arrival order) and
+    after the highest ``patient_id`` in the store and in ``known_patients``, and
+    never below ``min_start``.  The judged lines are range-partitioned on (refused, arrival order) and
     checkpointed once: that one pass feeds the counts, the numbering, the
     quarantine and the ledger.
     """
     store.create(spark)
     store.refresh(spark)
     load_id = uuid.uuid4().hex
-    start = max(store.max_patient_id(spark), max_id(known_patients) if known_patients is not None else 0)
+    known = max_id(known_patients) if known_patients is not None else 0
+    start = max(store.max_patient_id(spark), known, min_start)
     fresh = feed.join(spark.table(store.ledger).select("line_id"), "line_id", "left_anti")
     # Parsed once: the range sampling and the checkpoint both read this cached result.
     parsed = judge_feed(fresh).persist(StorageLevel.MEMORY_AND_DISK)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardiolens.config import shuffle_partitions
+from cardiolens.config import output_partitions
 from cardiolens.schema import PATIENTS_SCHEMA
 
 CLUSTER_PARTITIONS = ("gender", "target")
@@ -20,7 +20,7 @@ CLUSTER_ORDER = ("age", "cholesterol")
 
 def write_clustered(df: DataFrame, path: str, partition_by=CLUSTER_PARTITIONS, sort_by=CLUSTER_ORDER) -> None:
     keys = [*partition_by, *sort_by]
-    n = shuffle_partitions(df.sparkSession)
+    n = output_partitions(df)
     (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardiolens.operators.ids import max_id
 from cardiolens.plans import extracts, ingest, scenarios
 from cardiolens.schema import PATIENTS_SCHEMA
 from cardiolens.sources.store import PatientStore
@@ -120,9 +121,10 @@ def ingest_feed_files(
     """
     store.create(spark)
     feed = _arrivals(spark, FEED_SCHEMA, source_dir)
+    floor = max_id(known_patients) if known_patients is not None else 0
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        ingest.load_feed(batch.sparkSession, batch, store, known_patients=known_patients, at=at)
+        ingest.load_feed(batch.sparkSession, batch, store, at=at, min_start=floor)
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).option("maxFilesPerTrigger", 1).foreachBatch(load)
     _run_available(writer)
