@@ -10,6 +10,8 @@ record column misses bad lines once columns are pruned.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ MISSING_MARKERS = ("", "?", "NA")
 # A plain decimal number: optional sign, digits, optional fraction.
 NUMBER_PATTERN = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 # One field: a number, a missing marker, or nothing.
-FIELD_PATTERN = rf"(?:{NUMBER_PATTERN}|\?|NA)?"
+FIELD_PATTERN = "(?:" + "|".join([NUMBER_PATTERN, *[re.escape(m) for m in MISSING_MARKERS if m]]) + ")?"
 # A well-formed line: exactly 14 fields separated by commas, white space allowed around each.
 # Possessive quantifiers keep matching linear even on long lines of text.
 LINE_PATTERN = rf"^\s*+{FIELD_PATTERN}(?:\s*+,\s*+{FIELD_PATTERN}){{{len(READING_COLUMNS) - 1}}}\s*+$"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiolens.config import BROADCAST_ROW_LIMIT
@@ -39,7 +39,8 @@ def is_case() -> Column:
     return F.col("target") > 0
 
 
-def _rates(*keys: Column | str) -> list[Column]:
+def _rates() -> list[Column]:
+    """Exams and cases of a group."""
     return [
         F.count(F.lit(1)).alias("exams"),
         F.count_if(is_case()).alias("cases"),

@@ -7,8 +7,6 @@ names must match the header.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +63,6 @@ def read_staged_csv(spark: SparkSession, *paths: str, schema: T.StructType | Non
     raise FileNotFoundError(f"none of the staged files exists: {', '.join(paths)}")
 
 
-def schema_of(names: Sequence[str], types: Sequence[T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(n, t, True) for n, t in zip(names, types)])
-
-
 def extract_schema(kind: str) -> T.StructType:
     """The declared schema of a written extract: 'demographics', 'risk_factors', 'statistics' or 'master'.
 

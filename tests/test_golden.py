@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardiolens.functions import bands
 from cardiolens.plans import dashboard, extracts, ingest, reports
