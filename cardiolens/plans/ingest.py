@@ -80,6 +80,58 @@ def count_outcomes(judged: DataFrame) -> dict[str, int]:
     return {r["measure"]: int(r["line_count"]) for r in audit_counts(judged).collect()}
 
 
+def _append_outputs(judged: DataFrame, store: PatientStore, load_id: str, at: datetime | None, parts: set[str]) -> None:
+    """Append the load's patients rows and/or quarantine rows; the two appends run as concurrent jobs."""
+    writes = []
+    if "patients" in parts:
+        accepted = judged.where(F.col("patient_id").isNotNull())
+        writes.append(lambda: append_patients(cleaning.to_patients(accepted, at), store))
+    if "quarantine" in parts:
+        refused = rejected_feed_lines(judged).withColumn("load_id", F.lit(load_id))
+        writes.append(lambda: append_rows(refused, store.quarantine))
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
+
+
+def _outcome_counts(ledger_rows: DataFrame) -> dict[str, int]:
+    per = {r["outcome"]: int(r["n"]) for r in ledger_rows.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {"read": sum(per.values())}
+    counts.update({r: per.get(r, 0) for r in REASONS})
+    counts["loaded"] = per.get("loaded", 0)
+    return counts
+
+
+def finish_pending_loads(spark: SparkSession, feed: DataFrame, store: PatientStore, at: datetime | None = None) -> list[str]:
+    """Complete loads whose ledger was written but whose report was not (the run stopped midway).
+
+    Appends are atomic per job, so each of the patients and quarantine outputs
+    of such a load is either wholly present or absent; an absent one is rebuilt
+    from ``feed`` with the ids the ledger recorded.  Returns the finished load ids.
+    """
+    ledger = spark.table(store.ledger)
+    reported = spark.table(store.reports).select("load_id").distinct()
+    pending = [r["load_id"] for r in ledger.select("load_id").distinct().join(reported, "load_id", "left_anti").collect()]
+    for load_id in pending:
+        planned = ledger.where(F.col("load_id") == load_id).select("line_id", "outcome", "patient_id")
+        ids = planned.agg(F.min("patient_id"), F.max("patient_id")).first()
+        parts = set()
+        if ids[0] is not None:
+            present = spark.table(store.patients).where(F.col("patient_id").between(ids[0], ids[1])).limit(1).count()
+            if not present:
+                parts.add("patients")
+        if planned.where(F.col("outcome") != "loaded").limit(1).count():
+            if not spark.table(store.quarantine).where(F.col("load_id") == load_id).limit(1).count():
+                parts.add("quarantine")
+        if parts:
+            lines = feed.join(planned.select("line_id", "patient_id"), "line_id")
+            judged = judge_feed(lines, keep=(*FEED_KEEP, "patient_id"))
+            _append_outputs(judged, store, load_id, at, parts)
+        record_load(spark, store, load_id, "feed", _outcome_counts(planned))
+        store.refresh(spark)
+    return pending
+
+
 def load_feed(
     spark: SparkSession,
     feed: DataFrame,
@@ -90,15 +142,19 @@ def load_feed(
 ) -> LoadReport:
     """Load feed lines into the store: parse, validate, quarantine refusals, number, append.
 
-    Lines already recorded in the store's ledger (by ``line_id``) are skipped,
-    so a rerun after a stop loads or quarantines no line twice.  Ids continue
-    after the highest ``patient_id`` in the store and in ``known_patients``, and
-    never below ``min_start``.  The judged lines are range-partitioned on (refused, arrival order) and
-    checkpointed once: that one pass feeds the counts, the numbering, the
-    quarantine and the ledger.
+    The ledger (line, outcome, assigned id, load) is written first and is the
+    load's plan; the patients and quarantine appends follow, and the load report
+    is written last as the sign that the load is complete.  A rerun first
+    finishes any load left without a report, then skips every line the ledger
+    holds, so no line is loaded or quarantined twice whatever the stops.  Ids
+    continue after the highest ``patient_id`` in the store and in
+    ``known_patients``, and never below ``min_start``.  The judged lines are
+    range-partitioned on (refused, arrival order) and checkpointed once: that one
+    pass feeds the counts, the numbering, the ledger and both appends.
     """
     store.create(spark)
     store.refresh(spark)
+    finish_pending_loads(spark, feed, store, at)
     load_id = uuid.uuid4().hex
     known = max_id(known_patients) if known_patients is not None else 0
     start = max(store.max_patient_id(spark), known, min_start)
@@ -110,19 +166,14 @@ def load_feed(
     finally:
         parsed.unpersist()
     counts = count_outcomes(judged)
-    accepted = judged.where(F.col("patient_id").isNotNull())
     ledger = judged.select(
-        "line_id", F.coalesce(F.col("reason"), F.lit("loaded")).alias("outcome"), F.lit(load_id).alias("load_id")
+        "line_id",
+        F.coalesce(F.col("reason"), F.lit("loaded")).alias("outcome"),
+        F.lit(load_id).alias("load_id"),
+        "patient_id",
     )
-    # The three appends read the same checkpoint and are independent; run them as concurrent jobs.
-    writes = [
-        lambda: append_patients(cleaning.to_patients(accepted, at), store),
-        lambda: append_rows(rejected_feed_lines(judged).withColumn("load_id", F.lit(load_id)), store.quarantine),
-        lambda: append_rows(ledger, store.ledger),
-    ]
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for done in [pool.submit(w) for w in writes]:
-            done.result()
+    append_rows(ledger, store.ledger)
+    _append_outputs(judged, store, load_id, at, {"patients", "quarantine"})
     record_load(spark, store, load_id, "feed", counts)
     store.refresh(spark)
     loaded = spark.table(store.patients).where(

@@ -17,7 +17,7 @@ from cardiolens.schema import PATIENT_COLUMNS, PATIENTS_SCHEMA, REQUIRED_PATIENT
 REQUIRED_PROPERTY = "cardiolens.required_columns"
 
 QUARANTINE_DDL = "line_id BIGINT, batch_file STRING, line_no INT, line STRING, reason STRING, load_id STRING"
-LEDGER_DDL = "line_id BIGINT, outcome STRING, load_id STRING"
+LEDGER_DDL = "line_id BIGINT, outcome STRING, load_id STRING, patient_id BIGINT"
 REPORTS_DDL = "load_id STRING, source STRING, measure STRING, line_count BIGINT, loaded_at TIMESTAMP"
 
 

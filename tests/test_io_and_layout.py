@@ -181,3 +181,30 @@ def test_filters_reach_the_scan(spark, small_dir):
 
 def test_max_id_of_empty_table(spark, small_dir):
     assert max_id(load_table(spark, small_dir, "patients").limit(0)) == 0
+
+
+def test_feed_load_recovers_after_a_stop(spark, small_dir, monkeypatch):
+    feed = load_table(spark, small_dir, "exam_feed")
+    clean = new_store(spark, "clean_load")
+    want = sorted(tuple(r) for r in ingest.load_feed(spark, feed, clean).loaded.drop("created_at").collect())
+
+    store = new_store(spark, "stopped_load")
+    real = ingest.append_patients
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped while appending")
+
+    monkeypatch.setattr(ingest, "append_patients", stop)
+    with pytest.raises(RuntimeError):
+        ingest.load_feed(spark, feed, store)
+    monkeypatch.setattr(ingest, "append_patients", real)
+    store.refresh(spark)
+    assert spark.table(store.patients).count() == 0
+    assert spark.table(store.ledger).count() == feed.count()
+
+    again = ingest.load_feed(spark, feed, store)
+    assert again.counts["read"] == 0
+    got = sorted(tuple(r) for r in spark.table(store.patients).drop("created_at").collect())
+    assert got == want
+    assert spark.table(store.quarantine).count() == feed.count() - len(want)
+    assert spark.table(store.reports).select("load_id").distinct().count() == 2
