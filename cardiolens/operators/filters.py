@@ -188,13 +188,62 @@ PRESET_COLUMNS = (
 )
 
 
+# Saved presets read as literal predicates; beyond this many the presets are joined instead.
+LITERAL_PRESET_LIMIT = 1_000
+
+
+def preset_predicate(preset: dict) -> Column:
+    """One saved preset (a row of the presets table) as a predicate on patient columns."""
+    cond = in_range("age", preset["age_min"], preset["age_max"])
+    cond = cond & in_range("cholesterol", preset["cholesterol_min"], preset["cholesterol_max"])
+    cond = cond & in_range("resting_bp", preset["bp_min"], preset["bp_max"])
+    gender = gender_condition(preset["gender"])
+    if gender is not None:
+        cond = cond & gender
+    status = preset["disease_status"]
+    if status == WITH_DISEASE:
+        cond = cond & (F.col("target") == 1)
+    elif status == WITHOUT_DISEASE:
+        cond = cond & (F.col("target") == 0)
+    elif status not in (None, ALL):
+        cond = F.lit(False)
+    if preset["risk_levels"] is not None:
+        cond = cond & bands.risk_level("cholesterol", "resting_bp").isin(list(preset["risk_levels"]))
+    return F.coalesce(cond, F.lit(False))
+
+
+def preset_membership(patients: DataFrame, presets: DataFrame, max_presets: int = LITERAL_PRESET_LIMIT) -> DataFrame:
+    """Patient rows plus ``preset_ids``: the ids of the presets each patient meets (one row per patient).
+
+    Saved presets are a short list of dashboard states: after a size check they
+    are read and applied as literal predicates in one projection, with no join
+    and no shuffle.  A longer list is matched by a join and grouped per patient.
+    """
+    p = presets.select(*PRESET_COLUMNS)
+    if fits_broadcast(p, max_presets):
+        rows = sorted((r.asDict() for r in p.collect()), key=lambda r: r["preset_id"])
+        ids = F.array(*[F.when(preset_predicate(r), F.lit(r["preset_id"]).cast("bigint")) for r in rows])
+        return patients.withColumn("preset_ids", F.filter(ids, lambda x: x.isNotNull()) if rows else F.array().cast("array<bigint>"))
+    tagged = tag_presets(patients, presets)
+    lists = tagged.groupBy("patient_id").agg(F.collect_list("preset_id").alias("preset_ids"))
+    return patients.join(lists, "patient_id", "left").withColumn(
+        "preset_ids", F.coalesce("preset_ids", F.array().cast("array<bigint>"))
+    )
+
+
+def explode_membership(members: DataFrame) -> DataFrame:
+    """One row per patient and preset met, with ``preset_id``; expanded inside the consuming pipeline."""
+    cols = [c for c in members.columns if c != "preset_ids"]
+    return members.select(*cols, F.explode("preset_ids").alias("preset_id"))
+
+
 def tag_presets(patients: DataFrame, presets: DataFrame, max_presets: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Patient rows tagged with each preset they meet: all patient columns plus ``preset_id``.
 
-    The presets are saved dashboard states, broadcast after a size check and
-    matched by a nested-loop join that emits only matching pairs.  Beyond the
-    size limit the presets are expanded per age they admit (clipped to the ages
-    present) and matched by an equi-join on age, which is exact for integer ages.
+    The presets are broadcast after a size check and matched by a nested-loop
+    join that emits only matching pairs.  Beyond the size limit the presets are
+    expanded per age they admit (clipped to the ages present) and matched by an
+    equi-join on age, which is exact for integer ages.
     """
     p = presets.select(*PRESET_COLUMNS)
     cols = [F.col(f"t.{c}") for c in patients.columns]

@@ -1,8 +1,8 @@
 """Dashboard datasets for every saved filter preset at once.
 
-The presets' patients are selected in one join and tagged with ``preset_id``;
-every dataset is then one grouped plan over the tagged rows with ``preset_id``
-as leading key, instead of one job per preset.
+Each patient row carries the list of presets it meets, computed in one pass;
+every dataset expands that list inside its own scan pipeline and groups with
+``preset_id`` as leading key, instead of running one job per preset.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiolens.config import ensure_checkpoint_dir
-from cardiolens.operators.filters import tag_presets
+from cardiolens.operators.filters import explode_membership, preset_membership, tag_presets
 from cardiolens.operators.lookup import sized_broadcast
 from cardiolens.plans import dashboard
 
@@ -32,13 +32,15 @@ def kpi_for_tagged(tagged: DataFrame, presets: DataFrame) -> DataFrame:
 
 
 def kpi_by_preset(patients: DataFrame, presets: DataFrame) -> DataFrame:
+    """Headline numbers per preset; the preset join streams into the partial aggregate, nothing is stored."""
     return kpi_for_tagged(tag_presets(patients, presets), presets)
 
 
 def refresh_datasets(patients: DataFrame, presets: DataFrame, out_dir: str, parallel: int = 4) -> DataFrame:
     """Write all eleven dashboard datasets for every preset under ``out_dir`` and report their sizes.
 
-    The tagged patient rows are checkpointed once and shared by all datasets.
+    The patients' preset lists are computed once and checkpointed (one row per
+    patient, not one per preset) and shared by all datasets.
     The datasets are independent, so up to ``parallel`` of them are written as
     concurrent Spark jobs.  Returns (preset_id, dataset, row_count) for every
     preset and dataset.
@@ -47,7 +49,8 @@ def refresh_datasets(patients: DataFrame, presets: DataFrame, out_dir: str, para
 
     spark = patients.sparkSession
     ensure_checkpoint_dir(spark)
-    tagged = tag_presets(patients, presets).checkpoint(eager=True)
+    members = preset_membership(patients, presets).checkpoint(eager=True)
+    tagged = explode_membership(members)
 
     def write(name: str) -> DataFrame:
         if name == "kpi_summary":

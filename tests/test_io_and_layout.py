@@ -158,7 +158,10 @@ def test_presets_match_by_brute_force(spark, small_dir):
     saved = load_table(spark, small_dir, "filter_presets")
     joined = {tuple(r) for r in jobs.apply_filter_presets(spark, small_dir).collect()}
     fallback = {tuple(r) for r in filters.tag_presets(patients, saved, max_presets=1).select("preset_id", "patient_id").collect()}
-    assert joined == fallback
+    nested = {tuple(r) for r in filters.tag_presets(patients, saved).select("preset_id", "patient_id").collect()}
+    members = filters.preset_membership(patients, saved, max_presets=1)
+    grouped = {tuple(r) for r in filters.explode_membership(members).select("preset_id", "patient_id").collect()}
+    assert joined == fallback == nested == grouped
 
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
