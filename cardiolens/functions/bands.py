@@ -3,7 +3,7 @@
 Every band is a searched CASE whose last branch catches everything else, so a
 null input gets the last label (null cholesterol is 'High', a null pain code
 'Asymptomatic').  Pass ``keep_null=True`` to keep nulls instead.  Label
-spelling is part of the output contract.
+spelling matters: reports and dashboards match on these exact strings.
 """
 
 from __future__ import annotations

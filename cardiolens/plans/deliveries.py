@@ -20,8 +20,8 @@ def refusals_by_clinic(feed: DataFrame, clinics: DataFrame) -> DataFrame:
     large share of the feed is no hot spot.  Clinics missing from the clinic
     table keep their id with a null name.
     """
-    judged = ingest.judge_feed(feed, keep=("clinic_id", "line"))
-    per_clinic = judged.groupBy("clinic_id").agg(
+    assessed = ingest.assess_feed(feed, keep=("clinic_id", "line"))
+    per_clinic = assessed.groupBy("clinic_id").agg(
         F.count(F.lit(1)).alias("lines_read"),
         *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS],
         F.count_if(F.col("reason").isNull()).alias("loaded"),

@@ -31,21 +31,21 @@ STAGED_ORDER = ("received_at", "record_id")
 FEED_KEEP = ("line_id", "batch_file", "line_no", "received_at", "line")
 
 
-def judge_feed(feed: DataFrame, keep: tuple[str, ...] = FEED_KEEP) -> DataFrame:
+def assess_feed(feed: DataFrame, keep: tuple[str, ...] = FEED_KEEP) -> DataFrame:
     """Each feed line's ``keep`` columns, parsed readings, ``malformed`` and ``reason`` (null when accepted)."""
     parsed = with_parsed_readings(feed, "line", keep)
-    judged = parsed.withColumn("reason", cleaning.feed_refusal_reason(F.col("readings"), F.col("malformed")))
-    return judged.select(*keep, *expand_readings(), "malformed", "reason")
+    assessed = parsed.withColumn("reason", cleaning.feed_refusal_reason(F.col("readings"), F.col("malformed")))
+    return assessed.select(*keep, *expand_readings(), "malformed", "reason")
 
 
-def rejected_feed_lines(judged: DataFrame) -> DataFrame:
+def rejected_feed_lines(assessed: DataFrame) -> DataFrame:
     """The quarantine rows: line_id, batch_file, line_no, the unchanged line and the reason."""
-    return judged.where(F.col("reason").isNotNull()).select("line_id", "batch_file", "line_no", "line", "reason")
+    return assessed.where(F.col("reason").isNotNull()).select("line_id", "batch_file", "line_no", "line", "reason")
 
 
-def audit_counts(judged: DataFrame) -> DataFrame:
+def audit_counts(assessed: DataFrame) -> DataFrame:
     """Lines read, refused per reason and loaded, as six (measure, line_count) rows in one aggregate."""
-    agg = judged.agg(
+    agg = assessed.agg(
         F.count(F.lit(1)).alias("read"),
         *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS],
         F.count_if(F.col("reason").isNull()).alias("loaded"),
@@ -61,9 +61,9 @@ def number_and_type(accepted: DataFrame, order: tuple[str, ...], start: int, at:
 
 def prepare_patients(feed: DataFrame, start: int = 0, at: datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """(patients rows numbered after ``start``, refused lines with reasons) for feed lines, without writing."""
-    judged = assign_dense_ids(judge_feed(feed), FEED_ORDER, "patient_id", start=start, numbered=F.col("reason").isNull())
-    patients = cleaning.to_patients(judged.where(F.col("patient_id").isNotNull()), at)
-    return patients, rejected_feed_lines(judged)
+    assessed = assign_dense_ids(assess_feed(feed), FEED_ORDER, "patient_id", start=start, numbered=F.col("reason").isNull())
+    patients = cleaning.to_patients(assessed.where(F.col("patient_id").isNotNull()), at)
+    return patients, rejected_feed_lines(assessed)
 
 
 @dataclass
@@ -75,19 +75,19 @@ class LoadReport:
     counts: dict[str, int]
 
 
-def count_outcomes(judged: DataFrame) -> dict[str, int]:
+def count_outcomes(assessed: DataFrame) -> dict[str, int]:
     """Lines read, refused per reason and loaded, collected as one small row."""
-    return {r["measure"]: int(r["line_count"]) for r in audit_counts(judged).collect()}
+    return {r["measure"]: int(r["line_count"]) for r in audit_counts(assessed).collect()}
 
 
-def _append_outputs(judged: DataFrame, store: PatientStore, load_id: str, at: datetime | None, parts: set[str]) -> None:
+def _append_outputs(assessed: DataFrame, store: PatientStore, load_id: str, at: datetime | None, parts: set[str]) -> None:
     """Append the load's patients rows and/or quarantine rows; the two appends run as concurrent jobs."""
     writes = []
     if "patients" in parts:
-        accepted = judged.where(F.col("patient_id").isNotNull())
+        accepted = assessed.where(F.col("patient_id").isNotNull())
         writes.append(lambda: append_patients(cleaning.to_patients(accepted, at), store))
     if "quarantine" in parts:
-        refused = rejected_feed_lines(judged).withColumn("load_id", F.lit(load_id))
+        refused = rejected_feed_lines(assessed).withColumn("load_id", F.lit(load_id))
         writes.append(lambda: append_rows(refused, store.quarantine))
     with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
         for done in [pool.submit(w) for w in writes]:
@@ -125,8 +125,8 @@ def finish_pending_loads(spark: SparkSession, feed: DataFrame, store: PatientSto
                 parts.add("quarantine")
         if parts:
             lines = feed.join(planned.select("line_id", "patient_id"), "line_id")
-            judged = judge_feed(lines, keep=(*FEED_KEEP, "patient_id"))
-            _append_outputs(judged, store, load_id, at, parts)
+            assessed = assess_feed(lines, keep=(*FEED_KEEP, "patient_id"))
+            _append_outputs(assessed, store, load_id, at, parts)
         record_load(spark, store, load_id, "feed", _outcome_counts(planned))
         store.refresh(spark)
     return pending
@@ -148,7 +148,7 @@ def load_feed(
     finishes any load left without a report, then skips every line the ledger
     holds, so no line is loaded or quarantined twice whatever the stops.  Ids
     continue after the highest ``patient_id`` in the store and in
-    ``known_patients``, and never below ``min_start``.  The judged lines are
+    ``known_patients``, and never below ``min_start``.  The assessed lines are
     range-partitioned on (refused, arrival order) and checkpointed once: that one
     pass feeds the counts, the numbering, the ledger and both appends.
     """
@@ -160,20 +160,20 @@ def load_feed(
     start = max(store.max_patient_id(spark), known, min_start)
     fresh = feed.join(spark.table(store.ledger).select("line_id"), "line_id", "left_anti")
     # Parsed once: the range sampling and the checkpoint both read this cached result.
-    parsed = judge_feed(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = assess_feed(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        judged = assign_dense_ids(parsed, FEED_ORDER, "patient_id", start=start, numbered=F.col("reason").isNull())
+        assessed = assign_dense_ids(parsed, FEED_ORDER, "patient_id", start=start, numbered=F.col("reason").isNull())
     finally:
         parsed.unpersist()
-    counts = count_outcomes(judged)
-    ledger = judged.select(
+    counts = count_outcomes(assessed)
+    ledger = assessed.select(
         "line_id",
         F.coalesce(F.col("reason"), F.lit("loaded")).alias("outcome"),
         F.lit(load_id).alias("load_id"),
         "patient_id",
     )
     append_rows(ledger, store.ledger)
-    _append_outputs(judged, store, load_id, at, {"patients", "quarantine"})
+    _append_outputs(assessed, store, load_id, at, {"patients", "quarantine"})
     record_load(spark, store, load_id, "feed", counts)
     store.refresh(spark)
     loaded = spark.table(store.patients).where(
@@ -182,14 +182,14 @@ def load_feed(
     return LoadReport(load_id, loaded.select(*PATIENT_COLUMNS), counts)
 
 
-def judge_staged(staged: DataFrame) -> DataFrame:
+def assess_staged(staged: DataFrame) -> DataFrame:
     """Staged rows with ``reason``: incomplete, invalid_gender or out_of_range (oldpeak), else null."""
     return cleaning.split_rejects(staged, malformed=None, check_integers=False)
 
 
 def conform_staged(staged: DataFrame) -> DataFrame:
     """record_id and the 14 readings typed as stored, for staged rows the loader accepts."""
-    accepted = judge_staged(staged).where(F.col("reason").isNull())
+    accepted = assess_staged(staged).where(F.col("reason").isNull())
     return cleaning.conform_types(accepted, keep=("record_id",))
 
 
@@ -208,20 +208,20 @@ def load_staged(
 ) -> LoadReport:
     """Load the staged exam file the way the loader does; repeated rows load as separate rows.
 
-    As for the feed, one checkpoint of the judged rows, ordered with accepted rows
+    As for the feed, one checkpoint of the assessed rows, ordered with accepted rows
     first, feeds both the counts and the numbering.
     """
     store.create(spark)
     start = max(store.max_patient_id(spark), max_id(known_patients) if known_patients is not None else 0)
-    judged = assign_dense_ids(
-        judge_staged(staged.select("record_id", "received_at", *READING_COLUMNS)),
+    assessed = assign_dense_ids(
+        assess_staged(staged.select("record_id", "received_at", *READING_COLUMNS)),
         STAGED_ORDER,
         "patient_id",
         start=start,
         numbered=F.col("reason").isNull(),
     )
-    counts = count_outcomes(judged)
-    append_patients(cleaning.to_patients(judged.where(F.col("patient_id").isNotNull()), at), store)
+    counts = count_outcomes(assessed)
+    append_patients(cleaning.to_patients(assessed.where(F.col("patient_id").isNotNull()), at), store)
     load_id = uuid.uuid4().hex
     record_load(spark, store, load_id, "staged", {k: v for k, v in counts.items() if k != "malformed"})
     store.refresh(spark)

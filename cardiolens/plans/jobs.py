@@ -197,12 +197,12 @@ def parse_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused feed lines, written to a quarantine table and read back."""
     path = f"{run_dir(spark, 'reject_feed_rows')}/quarantine"
-    ingest.rejected_feed_lines(ingest.judge_feed(_feed(spark, data_dir))).write.parquet(path)
+    ingest.rejected_feed_lines(ingest.assess_feed(_feed(spark, data_dir))).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.audit_counts(ingest.judge_feed(_feed(spark, data_dir)))
+    return ingest.audit_counts(ingest.assess_feed(_feed(spark, data_dir)))
 
 
 def ingest_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:

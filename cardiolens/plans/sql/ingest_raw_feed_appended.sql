@@ -22,7 +22,7 @@ WITH split AS (
          CASE WHEN NOT malformed AND t[14] NOT IN ('', '?', 'NA') THEN CAST(t[14] AS DOUBLE) END AS target,
          malformed
   FROM checked
-), judged AS (
+), assessed AS (
   SELECT *, CASE WHEN malformed THEN 'malformed'
                  WHEN age IS NULL OR gender IS NULL OR chest_pain_type IS NULL OR resting_bp IS NULL OR cholesterol IS NULL OR fasting_blood_sugar IS NULL OR resting_ecg IS NULL OR max_heart_rate IS NULL OR exercise_induced_angina IS NULL OR oldpeak IS NULL OR slope IS NULL OR num_major_vessels IS NULL OR thal IS NULL OR target IS NULL THEN 'incomplete'
                  WHEN gender NOT IN (0, 1) THEN 'invalid_gender'
@@ -44,4 +44,4 @@ SELECT CAST(row_number() OVER (ORDER BY received_at, batch_file, line_no, line_i
        CAST(round(num_major_vessels) AS INTEGER) AS num_major_vessels,
        CAST(round(thal) AS INTEGER) AS thal,
        CASE WHEN target > 0 THEN 1 ELSE 0 END AS target
-FROM judged WHERE reason IS NULL
+FROM assessed WHERE reason IS NULL

@@ -40,8 +40,8 @@ def feed_of(spark: SparkSession, lines: list[str], batch_file: str = "inbox/c1/2
 
 def boundary_patients(spark: SparkSession) -> DataFrame:
     """The twelve accepted boundary lines as patients rows with ids 1-12."""
-    from cardiolens.plans.ingest import FEED_ORDER, judge_feed, number_and_type
+    from cardiolens.plans.ingest import FEED_ORDER, assess_feed, number_and_type
     from pyspark.sql import functions as F
 
-    judged = judge_feed(feed_of(spark, BOUNDARY_LINES))
-    return number_and_type(judged.where(F.col("reason").isNull()), FEED_ORDER, 0, LOAD_TIME)
+    assessed = assess_feed(feed_of(spark, BOUNDARY_LINES))
+    return number_and_type(assessed.where(F.col("reason").isNull()), FEED_ORDER, 0, LOAD_TIME)

@@ -19,8 +19,8 @@ def rows(df):
 
 
 def test_reasons(spark):
-    judged = ingest.judge_feed(feed_of(spark, BOUNDARY_LINES)).orderBy("line_no")
-    reasons = [r["reason"] for r in judged.collect()]
+    assessed = ingest.assess_feed(feed_of(spark, BOUNDARY_LINES)).orderBy("line_no")
+    reasons = [r["reason"] for r in assessed.collect()]
     assert reasons == [None] * 12 + ["incomplete", "incomplete", "invalid_gender", "out_of_range"]
 
 

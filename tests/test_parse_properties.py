@@ -85,7 +85,7 @@ def test_parser_matches_rules(spark, batch):
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.large_base_example, HealthCheck.too_slow, HealthCheck.data_too_large])
 @given(st.lists(st.lists(numbers, min_size=14, max_size=14).map(",".join), min_size=10, max_size=40))
 def test_reasons_match_rules(spark, batch):
-    judged = ingest.judge_feed(feed_of(spark, batch)).orderBy("line_id").collect()
-    for line, row in zip(batch, judged):
+    assessed = ingest.assess_feed(feed_of(spark, batch)).orderBy("line_id").collect()
+    for line, row in zip(batch, assessed):
         values, malformed = python_parse(line)
         assert row["reason"] == python_reason(values, malformed), line

@@ -45,10 +45,10 @@ def test_typing_rounds_half_away_and_checks_oldpeak(spark):
         "62.4,0,3,145,233,0,0,150,1,99.95,0,0,3,0",
         "62.5,1,3,145,233,1,0,150,0,-99.96,0,0,3,3",
     ]
-    judged = ingest.judge_feed(feed_of(spark, lines)).orderBy("line_id").collect()
-    assert [r["reason"] for r in judged] == [None, "out_of_range", "out_of_range"]
+    assessed = ingest.assess_feed(feed_of(spark, lines)).orderBy("line_id").collect()
+    assert [r["reason"] for r in assessed] == [None, "out_of_range", "out_of_range"]
     loaded = ingest.number_and_type(
-        ingest.judge_feed(feed_of(spark, lines)).where("reason IS NULL"), ingest.FEED_ORDER, 0, None
+        ingest.assess_feed(feed_of(spark, lines)).where("reason IS NULL"), ingest.FEED_ORDER, 0, None
     ).first()
     assert loaded["age"] == 63 and str(loaded["oldpeak"]) == "99.9"
     assert loaded["target"] == 1 and loaded["gender"] == "Male" and loaded["fasting_blood_sugar"] is True
