@@ -115,8 +115,9 @@ def ingest_feed_files(
 
     Each trigger's lines are loaded like a batch load (parse, validate,
     quarantine, number after the highest id, append, and report its counts in
-    the store's ``load_reports`` table).  Files are taken in arrival order, so
-    numbering across triggers follows the whole feed's order.  A trigger
+    the store's ``load_reports`` table).  Each run takes all files that arrived
+    since the previous run; as deliveries arrive in ``received_at`` order,
+    numbering across runs follows the whole feed's order.  A trigger
     replayed after a stop skips lines its ledger already holds.
     """
     store.create(spark)
@@ -126,6 +127,8 @@ def ingest_feed_files(
     def load(batch: DataFrame, batch_id: int) -> None:
         ingest.load_feed(batch.sparkSession, batch, store, at=at, min_start=floor)
 
-    writer = feed.writeStream.option("checkpointLocation", checkpoint).option("maxFilesPerTrigger", 1).foreachBatch(load)
+    # No per-trigger file cap: a run takes every newly arrived file as one batch, so a delivery
+    # split over several files is never numbered across two triggers.
+    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     _run_available(writer)
     store.refresh(spark)
