@@ -22,7 +22,7 @@ from cardiolens.functions.parsing import expand_readings, with_parsed_readings
 from cardiolens.operators import cleaning
 from cardiolens.operators.ids import assign_dense_ids, max_id
 from cardiolens.schema import PATIENT_COLUMNS, READING_COLUMNS, REASONS
-from cardiolens.sources.store import PatientStore, append_patients, append_rows, record_load
+from cardiolens.sources.store import PatientStore, append_patients, append_rows, record_load, record_start
 
 # Order in which feed lines are numbered: arrival, then position in the delivered file.
 FEED_ORDER = ("received_at", "batch_file", "line_no", "line_id")
@@ -110,8 +110,9 @@ def finish_pending_loads(spark: SparkSession, feed: DataFrame, store: PatientSto
     from ``feed`` with the ids the ledger recorded.  Returns the finished load ids.
     """
     ledger = spark.table(store.ledger)
-    reported = spark.table(store.reports).select("load_id").distinct()
-    pending = [r["load_id"] for r in ledger.select("load_id").distinct().join(reported, "load_id", "left_anti").collect()]
+    reported = spark.table(store.reports).select("load_id")
+    started = spark.table(store.starts).where(F.col("source") == "feed").select("load_id")
+    pending = [r["load_id"] for r in started.join(reported, "load_id", "left_anti").distinct().collect()]
     for load_id in pending:
         planned = ledger.where(F.col("load_id") == load_id).select("line_id", "outcome", "patient_id")
         ids = planned.agg(F.min("patient_id"), F.max("patient_id")).first()
@@ -142,8 +143,8 @@ def load_feed(
 ) -> LoadReport:
     """Load feed lines into the store: parse, validate, quarantine refusals, number, append.
 
-    The ledger (line, outcome, assigned id, load) is written first and is the
-    load's plan; the patients and quarantine appends follow, and the load report
+    A one-row start is recorded, then the ledger (line, outcome, assigned id,
+    load), which is the load's plan; the patients and quarantine appends follow, and the load report
     is written last as the sign that the load is complete.  A rerun first
     finishes any load left without a report, then skips every line the ledger
     holds, so no line is loaded or quarantined twice whatever the stops.  Ids
@@ -172,6 +173,7 @@ def load_feed(
         F.lit(load_id).alias("load_id"),
         "patient_id",
     )
+    record_start(spark, store, load_id, "feed")
     append_rows(ledger, store.ledger)
     _append_outputs(assessed, store, load_id, at, {"patients", "quarantine"})
     record_load(spark, store, load_id, "feed", counts)

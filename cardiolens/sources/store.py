@@ -19,6 +19,7 @@ REQUIRED_PROPERTY = "cardiolens.required_columns"
 QUARANTINE_DDL = "line_id BIGINT, batch_file STRING, line_no INT, line STRING, reason STRING, load_id STRING"
 LEDGER_DDL = "line_id BIGINT, outcome STRING, load_id STRING, patient_id BIGINT"
 REPORTS_DDL = "load_id STRING, source STRING, measure STRING, line_count BIGINT, loaded_at TIMESTAMP"
+STARTS_DDL = "load_id STRING, source STRING, started_at TIMESTAMP"
 
 
 def patients_ddl() -> str:
@@ -48,6 +49,10 @@ class PatientStore:
     def reports(self) -> str:
         return f"{self.database}.load_reports"
 
+    @property
+    def starts(self) -> str:
+        return f"{self.database}.load_starts"
+
     def create(self, spark: SparkSession) -> None:
         """Create the database and tables when absent; existing tables and rows are left as they are."""
         where = f" LOCATION '{self.location}'" if self.location else ""
@@ -60,6 +65,7 @@ class PatientStore:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.quarantine} ({QUARANTINE_DDL}) USING parquet")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.ledger} ({LEDGER_DDL}) USING parquet")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.reports} ({REPORTS_DDL}) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.starts} ({STARTS_DDL}) USING parquet")
 
     def columns(self, spark: SparkSession) -> DataFrame:
         """position, column_name, data_type and required for each column of the patients table."""
@@ -73,7 +79,7 @@ class PatientStore:
 
     def refresh(self, spark: SparkSession) -> None:
         """Drop cached file listings, so rows appended through another session are seen."""
-        for table in (self.patients, self.quarantine, self.ledger, self.reports):
+        for table in (self.patients, self.quarantine, self.ledger, self.reports, self.starts):
             spark.catalog.refreshTable(table)
 
     def max_patient_id(self, spark: SparkSession) -> int:
@@ -87,6 +93,12 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.write.mode("append").saveAsTable(table)
 
 
+def record_start(spark: SparkSession, store: PatientStore, load_id: str, source: str) -> None:
+    """Note that a load began; a start without a report marks a load to finish."""
+    start = spark.createDataFrame([(load_id, source)], "load_id STRING, source STRING")
+    append_rows(start.withColumn("started_at", F.current_timestamp()), store.starts)
+
+
 def record_load(spark: SparkSession, store: PatientStore, load_id: str, source: str, counts: dict[str, int]) -> None:
     """Append one load's counts (read, refused per reason, loaded) to the store's report table."""
     rows = [(load_id, source, k, int(v)) for k, v in counts.items()]
