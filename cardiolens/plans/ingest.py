@@ -22,7 +22,14 @@ from cardiolens.functions.parsing import expand_readings, with_parsed_readings
 from cardiolens.operators import cleaning
 from cardiolens.operators.ids import assign_dense_ids, max_id
 from cardiolens.schema import PATIENT_COLUMNS, READING_COLUMNS, REASONS
-from cardiolens.sources.store import PatientStore, append_patients, append_rows, record_load, record_start
+from cardiolens.sources.store import (
+    PatientStore,
+    append_ledger,
+    append_patients,
+    append_rows,
+    record_load,
+    record_start,
+)
 
 # Order in which feed lines are numbered: arrival, then position in the delivered file.
 FEED_ORDER = ("received_at", "batch_file", "line_no", "line_id")
@@ -174,7 +181,7 @@ def load_feed(
         "patient_id",
     )
     record_start(spark, store, load_id, "feed")
-    append_rows(ledger, store.ledger)
+    append_ledger(ledger, store)
     _append_outputs(assessed, store, load_id, at, {"patients", "quarantine"})
     record_load(spark, store, load_id, "feed", counts)
     store.refresh(spark)

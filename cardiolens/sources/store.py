@@ -26,12 +26,23 @@ def patients_ddl() -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in PATIENTS_SCHEMA.fields)
 
 
+LEDGER_COLUMNS = ("line_id", "outcome", "load_id", "patient_id")
+
+
 @dataclass(frozen=True)
 class PatientStore:
-    """Names of the store's tables inside ``database``; ``location`` places the database's files."""
+    """Names of the store's tables inside ``database``; ``location`` places the database's files.
+
+    The ledger holds one row per feed line ever loaded or refused and is
+    anti-joined with every new load; it is bucketed by ``line_id`` so that join
+    reads it bucket by bucket and only the incoming lines are shuffled.  The
+    bucket count is ``ledger_buckets``, or the creating session's shuffle
+    partitions when unset.
+    """
 
     database: str
     location: str | None = None
+    ledger_buckets: int | None = None
 
     @property
     def patients(self) -> str:
@@ -63,7 +74,11 @@ class PatientStore:
             f"TBLPROPERTIES ('{REQUIRED_PROPERTY}' = '{required}')"
         )
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.quarantine} ({QUARANTINE_DDL}) USING parquet")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.ledger} ({LEDGER_DDL}) USING parquet")
+        buckets = self.ledger_buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.ledger} ({LEDGER_DDL}) USING parquet "
+            f"CLUSTERED BY (line_id) INTO {buckets} BUCKETS"
+        )
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.reports} ({REPORTS_DDL}) USING parquet")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.starts} ({STARTS_DDL}) USING parquet")
 
@@ -82,6 +97,10 @@ class PatientStore:
         for table in (self.patients, self.quarantine, self.ledger, self.reports, self.starts):
             spark.catalog.refreshTable(table)
 
+    def ledger_bucket_count(self, spark: SparkSession) -> int:
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {self.ledger}").collect()
+        return int(next(r["data_type"] for r in rows if r["col_name"] == "Num Buckets"))
+
     def max_patient_id(self, spark: SparkSession) -> int:
         spark.catalog.refreshTable(self.patients)
         value = spark.table(self.patients).agg(F.max("patient_id")).first()[0]
@@ -106,5 +125,14 @@ def record_load(spark: SparkSession, store: PatientStore, load_id: str, source:
     append_rows(report.withColumn("loaded_at", F.current_timestamp()), store.reports)
 
 
+def append_ledger(df: DataFrame, store: PatientStore) -> None:
+    """Append ledger rows, each bucket's rows sent to one task so a load adds one file per bucket.
+
+    The bucketed table takes rows by position, so columns are put in table order.
+    """
+    buckets = store.ledger_bucket_count(df.sparkSession)
+    df.select(*LEDGER_COLUMNS).repartition(buckets, "line_id").write.insertInto(store.ledger)
+
+
 def append_patients(df: DataFrame, store: PatientStore) -> None:
     append_rows(df.select(*PATIENT_COLUMNS), store.patients)
