@@ -14,8 +14,10 @@ BROADCAST_ROW_LIMIT = 100_000
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session names none (a
-    local test session) a private folder is made and set as checkpoint folder.
+    Read from ``spark.checkpoint.dir``.  Only when a local-mode session names
+    none (a test or laptop session) a private folder is made and set as
+    checkpoint folder; a cluster session without the setting is an error, since
+    a machine-local folder is not visible to the executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -23,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
     local = tempfile.mkdtemp(prefix="cardiolens-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -77,3 +77,11 @@ def test_segment_summary_counts_add_up(spark, small_dir):
     patients = load_table(spark, small_dir, "patients")
     seg = M.segment_summary(patients, ["gender", "target"], [M.patient_count().alias("n")])
     assert seg.agg(F.sum("n")).first()[0] == patients.count()
+
+
+def test_dashboard_filters_reach_the_scan(spark, small_dir):
+    patients = load_table(spark, small_dir, "patients")
+    state = filters.FilterState(age_min=40, age_max=60, cholesterol_min=100, gender="Male")
+    plan = filters.apply_filters(patients, state)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(age,40)" in plan and "LessThanOrEqual(age,60)" in plan
+    assert "EqualTo(gender,Male)" in plan and "GreaterThanOrEqual(cholesterol,100)" in plan
