@@ -22,16 +22,20 @@ def _share(count_col: str, by: Sequence[str]) -> Column:
     return M.percent(F.col(count_col), total, 2)
 
 
-def kpi_summary(patients: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def kpi_summary(patients: DataFrame, by: Sequence[str] = (), high_risk: Column | None = None) -> DataFrame:
     """Headline numbers: patients, prevalence percent, mean age (1 decimal) and high-risk count.
 
-    Without ``by`` this is one row even over no rows: (0, null, null, 0).
+    High risk defaults to the cohort of the high-risk report (cholesterol > 240,
+    BP > 140, age > 50); pass another predicate, such as the 'High Risk' tier,
+    to count that instead.  Without ``by`` this is one row even over no rows:
+    (0, null, null, 0).
     """
+    risky = high_risk if high_risk is not None else bands.is_high_risk("cholesterol", "resting_bp", "age")
     return patients.groupBy(*by).agg(
         M.patient_count().alias("total_patients"),
         M.percent(M.disease_count(), M.patient_count(), 1).alias("disease_prevalence"),
         M.exact_mean("age", 1).alias("avg_age"),
-        F.count_if(bands.is_high_risk("cholesterol", "resting_bp", "age")).alias("high_risk_patients"),
+        F.count_if(F.coalesce(risky, F.lit(False))).alias("high_risk_patients"),
     )
 
 

@@ -54,22 +54,30 @@ def _with_rate(df: DataFrame) -> DataFrame:
 SEGMENT_LABELS = ("age_group", "gender", "bmi_category", "cholesterol_status", "smoker")
 
 
-def risk_segments(staged: DataFrame, min_size: int = 30) -> DataFrame:
-    """Exams, cases and rate per age group, gender, BMI class, cholesterol status and smoking.
-
-    Only combinations with at least ``min_size`` usable exams; highest rate first.
+def segment_labels() -> dict[str, Column]:
+    """The default segment dimensions: age group (of the rounded age), gender, BMI class,
+    cholesterol status and smoking as stored."""
+    return {
+        "age_group": bands.age_group(F.round("age")),
+        "gender": bands.gender_label("gender"),
+        "bmi_category": bands.bmi_category("bmi"),
+        "cholesterol_status": bands.cholesterol_status("cholesterol"),
+        "smoker": F.col("smoker"),
+    }
+
+
+def risk_segments(staged: DataFrame, min_size: int = 30, dims: dict[str, Column] | None = None) -> DataFrame:
+    """Exams, cases and rate per combination of the segment dimensions (by default age group,
+    gender, BMI class, cholesterol status and smoking).
+
+    Only combinations with at least ``min_size`` usable exams; highest rate
+    first, then most exams, then the labels with nulls first.
     """
-    labelled = usable_exams(staged).select(
-        bands.age_group(F.round("age")).alias("age_group"),
-        bands.gender_label("gender").alias("gender"),
-        bands.bmi_category("bmi").alias("bmi_category"),
-        bands.cholesterol_status("cholesterol").alias("cholesterol_status"),
-        "smoker",
-        "target",
-    )
-    grouped = _with_rate(labelled.groupBy(*SEGMENT_LABELS).agg(*_rates()))
+    dims = dims or segment_labels()
+    labelled = usable_exams(staged).select(*[c.alias(n) for n, c in dims.items()], "target")
+    grouped = _with_rate(labelled.groupBy(*dims).agg(*_rates()))
     return grouped.where(F.col("exams") >= min_size).orderBy(
-        F.desc("disease_rate"), F.desc("exams"), *[F.asc_nulls_first(c) for c in SEGMENT_LABELS]
+        F.desc("disease_rate"), F.desc("exams"), *[F.asc_nulls_first(c) for c in dims]
     )
 
 
@@ -106,10 +114,22 @@ def utc_month(ts: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def prevalence_over_time(staged: DataFrame, time_col: str = "observed_at") -> DataFrame:
-    """Exams, cases and rate per calendar month of examination (late arrivals count in their exam month)."""
-    grouped = usable_exams(staged).groupBy(utc_month(time_col).alias("month")).agg(*_rates())
-    return _with_rate(grouped).orderBy("month")
+def utc_period(ts: Column | str, grain: str = "month") -> Column:
+    """First day of the UTC 'week', 'month', 'quarter' or 'year' holding a timestamp."""
+    if grain == "month":
+        return utc_month(ts)
+    t = F.col(ts) if isinstance(ts, str) else ts
+    day = F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
+    return F.trunc(day, grain)
+
+
+def prevalence_over_time(staged: DataFrame, time_col: str = "observed_at", grain: str = "month") -> DataFrame:
+    """Exams, cases and rate per calendar period of examination (late arrivals count in their exam period).
+
+    The period column is named after the grain ('month' by default).
+    """
+    grouped = usable_exams(staged).groupBy(utc_period(time_col, grain).alias(grain)).agg(*_rates())
+    return _with_rate(grouped).orderBy(grain)
 
 
 # Exam columns that a healthy limit can name.

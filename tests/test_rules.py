@@ -75,3 +75,23 @@ def test_bmi_edges(spark):
 def test_nan_compares_false_in_risk_level(spark):
     df = spark.createDataFrame([(float("nan"), 150.0), (250.0, float("nan"))], "c DOUBLE, b DOUBLE")
     assert [r[0] for r in df.select(bands.risk_level("c", "b")).collect()] == ["Medium Risk", "Medium Risk"]
+
+
+def test_general_forms_of_the_scenarios(spark):
+    import os
+
+    from cardiolens.plans import dashboard, scenarios
+    from cardiolens.sources.tables import load_table
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    patients = load_table(spark, data, "patients")
+    tier = bands.risk_level("cholesterol", "resting_bp") == "High Risk"
+    kpi = dashboard.kpi_summary(patients, high_risk=tier).first()
+    assert kpi["high_risk_patients"] == patients.where(tier).count()
+    staged = load_table(spark, data, "exam_staged")
+    yearly = scenarios.prevalence_over_time(staged, grain="year")
+    monthly = scenarios.prevalence_over_time(staged)
+    assert yearly.columns[0] == "year"
+    assert yearly.agg(F.sum("exams")).first()[0] == monthly.agg(F.sum("exams")).first()[0]
+    by_gender = scenarios.risk_segments(staged, min_size=1, dims={"gender": bands.gender_label("gender")})
+    assert by_gender.agg(F.sum("exams")).first()[0] == monthly.agg(F.sum("exams")).first()[0]
