@@ -51,9 +51,6 @@ def _with_rate(df: DataFrame) -> DataFrame:
     return df.withColumn("disease_rate", M.fraction("cases", "exams"))
 
 
-SEGMENT_LABELS = ("age_group", "gender", "bmi_category", "cholesterol_status", "smoker")
-
-
 def segment_labels() -> dict[str, Column]:
     """The default segment dimensions: age group (of the rounded age), gender, BMI class,
     cholesterol status and smoking as stored."""
@@ -107,20 +104,20 @@ def regional_prevalence(staged: DataFrame, clinics: DataFrame) -> DataFrame:
     )
 
 
-def utc_month(ts: Column | str) -> Column:
-    """First day of the UTC calendar month of a timestamp, whatever the session time zone."""
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    day = F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
-    return F.trunc(day, "month")
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
 
 
 def utc_period(ts: Column | str, grain: str = "month") -> Column:
     """First day of the UTC 'week', 'month', 'quarter' or 'year' holding a timestamp."""
-    if grain == "month":
-        return utc_month(ts)
-    t = F.col(ts) if isinstance(ts, str) else ts
-    day = F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
-    return F.trunc(day, grain)
+    return F.trunc(utc_date(ts), grain)
+
+
+def utc_month(ts: Column | str) -> Column:
+    """First day of the UTC calendar month of a timestamp."""
+    return utc_period(ts, "month")
 
 
 def prevalence_over_time(staged: DataFrame, time_col: str = "observed_at", grain: str = "month") -> DataFrame:
