@@ -1,4 +1,8 @@
-"""The feed parser against a plain-Python statement of the same rules, on generated lines."""
+"""The feed parser against a plain-Python statement of the same rules, on generated lines.
+
+The lines are made up for the test: numbers, missing markers, words, broken
+numbers, stray white space and wrong field counts, as clinics' files contain.
+"""
 
 from __future__ import annotations
 
