@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardiolens.config import run_dir
 from cardiolens.functions import bands
@@ -23,7 +24,7 @@ from cardiolens.plans.staging import stage_feed
 from cardiolens.schema import PATIENT_COLUMNS
 from cardiolens.sources.csv import flags_as_ints, read_csv, write_csv
 from cardiolens.sources.layout import read_clustered, write_clustered
-from cardiolens.sources.store import PatientStore
+from cardiolens.sources.store import PatientStore, append_rows
 from cardiolens.sources.tables import load_table, spread
 
 
@@ -228,10 +229,14 @@ def parse_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refused feed lines, written to a quarantine table and read back."""
-    path = f"{run_dir(spark, 'reject_feed_rows')}/quarantine"
-    ingest.rejected_feed_lines(ingest.assess_feed(_feed(spark, data_dir))).write.parquet(path)
-    return spark.read.parquet(path)
+    """Refused feed lines with their reasons, appended to a fresh store's quarantine table and read back."""
+    store = _new_store(spark, "reject_feed_rows")
+    store.create(spark)
+    load_id = uuid.uuid4().hex
+    refused = ingest.rejected_feed_lines(ingest.assess_feed(_feed(spark, data_dir)))
+    append_rows(refused.withColumn("load_id", F.lit(load_id)), store.quarantine)
+    store.refresh(spark)
+    return spark.table(store.quarantine).where(F.col("load_id") == load_id).drop("load_id")
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
