@@ -144,6 +144,16 @@ def split_rejects(df: DataFrame, malformed: str | None = None, check_integers: b
     return df.withColumn("reason", refusal_reason(flag, check_integers))
 
 
+def accepted_and_refused(df: DataFrame, malformed: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, refused rows with ``reason``): the rows a table would take, and the rest set aside.
+
+    Both come from one ``reason`` column, so every row lands in exactly one of them.
+    """
+    with_reason = split_rejects(df, malformed)
+    accepted = with_reason.where(F.col("reason").isNull()).drop("reason")
+    return accepted, with_reason.where(F.col("reason").isNotNull())
+
+
 def to_patients(accepted: DataFrame, at: datetime | None = None) -> DataFrame:
     """Typed, stamped patients rows in table column order (``patient_id`` must be present)."""
     typed = conform_types(accepted, keep=("patient_id",))

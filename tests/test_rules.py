@@ -95,3 +95,16 @@ def test_general_forms_of_the_scenarios(spark):
     assert yearly.agg(F.sum("exams")).first()[0] == monthly.agg(F.sum("exams")).first()[0]
     by_gender = scenarios.risk_segments(staged, min_size=1, dims={"gender": bands.gender_label("gender")})
     assert by_gender.agg(F.sum("exams")).first()[0] == monthly.agg(F.sum("exams")).first()[0]
+
+
+def test_accepted_and_refused_cover_every_row(spark):
+    import os
+
+    from cardiolens.operators.cleaning import accepted_and_refused
+    from cardiolens.sources.tables import load_table
+
+    staged = load_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), "exam_staged")
+    accepted, refused = accepted_and_refused(staged)
+    assert accepted.count() + refused.count() == staged.count()
+    assert "reason" not in accepted.columns
+    assert {r[0] for r in refused.select("reason").distinct().collect()} <= {"incomplete", "invalid_gender", "out_of_range"}
