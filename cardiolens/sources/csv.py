@@ -28,19 +28,38 @@ def flags_as_ints(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header, replacing earlier output at ``path``.
 
+    Text keeps its outer spaces and is quoted when it holds a separator or a
+    quote; nulls are empty fields (so an empty string also reads back as null).
     Each task writes its own part file; ``single_file`` funnels the rows
     through one task and is meant only for small pre-aggregated outputs.
     """
     out = flags_as_ints(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.csv(path, header=True, mode="overwrite", escape='"', nullValue="", emptyValue='""')
+    out.write.csv(
+        path,
+        header=True,
+        mode="overwrite",
+        escape='"',
+        nullValue="",
+        emptyValue='""',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a header CSV with a declared schema; a header that does not match the schema is an error."""
     return spark.read.csv(
-        path, header=True, schema=schema, enforceSchema=False, escape='"', nullValue="", mode="FAILFAST"
+        path,
+        header=True,
+        schema=schema,
+        enforceSchema=False,
+        escape='"',
+        nullValue="",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        mode="FAILFAST",
     )
 
 

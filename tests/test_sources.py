@@ -11,7 +11,7 @@ from cardiolens.config import run_dir
 from cardiolens.functions import measures as M
 from cardiolens.operators import filters
 from cardiolens.plans import extracts, ingest
-from cardiolens.sources.csv import read_extract, read_staged_csv, write_csv
+from cardiolens.sources.csv import read_csv, read_extract, read_staged_csv, write_csv
 from cardiolens.sources.feed import read_raw_feed
 from cardiolens.sources.tables import load_table
 from tests.fixture import BOUNDARY_LINES
@@ -85,3 +85,20 @@ def test_dashboard_filters_reach_the_scan(spark, small_dir):
     plan = filters.apply_filters(patients, state)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(age,40)" in plan and "LessThanOrEqual(age,60)" in plan
     assert "EqualTo(gender,Male)" in plan and "GreaterThanOrEqual(cholesterol,100)" in plan
+
+
+def test_csv_quotes_text_and_keeps_nulls(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    # Made-up clinic names with separators, quotes and blanks.
+    rows = [(1, 'North, "Main" Clinic', True), (2, "", False), (3, None, None), (4, "  padded  ", True)]
+    schema = T.StructType(
+        [T.StructField("id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("flag", T.BooleanType())]
+    )
+    df = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "quoted")
+    write_csv(df, path)
+    back = read_csv(spark, path, T.StructType([schema[0], schema[1], T.StructField("flag", T.IntegerType())]))
+    got = sorted(tuple(r) for r in back.collect())
+    # Empty fields mean null in these files, so the empty name reads back as null.
+    assert got == [(1, 'North, "Main" Clinic', 1), (2, None, 0), (3, None, None), (4, "  padded  ", 1)]
