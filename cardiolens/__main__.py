@@ -4,7 +4,7 @@
     python -m cardiolens run JOB DATA_DIR OUT [--format parquet|csv]
 
 ``DATA_DIR`` holds the tables as ``<name>.parquet``; the job's result is written
-to ``OUT`` (replacing earlier output).  The Spark session is taken from the
+to ``OUT``, which must not exist unless ``--replace`` is given.  The Spark session is taken from the
 environment, so the same command runs locally or under ``spark-submit``
 (pass ``cardiolens/__main__.py`` as the application file).
 """
@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("out")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    run.add_argument("--replace", action="store_true", help="replace earlier output at OUT")
     args = parser.parse_args(argv)
     registry = available()
     if args.command == "list":
@@ -53,9 +54,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"cardiolens-{args.job}").getOrCreate()
     result = registry[args.job](spark, args.data_dir)
     if args.format == "csv":
-        write_csv(result, args.out)
+        write_csv(result, args.out, replace=args.replace)
     else:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
     return 0
 
 

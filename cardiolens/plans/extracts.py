@@ -117,9 +117,12 @@ def extract_frames(patients: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def export_extracts(patients: DataFrame, out_dir: str, parallel: int = 4) -> DataFrame:
+def export_extracts(patients: DataFrame, out_dir: str, parallel: int = 4, replace: bool = False) -> DataFrame:
     """Write the four extracts as header CSVs under ``out_dir`` and return (extract, row_count).
 
+    With ``replace`` each extract replaces its earlier output; otherwise an
+    existing extract folder is an error.
+
     Each count is observed while its file is written, so no extract is read
     twice; the four writes are independent and run as concurrent jobs.
     """
@@ -134,7 +137,7 @@ def export_extracts(patients: DataFrame, out_dir: str, parallel: int = 4) -> Dat
     def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, frame = item
         obs = Observation(f"extract_{name}")
-        write_csv(frame.observe(obs, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}")
+        write_csv(frame.observe(obs, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}", replace=replace)
         return name, int(obs.get["rows"])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

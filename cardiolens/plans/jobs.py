@@ -298,7 +298,8 @@ def setup_patient_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four dashboard extracts as header CSV files and report their row counts."""
-    return extracts.export_extracts(_patients(spark, data_dir), f"{run_dir(spark, 'export_dashboard_extracts')}")
+    out = run_dir(spark, "export_dashboard_extracts")
+    return extracts.export_extracts(_patients(spark, data_dir), out, replace=True)
 
 
 def extract_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,7 +414,7 @@ def highlight_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dashboard dataset for every saved preset and report each one's size."""
     out = run_dir(spark, "build_dashboard_datasets")
-    return presets.refresh_datasets(_patients(spark, data_dir), _presets(spark, data_dir), out)
+    return presets.refresh_datasets(_patients(spark, data_dir), _presets(spark, data_dir), out, replace=True)
 
 
 # Feed and arrival monitoring.

@@ -36,13 +36,16 @@ def kpi_by_preset(patients: DataFrame, presets: DataFrame) -> DataFrame:
     return kpi_for_tagged(tag_presets(patients, presets), presets)
 
 
-def refresh_datasets(patients: DataFrame, presets: DataFrame, out_dir: str, parallel: int = 4) -> DataFrame:
+def refresh_datasets(
+    patients: DataFrame, presets: DataFrame, out_dir: str, parallel: int = 4, replace: bool = False
+) -> DataFrame:
     """Write all eleven dashboard datasets for every preset under ``out_dir`` and report their sizes.
 
     The patients' preset lists are computed once and checkpointed (one row per
     patient, not one per preset) and shared by all datasets.
     The datasets are independent, so up to ``parallel`` of them are written as
-    concurrent Spark jobs.  Returns (preset_id, dataset, row_count) for every
+    concurrent Spark jobs.  With ``replace`` each dataset replaces its earlier
+    output; otherwise an existing dataset folder is an error.  Returns (preset_id, dataset, row_count) for every
     preset and dataset.
     """
     from concurrent.futures import ThreadPoolExecutor
@@ -58,7 +61,7 @@ def refresh_datasets(patients: DataFrame, presets: DataFrame, out_dir: str, para
         else:
             frame = dashboard.build_dataset(name, tagged, by=["preset_id"])
         path = f"{out_dir}/{name}"
-        frame.write.mode("overwrite").parquet(path)
+        frame.write.mode("overwrite" if replace else "errorifexists").parquet(path)
         written = spark.read.parquet(path).groupBy("preset_id").agg(F.count(F.lit(1)).alias("row_count"))
         return written.withColumn("dataset", F.lit(name))
 

@@ -42,5 +42,5 @@ def stage_feed(feed: DataFrame, path: str) -> StageReport:
     write_csv(parsed.where(~F.col("malformed")).drop("malformed"), path)
     rows = read_csv(spark, path, STAGED_FEED_SCHEMA)
     staged_profile = profile(rows).withColumn("malformed_left_out", F.lit(int(malformed)).cast("bigint"))
-    staged_profile.write.mode("overwrite").parquet(f"{path}_profile")
+    staged_profile.write.parquet(f"{path}_profile")
     return StageReport(rows, int(malformed), spark.read.parquet(f"{path}_profile"))

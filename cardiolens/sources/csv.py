@@ -25,8 +25,14 @@ def flags_as_ints(df: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV with a header, replacing earlier output at ``path``.
+def write_mode(replace: bool) -> str:
+    """Spark save mode: replace existing output only when the caller asks for it."""
+    return "overwrite" if replace else "errorifexists"
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False, replace: bool = False) -> None:
+    """Write ``df`` as CSV with a header at ``path``; with ``replace`` earlier output there is replaced,
+    otherwise an existing ``path`` is an error.
 
     Text keeps its outer spaces and is quoted when it holds a separator or a
     quote; nulls are empty fields (so an empty string also reads back as null).
@@ -39,7 +45,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.csv(
         path,
         header=True,
-        mode="overwrite",
+        mode=write_mode(replace),
         escape='"',
         nullValue="",
         emptyValue='""',

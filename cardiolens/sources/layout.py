@@ -18,13 +18,16 @@ CLUSTER_PARTITIONS = ("gender", "target")
 CLUSTER_ORDER = ("age", "cholesterol")
 
 
-def write_clustered(df: DataFrame, path: str, partition_by=CLUSTER_PARTITIONS, sort_by=CLUSTER_ORDER) -> None:
+def write_clustered(
+    df: DataFrame, path: str, partition_by=CLUSTER_PARTITIONS, sort_by=CLUSTER_ORDER, replace: bool = False
+) -> None:
+    """Write the clustered layout at ``path``; with ``replace`` earlier output there is replaced."""
     keys = [*partition_by, *sort_by]
     n = output_partitions(df)
     (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
+        .write.mode("overwrite" if replace else "errorifexists")
         .partitionBy(*partition_by)
         .parquet(path)
     )

@@ -96,7 +96,9 @@ def test_export_extracts(spark, small_dir):
         f"SELECT DISTINCT fasting_blood_sugar FROM read_csv_auto('{out}/risk_factors/*.csv', header=true)"
     ).fetchall()
     assert {f[0] for f in flags} <= {0, 1, None}
-    extracts.export_extracts(patients.limit(3), out)
+    with pytest.raises(Exception):
+        extracts.export_extracts(patients.limit(3), out)
+    extracts.export_extracts(patients.limit(3), out, replace=True)
     assert spark.read.csv(f"{out}/master", header=True).count() == 3
 
 
