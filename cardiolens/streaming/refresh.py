@@ -4,8 +4,11 @@ Each job reads a folder of arriving Parquet files as a stream, keeps its
 progress in a checkpoint folder, and runs with ``trigger(availableNow=True)``:
 one call processes everything that arrived since the last call and stops, so
 a scheduler can run it after each delivery and a restart resumes where the
-previous run stopped.  Aggregate state is small (one row per group), and each
-trigger replaces the target table, so re-running a trigger is harmless.
+previous run stopped.  The two aggregate jobs keep one row of state per group
+(the monthly one also the record ids of recent arrivals, bounded by a
+watermark) and replace their target table, which they own, after every
+trigger, so re-running a trigger is harmless.  The feed job appends through
+the restartable feed load instead.
 """
 
 from __future__ import annotations
