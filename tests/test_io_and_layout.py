@@ -213,3 +213,13 @@ def test_feed_load_recovers_after_a_stop(spark, small_dir, monkeypatch):
     assert got == want
     assert spark.table(store.quarantine).count() == feed.count() - len(want)
     assert spark.table(store.reports).select("load_id").distinct().count() == 2
+
+
+def test_sinks_keep_existing_output_unless_asked(spark, small_dir):
+    patients = load_table(spark, small_dir, "patients").limit(20)
+    path = f"{run_dir(spark, 'keep_output')}/patients"
+    write_clustered(patients, path)
+    with pytest.raises(Exception):
+        write_clustered(patients, path)
+    write_clustered(patients.limit(5), path, replace=True)
+    assert read_clustered(spark, path).count() == 5
