@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cardiolens.llm.exact_dedup import exact_groups
 from cardiolens.llm.frames import one_space
+from cardiolens.llm.packing import pack, token_pieces
 from cardiolens.llm.sharding import shard_by_bytes
+from cardiolens.llm.toxicity import score_documents
 from cardiolens.sources.tables import load_table
 
 
@@ -24,3 +26,16 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return shard_by_bytes(docs).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in sequences of at most 1024."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pack(token_pieces(docs)).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labels."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_documents(docs, load_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
