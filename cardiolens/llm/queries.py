@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardiolens.llm.exact_dedup import exact_groups
 from cardiolens.llm.frames import one_space
+from cardiolens.llm.html_text import extract_main_text
 from cardiolens.llm.packing import pack, token_pieces
 from cardiolens.llm.sharding import shard_by_bytes
 from cardiolens.llm.toxicity import score_documents
@@ -20,6 +21,13 @@ def deduplicate_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_groups(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = load_table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
