@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiolens.config import ensure_checkpoint_dir
+from cardiolens.operators.lookup import sized_broadcast
 
 # ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -56,11 +57,23 @@ def text_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int
         first = last
 
 
-def map_batches(df: DataFrame, schema: str, make: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """``mapInArrow`` with a function of one batch."""
+ROW_KEY = "row_key"
 
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from make(batch)
 
-    return df.mapInArrow(each, schema)
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of id and text, by which decisions made without the text find their rows again."""
+    return docs.withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
+
+
+def kept_rows(keyed: DataFrame, marked: DataFrame) -> DataFrame:
+    """Rows of ``keyed`` whose key is marked ``kept``, without the keys; of rows repeated under one key, one stays if any was dropped.
+
+    Dropped keys are joined, as they are few, so that texts are only shuffled where those exceed a million.
+    """
+    keys = saved(marked.groupBy(ROW_KEY).agg(F.max("kept").alias("kept"), F.min("kept").alias("whole")).where("not whole"))
+    rest = keyed.join(sized_broadcast(keys.select(ROW_KEY), 1_000_000), ROW_KEY, "left_anti")
+    repeated = keys.where("kept").select(ROW_KEY)
+    if not repeated.isEmpty():
+        again = keyed.join(sized_broadcast(repeated, 1_000_000), ROW_KEY, "left_semi")
+        rest = rest.unionByName(again.dropDuplicates([ROW_KEY]))
+    return rest.drop(ROW_KEY)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardiolens.llm.decontamination import benchmark_matches
 from cardiolens.llm.exact_dedup import exact_groups
 from cardiolens.llm.frames import one_space
 from cardiolens.llm.html_text import extract_main_text
+from cardiolens.llm.jaccard_join import similar_documents
 from cardiolens.llm.packing import pack, token_pieces
 from cardiolens.llm.sharding import shard_by_bytes
 from cardiolens.llm.toxicity import score_documents
@@ -47,3 +49,14 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_documents(docs, load_table(spark, data_dir, "labels"))
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by overlapping five-word shingles."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return similar_documents(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold an item of the benchmark, whole or edited."""
+    return benchmark_matches(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
