@@ -13,7 +13,7 @@ from cardiolens.llm.similar_texts import PERCENT, similar_groups
 from cardiolens.llm.shingles import STEP, mixed
 
 BAND = 1.5  # largest set of a size band over its smallest; more than 100 / PERCENT
-SHARED = 12.0  # signatures that two sets at the very threshold share on average
+SHARED = 10.0  # signatures that two sets at the very threshold share on average
 
 
 @lru_cache(maxsize=None)

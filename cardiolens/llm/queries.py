@@ -11,6 +11,7 @@ from cardiolens.llm.frames import one_space
 from cardiolens.llm.html_text import extract_main_text
 from cardiolens.llm.jaccard_join import similar_documents
 from cardiolens.llm.packing import pack, token_pieces
+from cardiolens.llm.passage_dedup import repeated_passages
 from cardiolens.llm.sharding import shard_by_bytes
 from cardiolens.llm.toxicity import score_documents
 from cardiolens.sources.tables import load_table
@@ -60,3 +61,8 @@ def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold an item of the benchmark, whole or edited."""
     return benchmark_matches(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+
+
+def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages to remove because another document has them too, and where each of them stays."""
+    return repeated_passages(load_table(spark, data_dir, "documents"))

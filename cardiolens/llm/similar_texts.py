@@ -20,7 +20,7 @@ from cardiolens.operators.lookup import sized_broadcast
 
 WORDS = 5
 PERCENT = 75
-SKETCH = 96  # smallest shingle hashes that a first estimate compares
+SKETCH = 192  # smallest shingle hashes that a first estimate compares
 FULL_GROUP = 64  # up to so many texts under one signature, all are compared with each other
 
 Signatures = Callable[[np.ndarray], np.ndarray]
@@ -114,13 +114,16 @@ def candidate_pairs(items: DataFrame, text_col: str, signatures: Signatures) ->
 
 
 def _maybe_similar(left: pa.Array, right: pa.Array) -> pa.Array:
-    """False where the smallest hashes of both sets show that they overlap far too little."""
+    """False where the smallest hashes of both sets show that they overlap too little; exact for small sets.
+
+    For larger ones the bound lies five standard deviations under the sought overlap.
+    """
     out = []
     for x, y in zip(left, right, strict=True):
         x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
         both = distinct(np.concatenate([x, y]))[:SKETCH]
         common = np.isin(both, x, assume_unique=True) & np.isin(both, y, assume_unique=True)
-        out.append(len(both) < SKETCH or common.sum() * 2 >= len(both))
+        out.append(100 * common.sum() >= (PERCENT if len(both) < SKETCH else PERCENT - 15) * len(both))
     return pa.array(out, pa.bool_())
 
 
