@@ -10,6 +10,7 @@ from cardiolens.llm.exact_dedup import exact_groups
 from cardiolens.llm.frames import one_space
 from cardiolens.llm.html_text import extract_main_text
 from cardiolens.llm.jaccard_join import similar_documents
+from cardiolens.llm.line_dedup import without_shared_lines
 from cardiolens.llm.packing import pack, token_pieces
 from cardiolens.llm.passage_dedup import repeated_passages
 from cardiolens.llm.sharding import shard_by_bytes
@@ -66,3 +67,8 @@ def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages to remove because another document has them too, and where each of them stays."""
     return repeated_passages(load_table(spark, data_dir, "documents"))
+
+
+def remove_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the line blocks that an earlier one has too."""
+    return without_shared_lines(load_table(spark, data_dir, "documents").select("doc_id", "text"))
