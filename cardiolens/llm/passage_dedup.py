@@ -21,7 +21,7 @@ from cardiolens.operators.lookup import sized_broadcast
 SHINGLE = 5
 UNIT = 25  # words; a repeated run of twice as many holds a whole unit wherever it begins
 INNER = UNIT - SHINGLE + 1  # shingles of a unit
-BANDS, ROWS = 2, 2
+BANDS, ROWS = 1, 2  # a passage has several units, each another chance to meet
 PERCENT = 75
 
 
@@ -57,6 +57,12 @@ def unit_bands(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
+def unit_keys(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of each unit's shingles, whatever their order."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams))])
+    return mixed(sums[starts + INNER] - sums[starts])
+
+
 def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether each two units share enough of their distinct shingles."""
     out = []
@@ -74,7 +80,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     documents with equal texts, the whole text of all but the first is such a passage.  Texts under 25 words have none, nor do nulls.
     A repeat inside one document counts only where another document has it too.
     """
-    schema = "band long, text_hash long, start int"
+    schema = "band long, unit long, text_hash long, start int"
     hashed = docs.where(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"), F.col(id_col).alias("doc_id"))
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,30 +92,34 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     seen.add(texts[i])
                     grams = ngrams(words, SHINGLE)
                     starts = unit_starts(grams)
-                    rows.append((unit_bands(grams, starts).ravel(), np.full(BANDS * len(starts), texts[i]), np.tile(starts, BANDS)))
+                    keys = np.tile(unit_keys(grams, starts), BANDS)
+                    rows.append((unit_bands(grams, starts).ravel(), keys, np.full(len(keys), texts[i]), np.tile(starts, BANDS)))
             if rows:
-                bands, held, starts = (np.concatenate(c) for c in zip(*rows, strict=True))
-                columns = [pa.array(bands.view(np.int64)), pa.array(held), pa.array(starts.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, names=["band", "text_hash", "start"])
+                bands, keys, held, starts = (np.concatenate(c) for c in zip(*rows, strict=True))
+                columns = [bands.view(np.int64), keys.view(np.int64), held, starts.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["band", "unit", "text_hash", "start"])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [[c.to_numpy() for c in batch.columns] for batch in batches if batch.num_rows]
         if not columns:
             return
-        band, text, start = (np.concatenate(c) for c in zip(*columns, strict=True))
-        order = np.lexsort((start, text, band))
-        band, text, start = band[order], text[order], start[order]
+        band, unit, text, start = (np.concatenate(c) for c in zip(*columns, strict=True))
+        order = np.lexsort((start, text, unit, band))
+        band, unit, text, start = band[order], unit[order], text[order], start[order]
         new = np.concatenate([[True], band[1:] != band[:-1]])
-        first = np.flatnonzero(new)[np.cumsum(new) - 1]
-        at = np.arange(len(band))
-        pairs = [(at[m], to[m]) for to in (first, np.maximum(at - 1, 0)) for m in [(band[to] == band) & (text[to] != text)]]
-        a, b = (np.concatenate(c) for c in zip(*pairs, strict=True))
-        for i in range(0, len(a), 100_000):
-            x, y = a[i : i + 100_000], b[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (text[x], start[x], text[y], start[y])], names=["t1", "s1", "t2", "s2"])
+        group = np.cumsum(new) - 1
+        first = np.flatnonzero(new)[group]
+        shared = np.bincount(group, text != text[first])[group] > 0  # units whose band several texts have
+        before = np.maximum(np.arange(len(band)) - 1, 0)
+        other = [np.where((band[to] == band) & (unit[to] != unit), unit[to], 0)[shared] for to in (first, before)]
+        found = [unit[shared], text[shared], start[shared], *other]
+        for i in range(0, len(found[0]), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 100_000]) for c in found], names=["unit", "text_hash", "start", "u1", "u2"])
 
     units = hashed.select("text_hash", "text").mapInArrow(banded, schema)
-    pairs = saved(units.repartition("band").mapInArrow(linked, "t1 long, s1 int, t2 long, s2 int").distinct())
+    met = saved(units.repartition("band").mapInArrow(linked, "unit long, text_hash long, start int, u1 long, u2 long"))
+    pairs = met.select("unit", F.explode(F.array("u1", "u2")).alias("other")).where("other != 0").distinct()
+    pairs = saved(pairs.select(F.least("unit", "other").alias("a"), F.greatest("unit", "other").alias("b")).distinct())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,19 +131,22 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             columns = [pa.array(held, pa.int64()), pa.array(starts, pa.int32()), pa.array(bodies, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["text_hash", "start", "body"])
 
-    places = pairs.select("t1", "s1").union(pairs.select("t2", "s2")).toDF("text_hash", "start")
+    asked = pairs.select("a").union(pairs.select("b")).distinct().toDF("unit")
+    places = met.join(asked, "unit").groupBy("unit").agg(F.min(F.struct("text_hash", "start")).alias("at")).select("unit", "at.*")
+    places = saved(places)
     wanted = saved(places.groupBy("text_hash").agg(F.collect_set("start").alias("starts")))
     holders = hashed.join(sized_broadcast(wanted.select("text_hash"), 1_000_000), "text_hash", "left_semi").dropDuplicates(["text_hash"])
     bodies = holders.join(wanted, "text_hash").select("text_hash", "text", "starts")
-    bodies = saved(bodies.mapInArrow(cut, "text_hash long, start int, body binary"))
+    bodies = bodies.mapInArrow(cut, "text_hash long, start int, body binary").join(places, ["text_hash", "start"])
+    bodies = saved(bodies.select("unit", "body"))
     same = F.arrow_udf(_jaccard, "boolean")
-    matched = pairs.join(bodies.toDF("t1", "s1", "x"), ["t1", "s1"]).join(bodies.toDF("t2", "s2", "y"), ["t2", "s2"]).where(same("x", "y"))
-    matched = saved(matched.select(F.xxhash64("t1", "s1").alias("a"), F.xxhash64("t2", "s2").alias("b")))
+    matched = pairs.join(bodies.toDF("a", "x"), "a").join(bodies.toDF("b", "y"), "b").where(same("x", "y"))
 
     owners = saved(hashed.select("text_hash", "doc_id", F.size(F.split("text", r"[\x20\x09-\x0D]+")).alias("words")))
     firsts = owners.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = bodies.select("text_hash", "start", F.xxhash64("text_hash", "start").alias("node"))
-    nodes = saved(nodes.join(connected_components(matched), "node").join(firsts, "text_hash"))
+    nodes = met.select("unit", "text_hash", "start").distinct().join(firsts, "text_hash")
+    nodes = nodes.join(connected_components(matched.select("a", "b")).withColumnRenamed("node", "unit"), "unit", "left")
+    nodes = saved(nodes.select(F.coalesce("root", "unit").alias("root"), "first_id", "start"))
     keeps = nodes.groupBy("root").agg(F.min("first_id").alias("keep_id"))
     repeats = nodes.join(keeps, "root").where("first_id != keep_id").select("first_id", "keep_id", "start")
     copies = owners.join(firsts.where("copies > 1"), "text_hash").where(f"doc_id != first_id and words >= {UNIT}")
