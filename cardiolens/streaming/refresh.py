@@ -79,20 +79,17 @@ def refresh_statistics(spark: SparkSession, source_dir: str, target: str, checkp
     _run_available(writer)
 
 
-def refresh_monthly_prevalence(
-    spark: SparkSession, source_dir: str, target: str, checkpoint: str, max_delay: str = "1 day"
-) -> None:
+def refresh_monthly_prevalence(spark: SparkSession, source_dir: str, target: str, checkpoint: str) -> None:
     """Bring the monthly prevalence table at ``target`` up to date with the exam files in ``source_dir``.
 
-    Copies of a record are equal in every column, including the arrival time,
-    so they are dropped by record and arrival time; the watermark on arrival
-    (files come in arrival order, up to ``max_delay`` apart) lets that state
-    expire.  An exam that arrives months after it was taken updates its own
-    month, whose counts are kept as state.
+    Every record counts once, in whatever order its copies and the files arrive:
+    the ids seen are kept as state without a watermark, so no late exam is
+    dropped.  That state grows by one id per record; keep it in RocksDB on large
+    feeds.  An exam updates the month in which it was taken.
     """
     exams = _arrivals(spark, STAGED_SCHEMA, source_dir)
     usable = exams.where(scenarios.usable(exams))
-    unique = usable.withWatermark("received_at", max_delay).dropDuplicates(["record_id", "received_at"])
+    unique = usable.dropDuplicates(["record_id"])
     monthly = unique.groupBy(scenarios.utc_month("observed_at").alias("month")).agg(
         F.count(F.lit(1)).alias("exams"), F.count_if(scenarios.is_case()).alias("cases")
     )

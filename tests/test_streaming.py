@@ -32,9 +32,9 @@ def test_monthly_prevalence_counts_late_and_resent_exams_once(spark, small_dir,
     staged = load_table(spark, small_dir, "exam_staged")
     source, target, checkpoint = (str(tmp_path / d) for d in ("arrivals", "monthly", "checkpoint"))
     cut = staged.agg(F.percentile_approx("received_at", 0.5)).first()[0]
-    staged.where(F.col("received_at") <= cut).write.parquet(f"{source}/delivery-1")
+    staged.where(F.col("received_at") > cut).write.parquet(f"{source}/delivery-1")  # the later half comes first
     refresh_monthly_prevalence(spark, source, target, checkpoint)
-    staged.where(F.col("received_at") > cut).write.parquet(f"{source}/delivery-2")
+    staged.where(F.col("received_at") <= cut).write.parquet(f"{source}/delivery-2")
     refresh_monthly_prevalence(spark, source, target, checkpoint)
     _, got = spark_rows(spark.read.parquet(target))
     _, want = spark_rows(scenarios.prevalence_over_time(staged))
