@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardiolens.config import ensure_checkpoint_dir
 from cardiolens.functions.parsing import expand_readings, with_parsed_readings
 from cardiolens.operators import cleaning
 from cardiolens.operators.ids import assign_dense_ids, max_id
@@ -112,32 +113,40 @@ def _outcome_counts(ledger_rows: DataFrame) -> dict[str, int]:
 def finish_pending_loads(spark: SparkSession, feed: DataFrame, store: PatientStore, at: datetime | None = None) -> list[str]:
     """Complete loads whose ledger was written but whose report was not (the run stopped midway).
 
-    Appends are atomic per job, so each of the patients and quarantine outputs
-    of such a load is either wholly present or absent; an absent one is rebuilt
-    from ``feed`` with the ids the ledger recorded.  Returns the finished load ids.
+    A stop can leave any part of an append, so exactly the planned rows that are
+    absent are rebuilt from ``feed``, with the ids the ledger recorded.  A load whose
+    absent lines ``feed`` lacks stays pending, until a run is given them.  Returns the
+    finished load ids.
     """
     ledger = spark.table(store.ledger)
     reported = spark.table(store.reports).select("load_id")
     started = spark.table(store.starts).where(F.col("source") == "feed").select("load_id")
     pending = [r["load_id"] for r in started.join(reported, "load_id", "left_anti").distinct().collect()]
+    unfinished: list[str] = []
+    ensure_checkpoint_dir(spark)
     for load_id in pending:
         planned = ledger.where(F.col("load_id") == load_id).select("line_id", "outcome", "patient_id")
-        ids = planned.agg(F.min("patient_id"), F.max("patient_id")).first()
-        parts = set()
-        if ids[0] is not None:
-            present = spark.table(store.patients).where(F.col("patient_id").between(ids[0], ids[1])).limit(1).count()
-            if not present:
-                parts.add("patients")
-        if planned.where(F.col("outcome") != "loaded").limit(1).count():
-            if not spark.table(store.quarantine).where(F.col("load_id") == load_id).limit(1).count():
-                parts.add("quarantine")
-        if parts:
-            lines = feed.join(planned.select("line_id", "patient_id"), "line_id")
-            assessed = assess_feed(lines, keep=(*FEED_KEEP, "patient_id"))
-            _append_outputs(assessed, store, load_id, at, parts)
+        refused = spark.table(store.quarantine).where(F.col("load_id") == load_id).select("line_id")
+        absent = planned.join(spark.table(store.patients).select("patient_id"), "patient_id", "left_anti")
+        absent = absent.join(refused, "line_id", "left_anti").select("line_id", "patient_id").checkpoint()
+        missing = absent.count()
+        if missing:
+            lines = feed.join(absent, "line_id")
+            assessed = assess_feed(lines, keep=(*FEED_KEEP, "patient_id")).checkpoint()
+            _append_outputs(assessed, store, load_id, at, {"patients", "quarantine"})
+            if assessed.count() < missing:
+                unfinished.append(load_id)
+                continue
         record_load(spark, store, load_id, "feed", _outcome_counts(planned))
         store.refresh(spark)
-    return pending
+    store.refresh(spark)
+    return [load_id for load_id in pending if load_id not in unfinished]
+
+
+def next_start(spark: SparkSession, store: PatientStore, *others: int) -> int:
+    """The highest id in the store's patients, planned in its ledger, or among ``others``."""
+    planned = spark.table(store.ledger).agg(F.max("patient_id")).first()[0] or 0
+    return max(store.max_patient_id(spark), planned, *others)
 
 
 def load_feed(
@@ -165,7 +174,7 @@ def load_feed(
     finish_pending_loads(spark, feed, store, at)
     load_id = uuid.uuid4().hex
     known = max_id(known_patients) if known_patients is not None else 0
-    start = max(store.max_patient_id(spark), known, min_start)
+    start = next_start(spark, store, known, min_start)
     fresh = feed.join(spark.table(store.ledger).select("line_id"), "line_id", "left_anti")
     # Parsed once: the range sampling and the checkpoint both read this cached result.
     parsed = assess_feed(fresh).persist(StorageLevel.MEMORY_AND_DISK)
@@ -221,7 +230,7 @@ def load_staged(
     first, feeds both the counts and the numbering.
     """
     store.create(spark)
-    start = max(store.max_patient_id(spark), max_id(known_patients) if known_patients is not None else 0)
+    start = next_start(spark, store, max_id(known_patients) if known_patients is not None else 0)
     assessed = assign_dense_ids(
         assess_staged(staged.select("record_id", "received_at", *READING_COLUMNS)),
         STAGED_ORDER,
