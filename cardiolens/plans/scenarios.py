@@ -284,7 +284,7 @@ def _exact_units(patients: DataFrame, factor: str) -> tuple[Column, int]:
     dtype = patients.schema[factor].dataType
     scale = getattr(dtype, "scale", 0) or 0
     col = F.col(factor)
-    return (col * F.lit(10**scale) if scale else col).cast("bigint"), scale
+    return (col * F.lit(10**scale) if scale else col).cast("decimal(12,0)"), scale
 
 
 def factor_correlation(patients: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
@@ -293,7 +293,7 @@ def factor_correlation(patients: DataFrame, factors: Sequence[str] = FACTORS) ->
     Each row is expanded inside the scan pipeline into one (pair, x, y) entry per
     pair and aggregated per pair before the shuffle.  The readings are integers
     (or one-decimal numbers), so the count and the sums of x, y, x*x, y*y and x*y
-    are exact 64-bit integers (an overflow raises rather than wraps), and the
+    are exact decimals, which even the largest readings don't overflow, and the
     coefficient (n*Sxy - Sx*Sy) / sqrt((n*Sxx - Sx^2) * (n*Syy - Sy^2)) is formed
     once per pair.  A constant factor or fewer than two rows gives null.
     """
@@ -329,12 +329,13 @@ def factor_correlation(patients: DataFrame, factors: Sequence[str] = FACTORS) ->
     vx = n * d("sxx") - d("sx") * d("sx")
     vy = n * d("syy") - d("sy") * d("sy")
     defined = (n >= 2) & (vx > 0) & (vy > 0)
-    corr = F.when(defined, cov.cast("double") / F.sqrt(vx.cast("double") * vy.cast("double")))
+    ratio = cov.cast("double") / F.sqrt(vx.cast("double") * vy.cast("double"))
+    corr = F.when(defined, F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))  # greatest() skips nulls
     # The pair list is fixed by the factor names, so every pair has its row even over no data.
     names = spark.createDataFrame(pairs, "factor_a STRING, factor_b STRING")
     return names.join(stats, ["factor_a", "factor_b"], "left").select(
         "factor_a",
         "factor_b",
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_pairs"),
-        F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("correlation"),
+        corr.alias("correlation"),
     )

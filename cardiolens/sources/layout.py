@@ -3,8 +3,8 @@
 Rows are partitioned into folders by gender and outcome, and ordered by age
 then cholesterol inside each folder, so filters on gender or target prune
 folders and filters on age or cholesterol skip row groups by their min/max
-statistics.  Range partitioning on all four keys spreads a few large gender and
-outcome groups over many write tasks instead of one task per folder.
+statistics.  Range partitioning on all four keys, then on the patient id, spreads a few
+large groups, even of equal keys, over many write tasks.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ def write_clustered(
     """Write the clustered layout at ``path``; with ``replace`` earlier output there is replaced."""
     keys = [*partition_by, *sort_by]
     n = output_partitions(df)
+    spread_by = [c for c in ("patient_id",) if c in df.columns]
     (
-        df.repartitionByRange(n, *keys)
+        df.repartitionByRange(n, *keys, *spread_by)
         .sortWithinPartitions(*keys)
         .write.mode("overwrite" if replace else "errorifexists")
         .partitionBy(*partition_by)
