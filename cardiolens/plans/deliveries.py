@@ -38,6 +38,20 @@ def refusals_by_clinic(feed: DataFrame, clinics: DataFrame) -> DataFrame:
     )
 
 
+def refusals_by_clinic_month(feed: DataFrame, clinics: DataFrame) -> DataFrame:
+    """Per sending clinic and UTC month of arrival: lines read and refused, and the refused share.
+
+    Shows whether a sender's files improve after a fix.  Clinics missing from the clinic table have a null name.
+    """
+    assessed = ingest.assess_feed(feed, keep=("clinic_id", "received_at", "line"))
+    counts = assessed.groupBy("clinic_id", scenarios.utc_month("received_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("reason").isNotNull()).alias("lines_refused")
+    )
+    named = counts.join(sized_broadcast(clinics.select("clinic_id", "clinic_name")), "clinic_id", "left")
+    share = (F.col("lines_refused") / F.col("lines_read")).alias("refused_share")
+    return named.select("clinic_id", "clinic_name", "month", "lines_read", "lines_refused", share)
+
+
 def resent_deliveries(feed: DataFrame) -> DataFrame:
     """Files delivered more than once: deliveries, first and last arrival, lines per delivery, days apart.
 

@@ -425,6 +425,11 @@ def refusals_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.refusals_by_clinic(_feed(spark, data_dir), _clinics(spark, data_dir))
 
 
+def refusals_by_clinic_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused share of the feed lines per sending clinic and month of arrival."""
+    return deliveries.refusals_by_clinic_month(_feed(spark, data_dir), _clinics(spark, data_dir))
+
+
 def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed files delivered more than once, with their arrivals and sizes."""
     return deliveries.resent_deliveries(load_table(spark, data_dir, "exam_feed"))
