@@ -23,27 +23,27 @@ def test_parse_marks_malformed_lines(spark):
     # Made-up feed lines: a header, wrong field counts, text, an empty line and spaced separators.
     lines = [
         "Age,Sex,PainCode,RestBP,Chol,FBS,RestECG,PeakHR,ExAngina,STDep,STSlope,Vessels,Thal,Grade",
-        "63,1,3,145,233,1,0,150,0,2.3,0,0,1",
-        "63,1,3,145,233,1,0,150,0,2.3,0,0,1,1,1",
-        "sixty,1,3,145,233,1,0,150,0,2.3,0,0,1,1",
-        "6 3,1,3,145,233,1,0,150,0,2.3,0,0,1,1",
+        "63,1,3,141,219,1,0,150,0,1.7,0,0,1",
+        "63,1,3,141,219,1,0,150,0,1.7,0,0,1,1,1",
+        "sixty,1,3,141,219,1,0,150,0,1.7,0,0,1,1",
+        "6 3,1,3,141,219,1,0,150,0,1.7,0,0,1,1",
         "",
-        "63, 1, 3, 145, 233, 1, 0, 150, 0, 2.3, 0, NA, ?, 1",
-        "62.5,1,3,145,233.0,1,0,150,0,2.3,0,,1,1",
+        "63, 1, 3, 141, 219, 1, 0, 150, 0, 1.7, 0, NA, ?, 1",
+        "62.5,1,3,141,219.0,1,0,150,0,1.7,0,,1,1",
     ]
     parsed = parse_feed(feed_of(spark, lines)).orderBy("line_id").collect()
     assert [r["malformed"] for r in parsed] == [True, True, True, True, True, True, False, False]
     assert all(r["age"] is None for r in parsed[:6])
-    assert parsed[6]["resting_bp"] == 145.0 and parsed[6]["num_major_vessels"] is None and parsed[6]["thal"] is None
+    assert parsed[6]["resting_bp"] == 141.0 and parsed[6]["num_major_vessels"] is None and parsed[6]["thal"] is None
     assert parsed[7]["age"] == 62.5 and parsed[7]["num_major_vessels"] is None
 
 
 def test_typing_rounds_half_away_and_checks_oldpeak(spark):
     # Made-up feed lines on the rounding edges.
     lines = [
-        "62.5,1,3,145,233,1,0,150,0,99.94,0,0,3,3",
-        "62.4,0,3,145,233,0,0,150,1,99.95,0,0,3,0",
-        "62.5,1,3,145,233,1,0,150,0,-99.96,0,0,3,3",
+        "62.5,1,3,141,219,1,0,150,0,99.94,0,0,3,3",
+        "62.4,0,3,141,219,0,0,150,1,99.95,0,0,3,0",
+        "62.5,1,3,141,219,1,0,150,0,-99.96,0,0,3,3",
     ]
     assessed = ingest.assess_feed(feed_of(spark, lines)).orderBy("line_id").collect()
     assert [r["reason"] for r in assessed] == [None, "out_of_range", "out_of_range"]
