@@ -116,11 +116,12 @@ def _mixed_fingerprints(
     repeated = light.groupBy(mark, size).agg(F.count("*").alias("n"), F.min(id_col).alias("first_id"))
     repeated = sized_broadcast(repeated.where("n > 1").drop("n"), 1_000_000)
     members = docs.select(F.col(id_col).alias("member_id"), norm.alias("body"), *marks).join(repeated, [mark, size])
-    pieces = members.select(
+    pieces = members.select(  # read twice below, and only repeated texts
         mark,
         size,
         F.col("member_id").eqNullSafe(F.col("first_id")).alias("first"),
         F.posexplode(F.regexp_extract_all("body", F.lit(f"(?s).{{1,{COMPARED}}}"), F.lit(0))).alias("no", "piece"),
     )
+    pieces = saved(pieces)
     model = pieces.where("first").select(mark, size, "no", F.col("piece").alias("model")).dropDuplicates([mark, size, "no"])
     return pieces.join(model, [mark, size, "no"]).where("piece != model").select(mark, size).distinct()
