@@ -1,7 +1,8 @@
 """Links between texts whose word shingles overlap, whatever signatures propose the candidates.
 
 Equal sets are joined to one node first.  Each node's signatures are shuffled; texts that share one are
-compared exactly, and linked texts end in one component.
+compared exactly, and linked texts end in one component.  Where many texts share a signature, a few pairs
+of each text come first, which joins near copies; then all texts that still lie in different components are compared.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from cardiolens.operators.lookup import sized_broadcast
 WORDS = 5
 PERCENT = 75
 SKETCH = 192  # smallest shingle hashes that a first estimate compares
-FULL_GROUP = 64  # up to so many texts under one signature, all are compared with each other
+FULL_GROUP = 16  # up to so many texts under one signature, all are compared with each other at once
+BITS = 2048  # of the odd sketch by which texts of a large group are compared
+BLOCK = 1000  # texts of a large group that one task holds against as many others
 
 Signatures = Callable[[np.ndarray], np.ndarray]
 
@@ -42,23 +45,26 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 def _group_pairs(keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs to compare of the texts under one signature, smaller key first.
 
-    All of them in a small group.  In a larger one each text is paired with the first text and with its
-    neighbours by size, which links groups of near copies without listing their pairs.
+    All of them in a small group.  In a larger one each text is paired with the first text and with the
+    next by size, which links groups of near copies without listing their pairs; ``pairs_left`` has the others.
     """
     if len(keys) <= FULL_GROUP:
         a, b = np.triu_indices(len(keys), 1)
     else:
         order = np.lexsort((keys, sizes))
-        rest = np.arange(1, len(keys))
-        a = np.concatenate([np.zeros(len(rest), np.int64), *(order[:-d] for d in (1, 2, 3))])
-        b = np.concatenate([rest, *(order[d:] for d in (1, 2, 3))])
+        a = np.concatenate([np.zeros(len(keys) - 1, np.int64), order[:-1]])
+        b = np.concatenate([np.arange(1, len(keys)), order[1:]])
     near = np.minimum(sizes[a], sizes[b]) * 100 >= PERCENT * np.maximum(sizes[a], sizes[b])
     a, b = keys[a[near]], keys[b[near]]
     return np.minimum(a, b), np.maximum(a, b)
 
 
 def candidate_pairs(items: DataFrame, text_col: str, signatures: Signatures) -> DataFrame:
-    """``a`` and ``b``, set keys of texts that share a signature and may overlap enough; each pair once."""
+    """``a`` and ``b``, set keys of texts that share a signature and may overlap enough; each pair once.
+
+    ``shared`` is null in these rows.  For every text of a group too large to pair at once, a row has its key as ``a``, its
+    set's size as ``b`` and the signature as ``shared``.
+    """
     kinds = "signature long, node long, size int"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,6 +98,10 @@ def candidate_pairs(items: DataFrame, text_col: str, signatures: Signatures) ->
         signature, node, size = signature[new], node[new], size[new]
         starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
         ends = np.append(starts[1:], len(signature))
+        large = np.repeat(ends - starts > FULL_GROUP, ends - starts)
+        for at in range(0, int(large.sum()), 100_000):
+            rows = [pa.array(c[large][at : at + 100_000], pa.int64()) for c in (node, size, signature)]
+            yield pa.RecordBatch.from_arrays(rows, names=["a", "b", "shared"])
         found, count = [], 0
         for s, e in zip(starts[ends - starts > 1], ends[ends - starts > 1], strict=True):
             found.append(np.stack(_group_pairs(node[s:e], size[s:e])))
@@ -107,10 +117,76 @@ def candidate_pairs(items: DataFrame, text_col: str, signatures: Signatures) ->
         order = np.lexsort((b, a))
         a, b = a[order], b[order]
         new = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]) if len(a) else np.zeros(0, bool)
-        return pa.RecordBatch.from_arrays([pa.array(a[new]), pa.array(b[new])], names=["a", "b"])
+        rows = [pa.array(a[new]), pa.array(b[new]), pa.nulls(int(new.sum()), pa.int64())]
+        return pa.RecordBatch.from_arrays(rows, names=["a", "b", "shared"])
 
     signed = items.select(text_col).where(F.col(text_col).isNotNull()).mapInArrow(sign, kinds)
-    return signed.repartition("signature").mapInArrow(pair, "a long, b long").distinct()
+    return signed.repartition("signature").mapInArrow(pair, "a long, b long, shared long").distinct()
+
+
+def odd_sketch(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of the set's elements falls on each of ``BITS`` places.
+
+    Elements of both sets cancel out, so two sketches differ in at most as many bits as the sets differ in elements.
+    """
+    places = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % BITS, minlength=BITS)
+    return np.packbits((places & 1).astype(np.uint8)).tobytes()
+
+
+def _texts_of(items: DataFrame, light: DataFrame, nodes: DataFrame, text_col: str) -> DataFrame:
+    """The texts of ``nodes``, of which equal sets may have a few."""
+    wanted = light.join(nodes, "node").groupBy("node").agg(F.min("text_hash").alias("text_hash")).select("text_hash")
+    texts = items.select(text_col, F.xxhash64(text_col).alias("text_hash"))
+    return texts.join(sized_broadcast(saved(wanted), 1_000_000), "text_hash").select(text_col)
+
+
+def pairs_left(items: DataFrame, light: DataFrame, members: DataFrame, groups: DataFrame, text_col: str) -> DataFrame:
+    """``a`` and ``b`` for texts of one large group that lie in different components so far and may overlap enough.
+
+    ``members`` has ``signature``, ``node`` and ``size``.  A group that is one component already needs no comparison.  Others are cut
+    into blocks, and tasks hold the sketches of two blocks against each other; pairs whose sketches differ in more bits than
+    linked sets can differ in elements stay behind.
+    """
+
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                rows = [(set_key(shingles), odd_sketch(shingles)) for _, shingles in _sets(batch.column(0))]
+                keys, bits = zip(*rows, strict=True) if rows else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(bits, pa.binary())], names=["node", "bits"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches)) if (batches := [b for b in batches if b.num_rows]) else None
+        if table is None:
+            return
+        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, BITS // 64)
+        signature, i, j, block, node, root, size = (table[c].to_numpy() for c in ("signature", "i", "j", "block", "node", "root", "size"))
+        order = np.lexsort((node, j, i, signature))
+        cell = np.stack([signature[order], i[order], j[order]])
+        starts = np.flatnonzero(np.concatenate([[True], (cell[:, 1:] != cell[:, :-1]).any(axis=0)]))
+        for rows in np.split(order, starts[1:]):
+            left, right = rows[block[rows] == i[rows]], rows[block[rows] == j[rows]]
+            same = i[rows[0]] == j[rows[0]]
+            for at in range(0, len(left), 128):
+                x, y = left[at : at + 128, None], right[None]
+                fits = (root[x] != root[y]) & (np.minimum(size[x], size[y]) * 100 >= PERCENT * np.maximum(size[x], size[y]))
+                p, q = np.nonzero(fits & (node[x] < node[y]) if same else fits)
+                p, q = left[at + p], right[q]
+                apart = np.bitwise_count(bits[p] ^ bits[q]).sum(axis=1, dtype=np.int64)
+                alike = apart * (100 + PERCENT) <= (size[p] + size[q]) * (100 - PERCENT)
+                p, q = node[p[alike]], node[q[alike]]
+                if len(p):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(p, q)), pa.array(np.maximum(p, q))], names=["a", "b"])
+
+    placed = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = placed.groupBy("signature").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    open_groups = split.where("low != high").select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    placed = saved(placed.join(open_groups, "signature"))
+    texts = _texts_of(items, light, placed.select("node").distinct(), text_col)
+    sketches = saved(texts.mapInArrow(sketched, "node long, bits binary").dropDuplicates(["node"]))
+    cells = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    cells = cells.select("signature", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "root", "size")
+    return cells.join(sketches, "node").repartition("signature", "i", "j").mapInArrow(compare, "a long, b long").distinct()
 
 
 def _maybe_similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -154,9 +230,8 @@ def similar_links(items: DataFrame, light: DataFrame, pairs: DataFrame, text_col
                 )
 
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
-    wanted = light.join(wanted, "node").groupBy("node").agg(F.min("text_hash").alias("text_hash")).select("text_hash")
-    texts = items.select(text_col, F.xxhash64(text_col).alias("text_hash")).join(sized_broadcast(saved(wanted), 1_000_000), "text_hash")
-    sets = saved(texts.select(text_col).mapInArrow(shingled, "node long, sketch binary, body binary").dropDuplicates(["node"]))
+    texts = _texts_of(items, light, wanted, text_col)
+    sets = saved(texts.mapInArrow(shingled, "node long, sketch binary, body binary").dropDuplicates(["node"]))
     for column, test in (("sketch", _maybe_similar), ("body", _similar)):
         left = sets.select(F.col("node").alias("a"), F.col(column).alias("x"))
         right = sets.select(F.col("node").alias("b"), F.col(column).alias("y"))
@@ -185,7 +260,12 @@ def similar_groups(items: DataFrame, signatures: Signatures, text_col: str = "te
     found = unused("found", items.columns)
     light = items.select(*carried, F.xxhash64(text_col).alias("text_hash"), measure(F.col(text_col)).alias(found))
     light = saved(light.select(*carried, "text_hash", f"{found}.*"))
-    pairs = saved(candidate_pairs(items, text_col, signatures))
+    candidates = saved(candidate_pairs(items, text_col, signatures))
+    pairs = candidates.where("shared is null").select("a", "b")
     groups = connected_components(similar_links(items, light, pairs, text_col))
+    members = candidates.where("shared is not null").select(F.col("shared").alias("signature"), F.col("a").alias("node"), F.col("b").alias("size"))
+    rest = saved(pairs_left(items, light, members, groups, text_col))
+    if not rest.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").union(similar_links(items, light, rest, text_col)))
     joined = light.join(groups, "node", "left")
     return joined.select(*carried, "n_shingles", F.coalesce("root", "node").alias("group"))

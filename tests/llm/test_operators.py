@@ -72,15 +72,36 @@ def test_similar_documents_equal_brute_force(spark):
         for _ in range(draw.choice([0, 0, 1, 2, 6])):
             text[draw.randrange(len(text))] = draw.choice("xyz")
         rows.append((i, " ".join(text).upper() if i % 7 == 0 else "\t".join(text), None))
+    assert linked(spark, rows) == compared(rows)
+
+
+def test_texts_around_one_very_common_passage(spark):
+    """Families of near copies share most of their words with all other families, but link only among themselves."""
+    draw, shared = random.Random(8), words(3, 70)
+    rows = []
+    for i in range(400):
+        text = shared + words(100 + i % 130, 32)
+        text[draw.randrange(70, 102)] = draw.choice("xyz")
+        rows.append((i, " ".join(text), None))
+    expected = compared(rows)
+    assert 100 < len({root for _, root in expected.values()}) < 300
+    assert linked(spark, rows) == expected
+
+
+def linked(spark, rows: list) -> dict[int, tuple[int, int]]:
+    return {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_documents(spark.createDataFrame(rows, DOCS)).collect()}
+
+
+def compared(rows: list) -> dict[int, tuple[int, int]]:
+    """Set size and smallest linked id of each row, by comparing every pair."""
     sets = [{tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} for w in (r[1].lower().split() for r in rows)]
-    root = list(range(300))
-    for i in range(300):
+    root = list(range(len(rows)))
+    for i in range(len(rows)):
         for j in range(i):
             if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
                 a, b = sorted((root[i], root[j]))
                 root = [a if r == b else r for r in root]
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_documents(spark.createDataFrame(rows, DOCS)).collect()}
-    assert got == {i: (len(sets[i]), root[i]) for i in range(300)}
+    return {i: (len(sets[i]), root[i]) for i in range(len(rows))}
 
 
 def test_components_of_a_chain_and_a_star(spark):
