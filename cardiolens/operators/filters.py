@@ -326,13 +326,10 @@ def highlight(patients: DataFrame, selections: DataFrame, max_rows: int = BROADC
 
     The result is by definition one row per selection and patient.  Each
     patient's label pair is looked up in the broadcast list of matching
-    selections, then the patient row is expanded over the selection ids (a
-    size-checked list of the chart's selections).
+    selections, then the patient row is paired with every selection id.
     """
-    ids_df = selections.select("selection_id").distinct()
-    if not fits_broadcast(ids_df, max_rows):
-        raise ValueError(f"more than {max_rows} chart selections to highlight at once")
-    ids = sorted(r["selection_id"] for r in ids_df.collect())
+    ids = selections.select("selection_id").distinct()
+    ids = F.broadcast(ids) if fits_broadcast(ids, max_rows) else ids
     matched = selection_matches(patients, selections, max_rows).groupBy("_ag", "_g").agg(
         F.collect_set("selection_id").alias("matched")
     )
@@ -342,6 +339,5 @@ def highlight(patients: DataFrame, selections: DataFrame, max_rows: int = BROADC
     expanded = joined.select(
         F.col("t.patient_id").alias("patient_id"),
         F.coalesce(F.col("m.matched"), F.array().cast("array<bigint>")).alias("matched"),
-        F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids])).alias("selection_id"),
-    )
+    ).crossJoin(ids)
     return expanded.select("selection_id", "patient_id", F.array_contains("matched", F.col("selection_id")).alias("highlighted"))

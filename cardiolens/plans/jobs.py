@@ -19,7 +19,7 @@ from cardiolens.functions.parsing import parse_feed
 from cardiolens.operators import filters, quality
 from cardiolens.operators.cleaning import drop_incomplete
 from cardiolens.operators.ids import max_id
-from cardiolens.plans import dashboard, deliveries, extracts, ingest, presets, reports, scenarios
+from cardiolens.plans import cohorts, dashboard, deliveries, extracts, ingest, presets, reports, risk_model, scenarios
 from cardiolens.plans.staging import stage_feed
 from cardiolens.schema import PATIENT_COLUMNS
 from cardiolens.sources.csv import flags_as_ints, read_csv, write_csv
@@ -430,6 +430,26 @@ def refusals_by_clinic_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.refusals_by_clinic_month(_feed(spark, data_dir), _clinics(spark, data_dir))
 
 
+def repeated_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients stored again with equal readings, beside the first one."""
+    return cohorts.repeated_patients(load_table(spark, data_dir, "patients"))
+
+
+def cohort_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first examination and month since: people seen again, and how many had disease."""
+    return cohorts.cohort_followup(_staged(spark, data_dir))
+
+
+def disease_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of people still free of disease after so many days, per risk tier at their first exam."""
+    return cohorts.disease_free_survival(_staged(spark, data_dir))
+
+
+def disease_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exam's predicted chance of heart disease, trained on exams of other people."""
+    return risk_model.disease_risk(_staged(spark, data_dir))
+
+
 def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed files delivered more than once, with their arrivals and sizes."""
     return deliveries.resent_deliveries(load_table(spark, data_dir, "exam_feed"))

@@ -13,10 +13,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardiolens.config import BROADCAST_ROW_LIMIT
 from cardiolens.functions import bands
 from cardiolens.functions import measures as M
-from cardiolens.operators.lookup import fits_broadcast, sized_broadcast
+from cardiolens.operators.lookup import sized_broadcast
 
 
 def exams(staged: DataFrame) -> DataFrame:
@@ -202,11 +201,10 @@ def risk_progress(staged: DataFrame, person: str = "person_id", time_col: str =
     )
 
 
-def limits_map(limits: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> dict[str, float]:
-    """The healthy limits as measure -> limit, read after a size check (the table is a short list)."""
-    if not fits_broadcast(limits, max_rows):
-        raise ValueError(f"more than {max_rows} healthy limits")
-    return {r["measure"]: float(r["limit_value"]) for r in limits.select("measure", "limit_value").collect()}
+def limits_map(limits: DataFrame, measures: Sequence[str] = MEASURABLE) -> dict[str, float]:
+    """The healthy limits as measure -> limit; one value for each of ``measures`` at most, the lowest, is read."""
+    rows = limits.where(F.col("measure").isin(*measures)).groupBy("measure").agg(F.min("limit_value").alias("limit_value"))
+    return {r["measure"]: float(r["limit_value"]) for r in rows.collect()}
 
 
 def personal_health_summary(
