@@ -1,4 +1,4 @@
-"""Documents that hold benchmark items, also edited ones: rare n-gram seeds, then local alignment."""
+"""Documents that hold benchmark items, also edited ones: shared n-gram seeds, then local alignment."""
 
 from __future__ import annotations
 
@@ -6,15 +6,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardiolens.llm.frames import saved
 from cardiolens.llm.shingles import SIGNS, ngrams, text_words
-from cardiolens.operators.lookup import sized_broadcast
 
 SEED_WORDS = 4
 MATCH, MISMATCH, GAP = 1.0, -0.5, 0.5
@@ -42,12 +39,6 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         return Items([r["item_id"] for r in rows], words, seeds[order], item[order], place[order])
 
-    def rarest(self, counts: dict[int, int]) -> Items:
-        """Only the rarer half of each item's seeds, by the number of documents that hold them, ties included."""
-        seen = pd.Series([counts.get(s, 0) for s in self.seeds.view(np.int64).tolist()], dtype="int64")
-        keep = (seen <= seen.groupby(self.item).transform("median")).to_numpy(bool)
-        return Items(self.ids, self.words, self.seeds[keep], self.item[keep], self.place[keep])
-
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """Best local alignment (Smith-Waterman, linear gaps): its score, and where in ``passage`` it ends."""
@@ -65,8 +56,12 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-def item_matches(words: np.ndarray, items: Items) -> Iterator[tuple[int, float, int]]:
-    """Index, relative score and last word of every item that a text's words hold, wherever seeds of it lie."""
+def item_matches(words: np.ndarray, items: Items, min_score: float) -> Iterator[tuple[int, float, int]]:
+    """Index, relative score and last word of every item that a text's words hold, wherever seeds of it lie.
+
+    An alignment scores at most the item's words that its passage has at all, so passages with too few of them,
+    as common phrases lead to, are left out before they are aligned.
+    """
     grams = ngrams(words, SEED_WORDS)
     low, high = (np.searchsorted(items.seeds, grams, side=side) for side in ("left", "right"))
     found: dict[int, list[int]] = {}
@@ -85,20 +80,22 @@ def item_matches(words: np.ndarray, items: Items) -> Iterator[tuple[int, float,
             else:
                 windows.append([low_end, high_end])
         for begin, stop in windows:
+            if np.isin(item, words[begin:stop]).sum() / len(item) < min_score:
+                continue
             score, end = align(item, words[begin:stop])
             if score > best:
                 best, last = score, begin + end
-        yield i, best / (MATCH * len(item)), last
+        if best / (MATCH * len(item)) >= min_score:
+            yield i, best / (MATCH * len(item)), last
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", min_score: float = MIN_SCORE) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, whole or edited.
 
     Returns the id column, ``item_id``, ``score`` (the best local alignment over that of an unchanged copy) and ``last_word``, where in
-    the document's words the alignment ends.  Words are compared without case (A-Z) and ASCII signs.  Seeds are an item's runs of
-    four words, of which the half that fewest documents hold are followed.  Rows repeated under one id and text match once
-    each; null or empty texts and items match nothing,
-    nor do items of fewer than four words.  The benchmark is read in blocks of ``BLOCK_ITEMS`` items, each searched for
+    the document's words the alignment ends.  Words are compared without case (A-Z) and ASCII signs.  An item is aligned
+    with every place that has a run of four of its words.  Rows repeated under one id and text match once each; null or
+    empty texts and items match nothing, nor do items of fewer than four words.  The benchmark is read in blocks of ``BLOCK_ITEMS`` items, each searched for
     in all documents.
     """
     docs = docs.select(id_col, "text").where("text is not null")
@@ -115,38 +112,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 def _block_matches(docs: DataFrame, items: Items, id_col: str, schema: StructType, min_score: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
-    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unique(shared.value.seeds)
-        for batch in batches:
-            seeds, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for i, words in text_words(batch.column(1), SIGNS):
-                grams = ngrams(words, SEED_WORDS)
-                if len(grams) and len(known):
-                    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-                    seeds.append(np.unique(grams[known[at] == grams]))
-                    texts.append(np.full(len(seeds[-1]), i))
-            held = batch.column(0).take(pa.array(np.concatenate(texts)))
-            yield pa.RecordBatch.from_arrays([held, pa.array(np.concatenate(seeds).view(np.int64))], names=["text_hash", "seed"])
-
-    hashed = F.xxhash64("text").alias("text_hash")
-    found = saved(docs.select(hashed, "text").mapInArrow(hits, "text_hash long, seed long"))
-    counts = {r["seed"]: r["n"] for r in found.groupBy("seed").agg(F.count("*").alias("n")).collect()}  # one row for each seed
-    rare = items.rarest(counts)
-    followed = docs.sparkSession.sparkContext.broadcast(rare)
-    kept = docs.sparkSession.createDataFrame([(s,) for s in set(rare.seeds.view(np.int64).tolist()) & counts.keys()], "seed long")
-    holders = saved(found.join(F.broadcast(kept), "seed", "left_semi").select("text_hash").distinct())
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for i, words in text_words(batch.column(1), SIGNS):
-                matches = item_matches(words, followed.value)
-                out.extend((i, followed.value.ids[k], value, last) for k, value, last in matches if value >= min_score)
+                matches = item_matches(words, shared.value, min_score)
+                out.extend((i, shared.value.ids[k], value, last) for k, value, last in matches)
             at, *columns = zip(*out, strict=True) if out else ((), (), (), ())
             kinds = (batch.schema.field(2).type, pa.float64(), pa.int64())
             found = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int64())), *found], names=schema.names)
 
-    texts = docs.withColumn("text_hash", F.xxhash64("text")).join(sized_broadcast(holders, 1_000_000), "text_hash", "left_semi")
     typed = F.lit(None).cast(schema["item_id"].dataType).alias("item_id")
-    return texts.select(id_col, "text", typed).mapInArrow(score, schema)
+    return docs.select(id_col, "text", typed).mapInArrow(score, schema)

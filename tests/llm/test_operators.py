@@ -120,6 +120,18 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert got == {(1, 7), (2, 7)}
 
 
+@pytest.mark.parametrize("changed", [(5, 10, 15), (4, 9, 14)])
+def test_benchmark_item_whose_only_copy_keeps_few_seeds(spark, changed):
+    item = words(52, 20)
+    edited = [f"new{i}" if i in changed else w for i, w in enumerate(item)]
+    whole = (2, " ".join(words(9, 50) + item), "")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    rows = [(1, " ".join(words(8, 50) + edited + words(7, 50)), "")]
+    for docs in (rows, [*rows, whole]):
+        got = {r["doc_id"]: r["score"] for r in benchmark_matches(spark.createDataFrame(docs, DOCS), items).collect()}
+        assert got == {r[0]: 1.0 if r is whole else 0.775 for r in docs}
+
+
 def test_repeated_passages_inside_texts(spark):
     passage = words(70, 51)
     rows = [(i, " ".join(words(i, 80 + i) + passage + words(i + 30, 40)), "") for i in (1, 2, 3)]
