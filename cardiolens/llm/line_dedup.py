@@ -1,4 +1,4 @@
-"""Line blocks that a document shares with an earlier one, found by rare lines and aligned by patience diff."""
+"""Line blocks that a document shares with an earlier one, found by shared lines and aligned by patience diff."""
 
 from __future__ import annotations
 
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from cardiolens.llm.frames import saved
 from cardiolens.operators.lookup import sized_broadcast
 
-RARE = 50  # documents that may share a line for each of them to follow it
-
 
 def patience_matches(old: list, new: list) -> list[int]:
     """Indexes of ``new`` that a patience diff aligns with ``old``.
@@ -59,10 +57,9 @@ def _aligned(old: pa.Array, new: pa.Array) -> pa.Array:
 def without_shared_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and more) without the line blocks that an earlier document has too.
 
-    Adds ``n_lines`` and ``removed_lines``.  Earlier means a smaller id.  A document is aligned with the first document that has a line
-    of its own, for each line that at most 50 different texts share and for the rarest line it shares at all, so members of
-    a large group of copies find their first one too.  Of equal texts, all but the first lose every line.  Null texts stay null;
-    rows repeated under one id count as one document.  Columns named like an added one are replaced.
+    Adds ``n_lines`` and ``removed_lines``.  Earlier means a smaller id.  For each of its lines, a document is aligned with
+    the first document that has this line, however many others share it.  Of equal texts, all but the first lose every line.
+    Null texts stay null; rows repeated under one id count as one document.  Columns named like an added one are replaced.
     """
     docs = docs.drop("n_lines", "removed_lines")
     hashed = F.xxhash64("text").alias("text_hash")
@@ -74,10 +71,8 @@ def without_shared_lines(docs: DataFrame) -> DataFrame:
 
     lines = sequences.select("text_hash", "first_id", F.explode(F.array_distinct("lines")).alias("line"))
     owners = lines.groupBy("line").agg(F.count("*").alias("held"), F.min(F.struct("first_id", "text_hash")).alias("owner")).where("held > 1")
-    shared = saved(lines.join(owners, "line").where("text_hash != owner.text_hash").select("text_hash", "held", "owner"))
-    rarest = shared.groupBy("text_hash").agg(F.min_by("owner", F.struct("held", "owner")).alias("owner"))
-    pairs = shared.where(F.col("held") <= RARE).select("text_hash", "owner").union(rarest).distinct()
-    pairs = pairs.select("text_hash", F.col("owner.text_hash").alias("old_hash"))
+    shared = lines.join(owners, "line").select("text_hash", F.col("owner.text_hash").alias("old_hash"))
+    pairs = shared.where("text_hash != old_hash").distinct()
 
     old = sequences.select(F.col("text_hash").alias("old_hash"), F.col("lines").alias("old"))
     aligned = pairs.join(old, "old_hash").join(sequences.select("text_hash", "lines"), "text_hash")

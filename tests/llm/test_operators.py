@@ -147,6 +147,14 @@ def test_shared_line_blocks_leave_the_later_document(spark):
     assert patience_matches(list("abcxde"), list("zabcde")) == [1, 2, 3, 4, 5]
 
 
+def test_line_blocks_of_many_documents_leave_all_but_the_first(spark):
+    """Later documents also share a rarer line with another document, and hold two common blocks with different first ones."""
+    rows = [(1, "top\nmenu\nlogin", ""), (2, "terms\nprivacy", ""), *((i, f"rare {i}\nown {i}", "") for i in range(3, 63))]
+    rows += [(i + 100, f"start {i}\ntop\nmenu\nlogin\nmiddle {i}\nrare {i}\nnext {i}\nterms\nprivacy\nend {i}", "") for i in range(3, 63)]
+    got = {r["doc_id"]: r["text"] for r in without_shared_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {r[0]: r[1] if r[0] < 100 else "start {0}\nmiddle {0}\nnext {0}\nend {0}".format(r[0] - 100) for r in rows}
+
+
 def test_packing_keeps_every_token(docs):
     got = pack(token_pieces(docs.select("doc_id", "text", "kept"), with_ids=True)).toPandas()
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
