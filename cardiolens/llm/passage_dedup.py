@@ -1,7 +1,8 @@
 """Passages that repeat across documents, found by MinHash bands and removed but for their first place.
 
-Repeated passages mostly lie inside longer paragraphs, so a unit here is not a line: units of 25 words start and end at words
-whose shingle has the smallest hash around, which cuts a passage the same way wherever it stands.
+Repeated passages mostly lie inside longer paragraphs: units of 25 words start and end at words whose shingle has the
+smallest hash around, which cuts a passage the same way wherever it stands.  Whole paragraphs are units too, as one changed word
+is much in 25 words, but little in a paragraph.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 
 from cardiolens.llm.components import connected_components
 from cardiolens.llm.frames import saved
-from cardiolens.llm.shingles import STEP, mixed, ngrams, text_words
+from cardiolens.llm.shingles import STEP, distinct, mixed, ngrams, text_lines, text_words
 from cardiolens.operators.lookup import sized_broadcast
 
 SHINGLE = 5
 UNIT = 25  # words; a repeated run of twice as many holds a whole unit wherever it begins
 INNER = UNIT - SHINGLE + 1  # shingles of a unit
-BANDS, ROWS = 1, 2  # a passage has several units, each another chance to meet
+BANDS, ROWS = 5, 2  # two units that share 75 percent meet with a chance of 98 percent: 1 - (1 - 0.75**2)**5
 PERCENT = 75
 
 
@@ -45,22 +46,31 @@ def unit_starts(grams: np.ndarray) -> np.ndarray:
     return np.unique(starts[(starts >= 0) & (starts <= len(grams) - INNER)])
 
 
-def unit_bands(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Band hashes of each unit, one row a band: each hashes the minima of the unit's shingles under its own functions."""
-    out = np.empty((BANDS, len(starts)), np.uint64)
+def paragraphs(count: int, feeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First shingle and number of shingles of each line with at least ``UNIT`` of a text's ``count`` words."""
+    edges = np.concatenate([[0], feeds, [count]])
+    long = np.diff(edges) >= UNIT
+    return edges[:-1][long], np.diff(edges)[long] - SHINGLE + 1
+
+
+def unit_bands(grams: np.ndarray, starts: np.ndarray, lines: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Band hashes of each unit, then of each paragraph, one row a band: each hashes the minima of the shingles under its own functions."""
+    out = np.empty((BANDS, len(starts) + len(lines)), np.uint64)
+    spans = np.stack([lines, lines + sizes], axis=1).ravel()
     for band in range(BANDS):
-        total = np.full(len(starts), band + 1, np.uint64)
+        total = np.full(out.shape[1], band + 1, np.uint64)
         for row in range(ROWS):
-            salt = np.uint64((band * ROWS + row + 1) * 0x9E3779B9)
-            total = total * STEP + _lowest(mixed(grams ^ salt), INNER)[starts]
+            hashes = mixed(grams ^ np.uint64((band * ROWS + row + 1) * 0x9E3779B9))
+            whole = np.minimum.reduceat(np.append(hashes, hashes[-1]), spans)[::2] if len(lines) else hashes[:0]
+            total = total * STEP + np.concatenate([_lowest(hashes, INNER)[starts], whole])
         out[band] = mixed(total)
     return out
 
 
-def unit_keys(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def unit_keys(grams: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hash of each unit's shingles, whatever their order."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams))])
-    return mixed(sums[starts + INNER] - sums[starts])
+    return mixed(sums[starts + sizes] - sums[starts])
 
 
 def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -75,80 +85,80 @@ def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages to remove: ``doc_id``, ``keep_id`` (the document where the passage stays), ``first_word`` and ``words``.
 
-    Two units match when their sets of five-word shingles (A-Z as a-z) share at least 75 percent of their union; matching units form
+    Units are runs of 25 words, and whole lines of at least as many.  Two units match when their sets of five-word shingles (A-Z as a-z) share at least 75 percent of their union; matching units form
     components, and each component stays in its smallest document.  Overlapping units of a document become one passage.  In
     documents with equal texts, the whole text of all but the first is such a passage.  Texts under 25 words have none, nor do nulls.
     A repeat inside one document counts only where another document has it too.
     """
-    schema = "band long, unit long, text_hash long, start int"
+    schema = "band long, unit long, text_hash long, start int, words int"
     hashed = docs.where(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"), F.col(id_col).alias("doc_id"))
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             texts, rows = batch.column(0).to_pylist(), []
-            for i, words in text_words(batch.column(1)):
+            for i, words, feeds in text_lines(batch.column(1)):
                 if len(words) >= UNIT and texts[i] not in seen:
                     seen.add(texts[i])
                     grams = ngrams(words, SHINGLE)
                     starts = unit_starts(grams)
-                    keys = np.tile(unit_keys(grams, starts), BANDS)
-                    rows.append((unit_bands(grams, starts).ravel(), keys, np.full(len(keys), texts[i]), np.tile(starts, BANDS)))
+                    lines, long = paragraphs(len(words), feeds)
+                    bands = unit_bands(grams, starts, lines, long).ravel()
+                    starts, sizes = np.concatenate([starts, lines]), np.concatenate([np.full(len(starts), INNER), long])
+                    keys = unit_keys(grams, starts, sizes)
+                    rows.append((bands, *(np.tile(c, BANDS) for c in (keys, np.full(len(keys), texts[i]), starts, sizes + SHINGLE - 1))))
             if rows:
-                bands, keys, held, starts = (np.concatenate(c) for c in zip(*rows, strict=True))
-                columns = [bands.view(np.int64), keys.view(np.int64), held, starts.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["band", "unit", "text_hash", "start"])
+                bands, keys, held, starts, sizes = (np.concatenate(c) for c in zip(*rows, strict=True))
+                columns = [bands.view(np.int64), keys.view(np.int64), held, starts.astype(np.int32), sizes.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["band", "unit", "text_hash", "start", "words"])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [[c.to_numpy() for c in batch.columns] for batch in batches if batch.num_rows]
         if not columns:
             return
-        band, unit, text, start = (np.concatenate(c) for c in zip(*columns, strict=True))
+        band, unit, text, start, words = (np.concatenate(c) for c in zip(*columns, strict=True))
         order = np.lexsort((start, text, unit, band))
-        band, unit, text, start = band[order], unit[order], text[order], start[order]
+        band, unit, text, start, words = (c[order] for c in (band, unit, text, start, words))
         new = np.concatenate([[True], band[1:] != band[:-1]])
         group = np.cumsum(new) - 1
         first = np.flatnonzero(new)[group]
         shared = np.bincount(group, text != text[first])[group] > 0  # units whose band several texts have
         before = np.maximum(np.arange(len(band)) - 1, 0)
         other = [np.where((band[to] == band) & (unit[to] != unit), unit[to], 0)[shared] for to in (first, before)]
-        found = [unit[shared], text[shared], start[shared], *other]
+        found = [unit[shared], text[shared], start[shared], words[shared], *other]
         for i in range(0, len(found[0]), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 100_000]) for c in found], names=["unit", "text_hash", "start", "u1", "u2"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 100_000]) for c in found], names=["unit", "text_hash", "start", "words", "u1", "u2"])
 
     units = hashed.select("text_hash", "text").mapInArrow(banded, schema)
-    met = saved(units.repartition("band").mapInArrow(linked, "unit long, text_hash long, start int, u1 long, u2 long"))
+    met = saved(units.repartition("band").mapInArrow(linked, "unit long, text_hash long, start int, words int, u1 long, u2 long"))
     pairs = met.select("unit", F.explode(F.array("u1", "u2")).alias("other")).where("other != 0").distinct()
     pairs = saved(pairs.select(F.least("unit", "other").alias("a"), F.greatest("unit", "other").alias("b")).distinct())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, wanted, rows = batch.column(0).to_pylist(), batch.column(2), []
-            for i, words in text_words(batch.column(1)):
+            units, bodies = [], []
+            for i, words in text_words(batch.column(0)):
                 grams = ngrams(words, SHINGLE)
-                rows.extend((texts[i], s, grams[s : s + INNER].tobytes()) for s in wanted[i].as_py())
-            held, starts, bodies = zip(*rows, strict=True) if rows else ((), (), ())
-            columns = [pa.array(held, pa.int64()), pa.array(starts, pa.int32()), pa.array(bodies, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["text_hash", "start", "body"])
+                for place in batch.column(1)[i].as_py():
+                    units.append(place["unit"])
+                    bodies.append(distinct(grams[place["start"] : place["start"] + place["words"] - SHINGLE + 1]).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(units, pa.int64()), pa.array(bodies, pa.binary())], names=["unit", "body"])
 
     asked = pairs.select("a").union(pairs.select("b")).distinct().toDF("unit")
-    places = met.join(asked, "unit").groupBy("unit").agg(F.min(F.struct("text_hash", "start")).alias("at")).select("unit", "at.*")
-    places = saved(places)
-    wanted = saved(places.groupBy("text_hash").agg(F.collect_set("start").alias("starts")))
+    places = met.join(asked, "unit").groupBy("unit").agg(F.min(F.struct("text_hash", "start", "words")).alias("at")).select("unit", "at.*")
+    wanted = saved(places.groupBy("text_hash").agg(F.collect_list(F.struct("unit", "start", "words")).alias("places")))
     holders = hashed.join(sized_broadcast(wanted.select("text_hash"), 1_000_000), "text_hash", "left_semi").dropDuplicates(["text_hash"])
-    bodies = holders.join(wanted, "text_hash").select("text_hash", "text", "starts")
-    bodies = bodies.mapInArrow(cut, "text_hash long, start int, body binary").join(places, ["text_hash", "start"])
-    bodies = saved(bodies.select("unit", "body"))
+    bodies = saved(holders.join(wanted, "text_hash").select("text", "places").mapInArrow(cut, "unit long, body binary"))
     same = F.arrow_udf(_jaccard, "boolean")
     matched = pairs.join(bodies.toDF("a", "x"), "a").join(bodies.toDF("b", "y"), "b").where(same("x", "y"))
 
     owners = saved(hashed.select("text_hash", "doc_id", F.size(F.split("text", r"[\x20\x09-\x0D]+")).alias("words")))
     firsts = owners.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = met.select("unit", "text_hash", "start").distinct().join(firsts, "text_hash")
+    nodes = met.select("unit", "text_hash", "start", "words").distinct().join(firsts, "text_hash")
     nodes = nodes.join(connected_components(matched.select("a", "b")).withColumnRenamed("node", "unit"), "unit", "left")
-    nodes = saved(nodes.select(F.coalesce("root", "unit").alias("root"), "first_id", "start"))
+    nodes = saved(nodes.select(F.coalesce("root", "unit").alias("root"), "first_id", "start", "words"))
     keeps = nodes.groupBy("root").agg(F.min("first_id").alias("keep_id"))
-    repeats = nodes.join(keeps, "root").where("first_id != keep_id").select("first_id", "keep_id", "start")
+    repeats = nodes.join(keeps, "root").where("first_id != keep_id").select("first_id", "keep_id", "start", "words")
     copies = owners.join(firsts.where("copies > 1"), "text_hash").where(f"doc_id != first_id and words >= {UNIT}")
     copies = copies.select("doc_id", F.col("first_id").alias("keep_id"), F.lit(0).alias("first_word"), "words")
     return _merged(repeats).unionByName(copies)
@@ -156,10 +166,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def _merged(units: DataFrame) -> DataFrame:
     """Overlapping or touching units of a document as one passage, which stays in the smallest of their documents."""
-    before = Window.partitionBy("first_id").orderBy("start")
-    begins = F.col("start") > F.coalesce(F.lag("start").over(before) + UNIT, F.lit(-1))
-    passages = units.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(before))
+    order = Window.partitionBy("first_id").orderBy("start", "words")
+    end = F.col("start") + F.col("words")
+    begins = F.col("start") > F.coalesce(F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    passages = units.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(order))
     found = passages.groupBy(F.col("first_id").alias("doc_id"), "passage").agg(
-        F.min("keep_id").alias("keep_id"), F.min("start").alias("first_word"), (F.max("start") + UNIT - F.min("start")).alias("words")
+        F.min("keep_id").alias("keep_id"), F.min("start").alias("first_word"), (F.max(end) - F.min("start")).alias("words")
     )
     return found.drop("passage")

@@ -70,6 +70,17 @@ def text_words(texts: pa.Array, breaks: np.ndarray = SPACES) -> Iterator[tuple[i
             yield first + i, hashes[cuts[i] : cuts[i + 1]]
 
 
+def text_lines(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Like ``text_words``, with the index of the word that follows each line feed."""
+    for first, last, data, offsets in text_slices(texts, SLICE_BYTES):
+        starts, ends = word_spans(data, offsets)
+        hashes = span_hashes(data, starts, ends)
+        feeds = np.flatnonzero(data == ord("\n"))
+        after, cuts, lines = np.searchsorted(starts, feeds), np.searchsorted(starts, offsets), np.searchsorted(feeds, offsets)
+        for i in range(last - first):
+            yield first + i, hashes[cuts[i] : cuts[i + 1]], after[lines[i] : lines[i + 1]] - cuts[i]
+
+
 def ngrams(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` words, in order; of fewer words, the whole sequence as one; of none, none."""
     if not len(words):

@@ -140,6 +140,17 @@ def test_repeated_passages_inside_texts(spark):
     assert got == {(2, 1), (3, 1), (6, 1)}
 
 
+def test_edited_paragraphs_are_repeated_passages(spark):
+    """Each pair of paragraphs has 40 words, of which the middle one differs: they share 31 of 41 shingles."""
+    rows = []
+    for i in range(200):
+        text = words(1000 + i, 40)
+        rows += [(i, "\n".join(["a title", " ".join(text), " ".join(words(2000 + i, 30))]), "")]
+        rows += [(i + 200, "\n".join([" ".join(words(3000 + i, 30)), " ".join([*text[:20], "changed", *text[21:]])]), "")]
+    got = {tuple(r) for r in repeated_passages(spark.createDataFrame(rows, DOCS)).select("doc_id", "keep_id", "first_word", "words").collect()}
+    assert got <= {(i + 200, i, 30, 40) for i in range(200)} and len(got) >= 190
+
+
 def test_shared_line_blocks_leave_the_later_document(spark):
     rows = [(1, "a\nb\nc\nd", ""), (2, "x\nb\nc\ny", ""), (3, "p\nq", ""), (4, "a\nb\nc\nd", ""), (5, None, ""), (6, "", "")]
     got = {r["doc_id"]: r["text"] for r in without_shared_lines(spark.createDataFrame(rows, DOCS)).collect()}
