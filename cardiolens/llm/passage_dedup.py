@@ -2,7 +2,8 @@
 
 Repeated passages mostly lie inside longer paragraphs: units of 25 words start and end at words whose shingle has the
 smallest hash around, which cuts a passage the same way wherever it stands.  Whole paragraphs are units too, as one changed word
-is much in 25 words, but little in a paragraph.
+is much in 25 words, but little in a paragraph.  Under each band, a unit is compared with two others first; then all that still
+lie in different components are compared.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from cardiolens.llm.components import connected_components
 from cardiolens.llm.frames import saved
 from cardiolens.llm.shingles import STEP, distinct, mixed, ngrams, text_lines, text_words
+from cardiolens.llm.similar_texts import odd_sketch, open_members, pairs_apart
 from cardiolens.operators.lookup import sized_broadcast
 
 SHINGLE = 5
@@ -82,6 +84,12 @@ def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = [odd_sketch(np.frombuffer(v.as_buffer(), np.uint64)) for v in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.binary())], names=["node", "bits"])
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages to remove: ``doc_id``, ``keep_id`` (the document where the passage stays), ``first_word`` and ``words``.
 
@@ -125,12 +133,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         shared = np.bincount(group, text != text[first])[group] > 0  # units whose band several texts have
         before = np.maximum(np.arange(len(band)) - 1, 0)
         other = [np.where((band[to] == band) & (unit[to] != unit), unit[to], 0)[shared] for to in (first, before)]
+        kinds = np.bincount(group, new | np.concatenate([[True], unit[1:] != unit[:-1]]))[group]
+        large = pa.array(band[shared], mask=kinds[shared] <= 3)  # of up to three different units, all pairs are in ``other``
         found = [unit[shared], text[shared], start[shared], words[shared], *other]
         for i in range(0, len(found[0]), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 100_000]) for c in found], names=["unit", "text_hash", "start", "words", "u1", "u2"])
+            rows = [*(pa.array(c[i : i + 100_000]) for c in found), large[i : i + 100_000]]
+            yield pa.RecordBatch.from_arrays(rows, names=["unit", "text_hash", "start", "words", "u1", "u2", "large"])
 
     units = hashed.select("text_hash", "text").mapInArrow(banded, schema)
-    met = saved(units.repartition("band").mapInArrow(linked, "unit long, text_hash long, start int, words int, u1 long, u2 long"))
+    met = saved(units.repartition("band").mapInArrow(linked, "unit long, text_hash long, start int, words int, u1 long, u2 long, large long"))
     pairs = met.select("unit", F.explode(F.array("u1", "u2")).alias("other")).where("other != 0").distinct()
     pairs = saved(pairs.select(F.least("unit", "other").alias("a"), F.greatest("unit", "other").alias("b")).distinct())
 
@@ -150,12 +161,23 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     holders = hashed.join(sized_broadcast(wanted.select("text_hash"), 1_000_000), "text_hash", "left_semi").dropDuplicates(["text_hash"])
     bodies = saved(holders.join(wanted, "text_hash").select("text", "places").mapInArrow(cut, "unit long, body binary"))
     same = F.arrow_udf(_jaccard, "boolean")
-    matched = pairs.join(bodies.toDF("a", "x"), "a").join(bodies.toDF("b", "y"), "b").where(same("x", "y"))
+
+    def matching(pairs: DataFrame) -> DataFrame:
+        return pairs.join(bodies.toDF("a", "x"), "a").join(bodies.toDF("b", "y"), "b").where(same("x", "y")).select("a", "b")
+
+    groups = connected_components(matching(pairs))
+    members = met.where("large is not null").select(F.col("large").alias("signature"), F.col("unit").alias("node")).distinct()
+    members = members.join(bodies.select(F.col("unit").alias("node"), (F.octet_length("body") / 8).cast("int").alias("size")), "node")
+    placed = open_members(members, groups)
+    open_bodies = bodies.join(placed.select(F.col("node").alias("unit")).distinct(), "unit", "left_semi")
+    rest = saved(pairs_apart(placed, open_bodies.mapInArrow(_sketched, "node long, bits binary")))
+    if not rest.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").union(matching(rest)))
 
     owners = saved(hashed.select("text_hash", "doc_id", F.size(F.split("text", r"[\x20\x09-\x0D]+")).alias("words")))
     firsts = owners.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = met.select("unit", "text_hash", "start", "words").distinct().join(firsts, "text_hash")
-    nodes = nodes.join(connected_components(matched.select("a", "b")).withColumnRenamed("node", "unit"), "unit", "left")
+    nodes = nodes.join(groups.withColumnRenamed("node", "unit"), "unit", "left")
     nodes = saved(nodes.select(F.coalesce("root", "unit").alias("root"), "first_id", "start", "words"))
     keeps = nodes.groupBy("root").agg(F.min("first_id").alias("keep_id"))
     repeats = nodes.join(keeps, "root").where("first_id != keep_id").select("first_id", "keep_id", "start", "words")

@@ -140,20 +140,21 @@ def _texts_of(items: DataFrame, light: DataFrame, nodes: DataFrame, text_col: st
     return texts.join(sized_broadcast(saved(wanted), 1_000_000), "text_hash").select(text_col)
 
 
-def pairs_left(items: DataFrame, light: DataFrame, members: DataFrame, groups: DataFrame, text_col: str) -> DataFrame:
-    """``a`` and ``b`` for texts of one large group that lie in different components so far and may overlap enough.
+def open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of ``members`` (``signature``, ``node``, ``size``) whose group lies in several components of ``groups`` (``node``, ``root``)."""
+    placed = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = placed.groupBy("signature").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    open_groups = split.where("low != high").select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    return saved(placed.join(open_groups, "signature"))
 
-    ``members`` has ``signature``, ``node`` and ``size``.  A group that is one component already needs no comparison.  Others are cut
-    into blocks, and tasks hold the sketches of two blocks against each other; pairs whose sketches differ in more bits than
-    linked sets can differ in elements stay behind.
-    """
 
-    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with np.errstate(over="ignore"):
-            for batch in batches:
-                rows = [(set_key(shingles), odd_sketch(shingles)) for _, shingles in _sets(batch.column(0))]
-                keys, bits = zip(*rows, strict=True) if rows else ((), ())
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(bits, pa.binary())], names=["node", "bits"])
+def pairs_apart(placed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``a`` and ``b`` for nodes of one group that lie in different components so far and may overlap enough.
+
+    ``placed`` comes from ``open_members``, and ``sketches`` has ``node`` and ``bits``.  Groups are cut into blocks, and tasks hold the
+    sketches of two blocks against each other; pairs whose sketches differ in more bits than linked sets can differ in
+    elements stay behind.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)) if (batches := [b for b in batches if b.num_rows]) else None
@@ -178,17 +179,29 @@ def pairs_left(items: DataFrame, light: DataFrame, members: DataFrame, groups: D
                 if len(p):
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(p, q)), pa.array(np.maximum(p, q))], names=["a", "b"])
 
-    placed = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = placed.groupBy("signature").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    open_groups = split.where("low != high").select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    placed = saved(placed.join(open_groups, "signature"))
-    texts = _texts_of(items, light, placed.select("node").distinct(), text_col)
-    sketches = saved(texts.mapInArrow(sketched, "node long, bits binary").dropDuplicates(["node"]))
     cells = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     cells = cells.select("signature", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "root", "size")
     return cells.join(sketches, "node").repartition("signature", "i", "j").mapInArrow(compare, "a long, b long").distinct()
 
 
+def pairs_left(items: DataFrame, light: DataFrame, members: DataFrame, groups: DataFrame, text_col: str) -> DataFrame:
+    """``a`` and ``b`` for texts of one large group that lie in different components so far and may overlap enough.
+
+    ``members`` has ``signature``, ``node`` and ``size``.  A group that is one component already needs no comparison.
+    """
+
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                rows = [(set_key(shingles), odd_sketch(shingles)) for _, shingles in _sets(batch.column(0))]
+                keys, bits = zip(*rows, strict=True) if rows else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(bits, pa.binary())], names=["node", "bits"])
+
+    placed = open_members(members, groups)
+    texts = _texts_of(items, light, placed.select("node").distinct(), text_col)
+    return pairs_apart(placed, saved(texts.mapInArrow(sketched, "node long, bits binary").dropDuplicates(["node"])))
+
+
 def _maybe_similar(left: pa.Array, right: pa.Array) -> pa.Array:
     """False where the smallest hashes of both sets show that they overlap too little; exact for small sets.
 

@@ -151,6 +151,19 @@ def test_edited_paragraphs_are_repeated_passages(spark):
     assert got <= {(i + 200, i, 30, 40) for i in range(200)} and len(got) >= 190
 
 
+def test_variants_of_one_template_are_told_apart(spark):
+    """Paragraphs share 50 words; only the two of a variant, with 30 more words and one changed, overlap enough."""
+    draw, shared, rows = random.Random(6), words(4, 50), []
+    for i in range(300):
+        text = shared + words(500 + i % 150, 30)
+        text[draw.randrange(55, 75)] = f"new{i}"
+        rows.append((i, " ".join(text), ""))
+    roots = compared(rows)
+    whole = [r for r in repeated_passages(spark.createDataFrame(rows, DOCS)).collect() if r["words"] == 80]
+    again = {i for i, (_, root) in roots.items() if root != i}
+    assert len(again) == 150 and len(again & {r["doc_id"] for r in whole}) >= 145
+
+
 def test_shared_line_blocks_leave_the_later_document(spark):
     rows = [(1, "a\nb\nc\nd", ""), (2, "x\nb\nc\ny", ""), (3, "p\nq", ""), (4, "a\nb\nc\nd", ""), (5, None, ""), (6, "", "")]
     got = {r["doc_id"]: r["text"] for r in without_shared_lines(spark.createDataFrame(rows, DOCS)).collect()}
