@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.llm.decontamination import benchmark_matches
+from cardiolens.llm.collocations import collocations
 from cardiolens.llm.exact_dedup import exact_groups
 from cardiolens.llm.frames import one_space
 from cardiolens.llm.html_text import extract_main_text
@@ -14,6 +15,7 @@ from cardiolens.llm.line_dedup import without_shared_lines
 from cardiolens.llm.packing import pack, token_pieces
 from cardiolens.llm.passage_dedup import repeated_passages
 from cardiolens.llm.sharding import shard_by_bytes
+from cardiolens.llm.simhash import simhash_groups
 from cardiolens.llm.toxicity import score_documents
 from cardiolens.sources.tables import load_table
 
@@ -72,3 +74,14 @@ def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the line blocks that an earlier one has too."""
     return without_shared_lines(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def link_close_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by SimHash fingerprints that differ in three bits or fewer."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return simhash_groups(docs).select("doc_id", "fingerprint", "component_id")
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than alone."""
+    return collocations(load_table(spark, data_dir, "documents"))
