@@ -55,7 +55,7 @@ def _arrivals(spark: SparkSession, schema: T.StructType, source_dir: str) -> Dat
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source_dir)
 
 
-def _run_available(writer) -> None:
+def run_available(writer) -> None:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -76,7 +76,7 @@ def refresh_statistics(spark: SparkSession, source_dir: str, target: str, checkp
         final.write.mode("overwrite").parquet(target)
 
     writer = partials.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
-    _run_available(writer)
+    run_available(writer)
 
 
 def refresh_monthly_prevalence(spark: SparkSession, source_dir: str, target: str, checkpoint: str) -> None:
@@ -100,7 +100,7 @@ def refresh_monthly_prevalence(spark: SparkSession, source_dir: str, target: str
         ).orderBy("month").write.mode("overwrite").parquet(target)
 
     writer = monthly.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
-    _run_available(writer)
+    run_available(writer)
 
 
 def ingest_feed_files(
@@ -130,5 +130,5 @@ def ingest_feed_files(
     # No per-trigger file cap: a run takes every newly arrived file as one batch, so a delivery
     # split over several files is never numbered across two triggers.
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
-    _run_available(writer)
+    run_available(writer)
     store.refresh(spark)
