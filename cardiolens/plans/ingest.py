@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cardiolens.config import ensure_checkpoint_dir
 from cardiolens.functions.parsing import expand_readings, with_parsed_readings
 from cardiolens.operators import cleaning
-from cardiolens.operators.ids import assign_dense_ids, max_id
+from cardiolens.operators.ids import assign_dense_ids, ids_from_positions, in_positions, max_id
 from cardiolens.schema import PATIENT_COLUMNS, READING_COLUMNS, REASONS
 from cardiolens.sources.store import (
     PatientStore,
@@ -88,59 +88,54 @@ def count_outcomes(assessed: DataFrame) -> dict[str, int]:
     return {r["measure"]: int(r["line_count"]) for r in audit_counts(assessed).collect()}
 
 
-def _append_outputs(assessed: DataFrame, store: PatientStore, load_id: str, at: datetime | None, parts: set[str]) -> None:
-    """Append the load's patients rows and/or quarantine rows; the two appends run as concurrent jobs."""
-    writes = []
-    if "patients" in parts:
-        accepted = assessed.where(F.col("patient_id").isNotNull())
-        writes.append(lambda: append_patients(cleaning.to_patients(accepted, at), store))
-    if "quarantine" in parts:
-        refused = rejected_feed_lines(assessed).withColumn("load_id", F.lit(load_id))
-        writes.append(lambda: append_rows(refused, store.quarantine))
-    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+def _patients_of(assessed: DataFrame) -> DataFrame:
+    """The patients rows of a load's numbered lines."""
+    accepted = assessed.where(F.col("patient_id").isNotNull())
+    return cleaning.conform_types(accepted, keep=("patient_id", "created_at")).select(*PATIENT_COLUMNS)
+
+
+def _append_outputs(store: PatientStore, patients: DataFrame, refused: DataFrame) -> None:
+    """Append a load's patients and quarantine rows; the two appends run as concurrent jobs."""
+    writes = (lambda: append_patients(patients, store), lambda: append_rows(refused, store.quarantine))
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for done in [pool.submit(w) for w in writes]:
             done.result()
 
 
-def _outcome_counts(ledger_rows: DataFrame) -> dict[str, int]:
-    per = {r["outcome"]: int(r["n"]) for r in ledger_rows.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
-    counts = {"read": sum(per.values())}
-    counts.update({r: per.get(r, 0) for r in REASONS})
-    counts["loaded"] = per.get("loaded", 0)
-    return counts
+def _planned(spark: SparkSession, store: PatientStore, load_id: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """A planned load's assessed lines with their ids, and the ledger, patients and quarantine rows that follow from them."""
+    plan = spark.table(store.plan(load_id))
+    first = plan.select("start").first()
+    assessed = ids_from_positions(plan, start=first["start"] if first else 0)
+    load = F.lit(load_id).alias("load_id")
+    ledger = assessed.select("line_id", F.coalesce("reason", F.lit("loaded")).alias("outcome"), load, "patient_id")
+    return assessed, ledger, _patients_of(assessed), rejected_feed_lines(assessed).withColumn("load_id", load)
 
 
-def finish_pending_loads(spark: SparkSession, feed: DataFrame, store: PatientStore, at: datetime | None = None) -> list[str]:
-    """Complete loads whose ledger was written but whose report was not (the run stopped midway).
+def finish_pending_loads(spark: SparkSession, store: PatientStore) -> list[str]:
+    """Complete loads that were planned but have no report (the run stopped midway), and return their ids.
 
-    A stop can leave any part of an append, so exactly the planned rows that are
-    absent are rebuilt from ``feed``, with the ids the ledger recorded.  A load whose
-    absent lines ``feed`` lacks stays pending, until a run is given them.  Returns the
-    finished load ids.
+    A stop can leave any part of an append, so exactly the planned rows that are absent are appended.  All
+    comes from the plan stored with the load; the feed isn't needed.  The plan's table stays, and may be dropped by hand.
     """
-    ledger = spark.table(store.ledger)
     reported = spark.table(store.reports).select("load_id")
     started = spark.table(store.starts).where(F.col("source") == "feed").select("load_id")
     pending = [r["load_id"] for r in started.join(reported, "load_id", "left_anti").distinct().collect()]
-    unfinished: list[str] = []
     ensure_checkpoint_dir(spark)
     for load_id in pending:
-        planned = ledger.where(F.col("load_id") == load_id).select("line_id", "outcome", "patient_id")
-        refused = spark.table(store.quarantine).where(F.col("load_id") == load_id).select("line_id")
-        absent = planned.join(spark.table(store.patients).select("patient_id"), "patient_id", "left_anti")
-        absent = absent.join(refused, "line_id", "left_anti").select("line_id", "patient_id").checkpoint()
-        missing = absent.count()
-        if missing:
-            lines = feed.join(absent, "line_id")
-            assessed = assess_feed(lines, keep=(*FEED_KEEP, "patient_id")).checkpoint()
-            _append_outputs(assessed, store, load_id, at, {"patients", "quarantine"})
-            if assessed.count() < missing:
-                unfinished.append(load_id)
-                continue
-        record_load(spark, store, load_id, "feed", _outcome_counts(planned))
-        store.refresh(spark)
+        assessed, ledger, patients, refused = _planned(spark, store, load_id)
+
+        def absent(rows: DataFrame, table: str, key: str) -> DataFrame:
+            # Checkpointed, as the table is appended to while these rows are read.
+            return rows.join(spark.table(table).select(key), key, "left_anti").select(*rows.columns).checkpoint()
+
+        append_ledger(absent(ledger, store.ledger, "line_id"), store)
+        quarantined = spark.table(store.quarantine).where(F.col("load_id") == load_id).select("line_id")
+        refused = refused.join(quarantined, "line_id", "left_anti").select(*refused.columns).checkpoint()
+        _append_outputs(store, absent(patients, store.patients, "patient_id"), refused)
+        record_load(spark, store, load_id, "feed", count_outcomes(assessed))
     store.refresh(spark)
-    return [load_id for load_id in pending if load_id not in unfinished]
+    return pending
 
 
 def next_start(spark: SparkSession, store: PatientStore, *others: int) -> int:
@@ -159,40 +154,35 @@ def load_feed(
 ) -> LoadReport:
     """Load feed lines into the store: parse, validate, quarantine refusals, number, append.
 
-    A one-row start is recorded, then the ledger (line, outcome, assigned id,
-    load), which is the load's plan; the patients and quarantine appends follow, and the load report
-    is written last as the sign that the load is complete.  A rerun first
-    finishes any load left without a report, then skips every line the ledger
-    holds, so no line is loaded or quarantined twice whatever the stops.  Ids
-    continue after the highest ``patient_id`` in the store and in
-    ``known_patients``, and never below ``min_start``.  The assessed lines are
-    range-partitioned on (refused, arrival order) and checkpointed once: that one
-    pass feeds the counts, the numbering, the ledger and both appends.
+    The assessed lines are range-partitioned on (refused, arrival order) and written once, as
+    the load's plan: that table feeds the counts, the numbering, the ledger (line, outcome, assigned id,
+    load) and the patients and quarantine appends.  A one-row start marks the plan as whole, and the
+    load report is written last as the sign that the load is complete.  A rerun first finishes any load
+    left without a report, from its plan, then skips every line the ledger holds, so no line is loaded or
+    quarantined twice whatever the stops.  Ids continue after the highest ``patient_id`` in the store and in
+    ``known_patients``, and never below ``min_start``.
     """
     store.create(spark)
     store.refresh(spark)
-    finish_pending_loads(spark, feed, store, at)
+    finish_pending_loads(spark, store)
     load_id = uuid.uuid4().hex
     known = max_id(known_patients) if known_patients is not None else 0
     start = next_start(spark, store, known, min_start)
     fresh = feed.join(spark.table(store.ledger).select("line_id"), "line_id", "left_anti")
-    # Parsed once: the range sampling and the checkpoint both read this cached result.
+    # Parsed once: the range sampling and the plan both read this cached result.
     parsed = assess_feed(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        assessed = assign_dense_ids(parsed, FEED_ORDER, "patient_id", start=start, numbered=F.col("reason").isNull())
+        plan = in_positions(parsed, FEED_ORDER, numbered=F.col("reason").isNull()).withColumn("start", F.lit(start).cast("bigint"))
+        cleaning.stamp_created_at(plan, at).write.saveAsTable(store.plan(load_id))
     finally:
         parsed.unpersist()
-    counts = count_outcomes(assessed)
-    ledger = assessed.select(
-        "line_id",
-        F.coalesce(F.col("reason"), F.lit("loaded")).alias("outcome"),
-        F.lit(load_id).alias("load_id"),
-        "patient_id",
-    )
     record_start(spark, store, load_id, "feed")
+    assessed, ledger, patients, refused = _planned(spark, store, load_id)
+    counts = count_outcomes(assessed)
     append_ledger(ledger, store)
-    _append_outputs(assessed, store, load_id, at, {"patients", "quarantine"})
+    _append_outputs(store, patients, refused)
     record_load(spark, store, load_id, "feed", counts)
+    spark.sql(f"DROP TABLE {store.plan(load_id)}")
     store.refresh(spark)
     loaded = spark.table(store.patients).where(
         (F.col("patient_id") > start) & (F.col("patient_id") <= start + counts["loaded"])
@@ -230,6 +220,7 @@ def load_staged(
     first, feeds both the counts and the numbering.
     """
     store.create(spark)
+    finish_pending_loads(spark, store)
     start = next_start(spark, store, max_id(known_patients) if known_patients is not None else 0)
     assessed = assign_dense_ids(
         assess_staged(staged.select("record_id", "received_at", *READING_COLUMNS)),

@@ -64,6 +64,10 @@ class PatientStore:
     def starts(self) -> str:
         return f"{self.database}.load_starts"
 
+    def plan(self, load_id: str) -> str:
+        """The assessed lines of one load, kept until the load is complete."""
+        return f"{self.database}.load_plan_{load_id}"
+
     def create(self, spark: SparkSession) -> None:
         """Create the database and tables when absent; existing tables and rows are left as they are."""
         where = f" LOCATION '{self.location}'" if self.location else ""

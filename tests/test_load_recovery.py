@@ -72,3 +72,29 @@ def test_one_common_combination_is_spread_over_files(spark, small_dir):
     path = f"{run_dir(spark, 'common')}/patients"
     write_clustered(same, path)
     assert read_clustered(spark, path).select(F.input_file_name()).distinct().count() > 3
+
+
+@pytest.mark.parametrize("stopped", ["append_ledger", "append_patients", "record_load"])
+def test_a_stopped_load_finishes_without_its_lines(spark, small_dir, monkeypatch, stopped):
+    """The step leaves half of its rows, if it has any, and the next load is given no line."""
+    feed = load_table(spark, small_dir, "exam_feed")
+    whole, store = new_store(spark, "whole"), new_store(spark, f"stopped_{stopped}")
+    want = ingest.load_feed(spark, feed, whole)
+    step = getattr(ingest, stopped)
+
+    def half(*args):
+        if stopped != "record_load":
+            step(args[0].where("patient_id % 2 = 0"), *args[1:])
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, stopped, half)
+        with pytest.raises(RuntimeError):
+            ingest.load_feed(spark, feed, store)
+    assert ingest.load_feed(spark, feed.limit(0), store).counts["read"] == 0
+    for a, b in ((whole.patients, store.patients), (whole.quarantine, store.quarantine), (whole.ledger, store.ledger)):
+        rows = [sorted(map(str, spark.table(t).drop("created_at", "load_id").collect())) for t in (a, b)]
+        assert rows[0] == rows[1] and rows[0]
+    reports = spark.table(store.reports).groupBy("measure").agg(F.sum("line_count")).collect()
+    assert dict(map(tuple, reports)) == want.counts
+    assert spark.table(store.patients).select("created_at").distinct().count() == 1
