@@ -38,9 +38,14 @@ def in_positions(
     return ranges.sortWithinPartitions(*sort).withColumn("_pos", F.monotonically_increasing_id())
 
 
+def range_number() -> Column:
+    """The range that a positioned row lies in; ranges are numbered in order, with gaps for empty ones."""
+    return F.shiftright(F.col("_pos"), _POSITION_BITS)
+
+
 def ids_from_positions(written: DataFrame, id_col: str = "patient_id", start: int = 0) -> DataFrame:
     """The written rows of ``in_positions`` with dense ids after ``start``; skipped rows get null."""
-    positioned = written.withColumn("_part", F.shiftright(F.col("_pos"), _POSITION_BITS))
+    positioned = written.withColumn("_part", range_number())
     sizes = positioned.groupBy("_part").agg(F.count_if(~F.col("_skip")).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition, so the broadcast side is bounded by the partition count.

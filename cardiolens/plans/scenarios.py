@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardiolens.functions import bands
 from cardiolens.functions import measures as M
 from cardiolens.operators.lookup import sized_broadcast
+from cardiolens.operators.neighbours import with_previous
 
 
 def exams(staged: DataFrame) -> DataFrame:
@@ -158,15 +159,11 @@ def benchmark_comparison(staged: DataFrame, limits: DataFrame, measures: Sequenc
 def risk_progress(staged: DataFrame, person: str = "person_id", time_col: str = "observed_at") -> DataFrame:
     """Change in cholesterol, BP and risk tier between each exam and the person's previous exam.
 
-    A window per person would put a person with a very large share of all exams
-    into one task.  Instead every exam is numbered densely in (person, time,
-    record) order, where range partitioning splits even one person's exams over
-    many tasks, and each exam is joined to the exam numbered just before it; the
-    join key is unique, so the join is spread evenly whatever the persons' sizes.
+    Exams are sorted into ranges by person, time and record, so even one person's exams may span tasks, and each is
+    read beside the one before it.  Copies of a record are equal and therefore neighbours, so they need no
+    deduplication of their own: a copy is left out as it follows the same record.
     """
-    from cardiolens.operators.ids import assign_dense_ids
-
-    tiered = exams(staged).select(
+    tiered = staged.select(
         person,
         "record_id",
         time_col,
@@ -174,30 +171,19 @@ def risk_progress(staged: DataFrame, person: str = "person_id", time_col: str =
         bands.not_nan("resting_bp").alias("resting_bp"),
         bands.risk_level("cholesterol", "resting_bp").alias("risk_level"),
     )
-    seq = assign_dense_ids(tiered, [person, time_col, "record_id"], "_seq")
-    before = seq.select(
-        F.col(person).alias("_prev_person"),
-        (F.col("_seq") + 1).alias("_next_seq"),
-        F.col("record_id").alias("prev_record_id"),
-        F.col(time_col).alias("_prev_time"),
-        F.col("cholesterol").alias("_prev_chol"),
-        F.col("resting_bp").alias("_prev_bp"),
-        F.col("risk_level").alias("prev_risk_level"),
-    )
-    paired = seq.join(
-        before, (F.col("_seq") == F.col("_next_seq")) & (F.col(person) == F.col("_prev_person")), "inner"
-    )
-    now, prev_rank = bands.risk_rank("risk_level"), bands.risk_rank("prev_risk_level")
+    beside = with_previous(tiered, [person, time_col, "record_id"])
+    paired = beside.where((F.col(person) == F.col(f"prev_{person}")) & (F.col("record_id") != F.col("prev_record_id")))
+    now, before = bands.risk_rank("risk_level"), bands.risk_rank("prev_risk_level")
     return paired.select(
         person,
         "record_id",
         "prev_record_id",
-        ((F.unix_micros(time_col) - F.unix_micros("_prev_time")) / F.lit(86_400_000_000.0)).alias("days_between"),
-        (F.col("cholesterol") - F.col("_prev_chol")).alias("cholesterol_change"),
-        (F.col("resting_bp") - F.col("_prev_bp")).alias("bp_change"),
+        ((F.unix_micros(time_col) - F.unix_micros(f"prev_{time_col}")) / F.lit(86_400_000_000.0)).alias("days_between"),
+        (F.col("cholesterol") - F.col("prev_cholesterol")).alias("cholesterol_change"),
+        (F.col("resting_bp") - F.col("prev_resting_bp")).alias("bp_change"),
         "prev_risk_level",
         "risk_level",
-        F.when(now > prev_rank, "up").when(now < prev_rank, "down").otherwise("same").alias("tier_change"),
+        F.when(now > before, "up").when(now < before, "down").otherwise("same").alias("tier_change"),
     )
 
 
