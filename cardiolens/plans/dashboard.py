@@ -149,19 +149,24 @@ def _story_dimensions() -> list[tuple[str, str, Column]]:
 def story_summary(patients: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Patients, cases and unrounded rate per story scene, dimension and value, in one scan.
 
-    Each row is expanded into one (scene, dimension, value) entry per dimension
-    inside the scan's pipeline and aggregated partially before the shuffle.
+    Patients are counted by all labels together first, which leaves a few thousand groups at most; only these are
+    expanded into one (scene, dimension, value) entry per dimension and summed.
     """
+    dimensions = [(scene, dim, value.cast("string")) for scene, dim, value in _story_dimensions()]
+    labels = [f"_{dim}" for _, dim, _ in dimensions]
+    counted = patients.groupBy(*by, *(value.alias(name) for name, (_, _, value) in zip(labels, dimensions, strict=True))).agg(
+        M.patient_count().alias("patients"), M.disease_count().alias("cases")
+    )
     entries = F.array(
         *[
-            F.struct(F.lit(scene).alias("scene"), F.lit(dim).alias("dimension"), value.cast("string").alias("value"))
-            for scene, dim, value in _story_dimensions()
+            F.struct(F.lit(scene).alias("scene"), F.lit(dim).alias("dimension"), F.col(name).alias("value"))
+            for name, (scene, dim, _) in zip(labels, dimensions, strict=True)
         ]
     )
-    expanded = patients.select(*by, "target", F.inline(entries))
+    expanded = counted.select(*by, "patients", "cases", F.inline(entries))
     return expanded.groupBy(*by, "scene", "dimension", "value").agg(
-        M.patient_count().alias("patient_count"),
-        M.disease_count().alias("disease_count"),
+        F.sum("patients").alias("patient_count"),
+        F.sum("cases").alias("disease_count"),
     ).withColumn("disease_rate", M.fraction("disease_count", "patient_count"))
 
 

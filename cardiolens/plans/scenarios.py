@@ -263,47 +263,59 @@ def cholesterol_status(staged: DataFrame) -> DataFrame:
 FACTORS = ("age", "resting_bp", "cholesterol", "max_heart_rate", "oldpeak", "num_major_vessels", "target")
 
 
-def _exact_units(patients: DataFrame, factor: str) -> tuple[Column, int]:
-    """The factor as an exact integer and its scale (DECIMAL(p,s) readings are multiplied by 10^s)."""
-    dtype = patients.schema[factor].dataType
-    scale = getattr(dtype, "scale", 0) or 0
-    col = F.col(factor)
-    return (col * F.lit(10**scale) if scale else col).cast("decimal(12,0)"), scale
+# Products of readings are summed in two parts of at most 32 bits, so that a task's sums stay exact in 64 bits.
+HALF = 31
+
+
+def _exact_units(patients: DataFrame, factor: str) -> Column:
+    """The factor as a whole number: an INT reading, or a one-decimal reading times ten."""
+    scale = getattr(patients.schema[factor].dataType, "scale", 0) or 0
+    return (F.col(factor) * F.lit(10**scale) if scale else F.col(factor)).cast("bigint")
+
+
+def _moments(patients: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Exact sums of the factors and of their products, for each task and pattern of present factors.
+
+    ``present`` has one bit for each factor.  Patients are only counted and added up here, so however many there
+    are, a task leaves at most one row for each pattern.
+    """
+    units = patients.select(*(_exact_units(patients, f).alias(f) for f in factors))
+    present = F.lit(0)
+    for i, f in enumerate(factors):
+        present = present + F.when(F.col(f).isNotNull(), 1 << i).otherwise(0)
+    sums = [F.count(F.lit(1)).alias("n")]
+    for i, a in enumerate(factors):
+        sums.append(F.sum(a).alias(f"s_{a}"))
+        for b in factors[i:]:
+            product = F.col(a) * F.col(b)
+            sums += [F.sum(F.shiftright(product, HALF)).alias(f"high_{a}_{b}"), F.sum(product.bitwiseAND((1 << HALF) - 1)).alias(f"low_{a}_{b}")]
+    return units.groupBy(present.alias("present"), F.spark_partition_id().alias("task")).agg(*sums)
 
 
 def factor_correlation(patients: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
     """Population Pearson correlation for every unordered pair of factors, over rows where both are present.
 
-    Each row is expanded inside the scan pipeline into one (pair, x, y) entry per
-    pair and aggregated per pair before the shuffle.  The readings are integers
-    (or one-decimal numbers), so the count and the sums of x, y, x*x, y*y and x*y
-    are exact decimals, which even the largest readings don't overflow, and the
-    coefficient (n*Sxy - Sx*Sy) / sqrt((n*Sxx - Sx^2) * (n*Syy - Sy^2)) is formed
-    once per pair.  A constant factor or fewer than two rows gives null.
+    Patients are added up once by the pattern of their present factors; each pair then takes the sums of the
+    patterns that have both.  Sums are exact, as readings are integers of 32 bits (or one-decimal numbers), and the
+    coefficient (n*Sxy - Sx*Sy) / sqrt((n*Sxx - Sx^2) * (n*Syy - Sy^2)) is formed once
+    per pair.  A constant factor or fewer than two rows gives null.
     """
     spark = patients.sparkSession
-    units = {f: _exact_units(patients, f)[0] for f in factors}
     pairs = [(a, b) for i, a in enumerate(factors) for b in factors[i + 1 :]]
+
+    def exact(a: str, b: str) -> Column:
+        high, low = (F.col(f"{part}_{a}_{b}").cast("decimal(38,0)") for part in ("high", "low"))
+        return (high * F.lit(1 << HALF).cast("decimal(10,0)") + low).cast("decimal(38,0)")
+
     entries = []
     for a, b in pairs:
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        entries.append(
-            F.struct(
-                F.lit(a).alias("factor_a"),
-                F.lit(b).alias("factor_b"),
-                F.when(both, units[a]).alias("x"),
-                F.when(both, units[b]).alias("y"),
-            )
-        )
-    x, y = F.col("x"), F.col("y")
-    stats = patients.select(F.inline(F.array(*entries))).groupBy("factor_a", "factor_b").agg(
-        F.count(x).alias("n"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(y * y).alias("syy"),
-        F.sum(x * y).alias("sxy"),
-    )
+        both = (1 << factors.index(a)) | (1 << factors.index(b))
+        parts = {"n": F.col("n"), "sx": F.col(f"s_{a}"), "sy": F.col(f"s_{b}"), "sxx": exact(a, a), "syy": exact(b, b), "sxy": exact(a, b)}
+        columns = [value.cast("decimal(38,0)").alias(name) for name, value in parts.items()]
+        entry = F.struct(F.lit(a).alias("factor_a"), F.lit(b).alias("factor_b"), *columns)
+        entries.append(F.when(F.col("present").bitwiseAND(both) == both, entry))
+    grouped = _moments(patients, factors).select(F.explode(F.array_compact(F.array(*entries))).alias("pair")).select("pair.*")
+    stats = grouped.groupBy("factor_a", "factor_b").agg(*(F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")))
 
     def d(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(0)).cast("decimal(38,0)")
