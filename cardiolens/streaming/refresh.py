@@ -4,17 +4,17 @@ Each job reads a folder of arriving Parquet files as a stream, keeps its
 progress in a checkpoint folder, and runs with ``trigger(availableNow=True)``:
 one call processes everything that arrived since the last call and stops, so
 a scheduler can run it after each delivery and a restart resumes where the
-previous run stopped.  The two aggregate jobs keep one row of state per group
-(the monthly one also the record ids of recent arrivals, bounded by a
-watermark) and replace their target table, which they own, after every
-trigger, so re-running a trigger is harmless.  The feed job appends through
-the restartable feed load instead.
+previous run stopped.  The statistics keep one row of state per group and replace their target, which they own,
+after every trigger.  The monthly job keeps the ids it has counted on disk, by month, and
+rewrites only the months that a trigger touched.  Re-running a trigger is harmless in both.  The feed job
+appends through the restartable feed load instead.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,28 +79,46 @@ def refresh_statistics(spark: SparkSession, source_dir: str, target: str, checkp
     run_available(writer)
 
 
+COUNTED_SCHEMA = "record_id BIGINT, is_case BOOLEAN, month DATE"
+MONTHLY_SCHEMA = "month DATE, exams BIGINT, cases BIGINT, disease_rate DOUBLE"
+
+
 def refresh_monthly_prevalence(spark: SparkSession, source_dir: str, target: str, checkpoint: str) -> None:
     """Bring the monthly prevalence table at ``target`` up to date with the exam files in ``source_dir``.
 
-    Every record counts once, in whatever order its copies and the files arrive:
-    the ids seen are kept as state without a watermark, so no late exam is
-    dropped.  That state grows by one id per record; keep it in RocksDB on large
-    feeds.  An exam updates the month in which it was taken.
+    Every record counts once, in whatever order its copies and the files arrive, and in the month of
+    the exam.  The records counted so far lie in the folder ``counted`` inside ``checkpoint``, one folder per month.
+    As copies of a record share its month, new exams are compared with the records of their own months only, and only these months are counted again.
+    Nothing is kept in memory between triggers.  A trigger that stopped halfway may have recorded some of its exams; run
+    again, it adds the others.  Exams without a time are left out.  Read the table with ``read_monthly_prevalence``.
     """
+    counted = f"{checkpoint}/counted"
+    for path, schema in ((counted, COUNTED_SCHEMA), (target, MONTHLY_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("ignore").partitionBy("month").parquet(path)
+
+    def count_new(batch: DataFrame, batch_id: int) -> None:
+        month = scenarios.utc_month("observed_at").alias("month")
+        exams = scenarios.usable_exams(batch.where("observed_at IS NOT NULL"))
+        exams = exams.select("record_id", scenarios.is_case().alias("is_case"), month).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = F.col("month").isin([r["month"] for r in exams.select("month").distinct().collect()])
+            known = batch.sparkSession.read.schema(COUNTED_SCHEMA).parquet(counted).where(touched)
+            new = exams.join(known, ["month", "record_id"], "left_anti").hint("rebalance", "month")
+            new.write.mode("append").partitionBy("month").parquet(counted)
+        finally:
+            exams.unpersist()
+        known = batch.sparkSession.read.schema(COUNTED_SCHEMA).parquet(counted).where(touched)
+        months = known.groupBy("month").agg(F.count(F.lit(1)).alias("exams"), F.count_if("is_case").alias("cases"))
+        months = months.withColumn("disease_rate", F.col("cases") / F.col("exams")).coalesce(1)
+        months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target)
+
     exams = _arrivals(spark, STAGED_SCHEMA, source_dir)
-    usable = exams.where(scenarios.usable(exams))
-    unique = usable.dropDuplicates(["record_id"])
-    monthly = unique.groupBy(scenarios.utc_month("observed_at").alias("month")).agg(
-        F.count(F.lit(1)).alias("exams"), F.count_if(scenarios.is_case()).alias("cases")
-    )
+    run_available(exams.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count_new))
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "month", "exams", "cases", (F.col("cases") / F.col("exams")).alias("disease_rate")
-        ).orderBy("month").write.mode("overwrite").parquet(target)
 
-    writer = monthly.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
-    run_available(writer)
+def read_monthly_prevalence(spark: SparkSession, target: str) -> DataFrame:
+    """The monthly table: month, exams, cases and disease_rate."""
+    return spark.read.schema(MONTHLY_SCHEMA).parquet(target).select("month", "exams", "cases", "disease_rate")
 
 
 def ingest_feed_files(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardiolens.plans import extracts, scenarios
 from cardiolens.sources.tables import load_table
 from cardiolens.streaming.alerts import raise_high_risk_alerts, read_alerts
-from cardiolens.streaming.refresh import refresh_monthly_prevalence, refresh_statistics
+from cardiolens.streaming.refresh import read_monthly_prevalence, refresh_monthly_prevalence, refresh_statistics
 from tests.compare import SQL_DIR, assert_same_rows, duckdb_rows, spark_rows
 
 
@@ -38,7 +38,7 @@ def test_monthly_prevalence_counts_late_and_resent_exams_once(spark, small_dir,
     refresh_monthly_prevalence(spark, source, target, checkpoint)
     staged.where(F.col("received_at") <= cut).write.parquet(f"{source}/delivery-2")
     refresh_monthly_prevalence(spark, source, target, checkpoint)
-    _, got = spark_rows(spark.read.parquet(target))
+    _, got = spark_rows(read_monthly_prevalence(spark, target))
     _, want = spark_rows(scenarios.prevalence_over_time(staged))
     assert_same_rows(got, want)
 
@@ -74,3 +74,22 @@ def test_alert_when_a_person_enters_the_tier_again(spark, tmp_path):
         part.write.mode("append").parquet(source)
         raise_high_risk_alerts(spark, source, target, checkpoint, groups=2)
     assert sorted(r["record_id"] for r in read_alerts(spark, target).collect()) == [1, 5]
+
+
+def test_a_month_is_rewritten_only_when_exams_of_it_arrive(spark, small_dir, tmp_path):
+    source, target, checkpoint = (str(tmp_path / d) for d in ("arrivals", "monthly", "checkpoint"))
+    staged = load_table(spark, small_dir, "exam_staged")
+    early, late = staged.where("observed_at < '2022-01-01'"), staged.where("observed_at >= '2022-01-01'")
+
+    def files() -> dict[str, int]:
+        return {str(p): p.stat().st_mtime_ns for p in (tmp_path / "monthly").rglob("*.parquet") if p.parent.name < "month=2022"}
+
+    early.write.parquet(f"{source}/delivery-1")
+    refresh_monthly_prevalence(spark, source, target, checkpoint)
+    before = files()
+    late.write.parquet(f"{source}/delivery-2")
+    refresh_monthly_prevalence(spark, source, target, checkpoint)
+    assert before and files() == before
+    _, got = spark_rows(read_monthly_prevalence(spark, target))
+    _, want = spark_rows(scenarios.prevalence_over_time(staged))
+    assert_same_rows(got, want)
