@@ -7,6 +7,7 @@ import os
 import uuid
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from cardiolens.operators.ids import max_id
 from cardiolens.plans import dashboard, extracts, ingest, jobs, presets
 from cardiolens.operators import filters
 from cardiolens.sources.csv import flags_as_ints, read_csv, write_csv
-from cardiolens.sources.layout import read_clustered, write_clustered
+from cardiolens.sources.layout import hilbert_order, read_clustered, write_clustered
 from cardiolens.sources.store import PatientStore
 from cardiolens.sources.tables import load_table
 
@@ -223,3 +224,26 @@ def test_sinks_keep_existing_output_unless_asked(spark, small_dir):
         write_clustered(patients, path)
     write_clustered(patients.limit(5), path, replace=True)
     assert read_clustered(spark, path).count() == 5
+
+
+@pytest.mark.parametrize(("column", "low", "high"), [("age", 50, 53), ("cholesterol", 200, 215)])
+def test_a_filter_on_either_column_skips_most_row_groups(spark, mid_dir, column, low, high):
+    path = f"{run_dir(spark, 'curve')}/patients"
+    patients = load_table(spark, mid_dir, "patients")
+    write_clustered(patients, path, num_files=256)
+    ranges = []
+    for file in glob.glob(f"{path}/gender=*/target=*/*.parquet"):
+        meta = pq.ParquetFile(file).metadata
+        place = meta.schema.names.index(column)
+        ranges += [meta.row_group(i).column(place).statistics for i in range(meta.num_row_groups)]
+    read = [s for s in ranges if s is None or not s.has_min_max or (s.min <= high and s.max >= low)]
+    assert len(ranges) > 200 and len(read) < len(ranges) / 3, (len(read), len(ranges))
+    assert read_clustered(spark, path).where(F.col(column).between(low, high)).count() == patients.where(F.col(column).between(low, high)).count()
+
+
+def test_hilbert_curve_visits_neighbours():
+    for bits in (1, 2, 6):
+        side, places = 1 << bits, hilbert_order(bits)
+        cells = sorted(range(side * side), key=places.__getitem__)
+        assert sorted(places) == list(range(side * side))
+        assert all(abs(a // side - b // side) + abs(a % side - b % side) == 1 for a, b in zip(cells, cells[1:]))
