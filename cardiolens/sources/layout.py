@@ -45,7 +45,7 @@ def curve_position(df: DataFrame, columns: tuple[str, str]) -> Column:
         low, high = (float(end) for end in span or (0, 0))
         number = F.floor((F.col(column) - low) * (steps / (high - low or 1.0)))
         cell = cell * steps + F.coalesce(F.least(F.greatest(number, F.lit(0)), F.lit(steps - 1)), F.lit(0))
-    return F.get(F.lit(hilbert_order()), cell.cast("int"))
+    return F.get(F.expr(f"array({', '.join(map(str, hilbert_order()))})"), cell.cast("int"))
 
 
 def write_clustered(
