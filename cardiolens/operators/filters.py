@@ -8,10 +8,10 @@ the risk-tier filter works on a derived label and is evaluated after the scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardiolens.config import BROADCAST_ROW_LIMIT
@@ -134,133 +134,90 @@ def apply_filters(df: DataFrame, state: FilterState) -> DataFrame:
     return df.where(state.predicate())
 
 
-def _bounded(value: Column, lo: Column, hi: Column) -> Column:
-    lower = lo.isNull() | F.coalesce(value >= lo, F.lit(False))
-    upper = hi.isNull() | F.coalesce(value <= hi, F.lit(False))
-    return lower & upper
+# Presets that share one bitmap: those of a 64-bit number but its sign.
+BITMAP = 63
+RANGES = (("age", "age_min", "age_max"), ("cholesterol", "cholesterol_min", "cholesterol_max"), ("resting_bp", "bp_min", "bp_max"))
 
 
-def preset_condition(p: str = "p", t: str = "t") -> Column:
-    """Whether the patient row qualified by ``t`` meets the preset whose columns are qualified by ``p``.
+def _bitmap(rows: list[Row], met: Callable[[Row], bool]) -> int:
+    return sum(1 << i for i, preset in enumerate(rows) if met(preset))
 
-    Min/max bounds are inclusive, null bounds open, null readings fail set
-    bounds; gender and disease status 'All' or null set no condition; a null
-    risk tier list sets none and an empty list selects nobody.
-    """
 
-    def c(name: str) -> Column:
-        return F.col(f"{p}.{name}")
+def _range_bitmap(rows: list[Row], column: str, low: str, high: str) -> Column:
+    """The presets whose bounds a reading meets, found by halving the ranges between all their bounds."""
+    starts = sorted({p[low] for p in rows if p[low] is not None} | {p[high] + 1 for p in rows if p[high] is not None})
 
-    def r(name: str) -> Column:
-        return F.col(f"{t}.{name}")
+    def met(value: float) -> int:
+        return _bitmap(rows, lambda p: (p[low] is None or p[low] <= value) and (p[high] is None or value <= p[high]))
 
-    gender_ok = c("gender").isNull() | (c("gender") == ALL) | (r("gender") == c("gender"))
-    status = c("disease_status")
-    disease_ok = (
-        status.isNull()
-        | (status == ALL)
-        | ((status == WITH_DISEASE) & (r("target") == 1))
-        | ((status == WITHOUT_DISEASE) & (r("target") == 0))
-    )
-    tier = bands.risk_level(r("cholesterol"), r("resting_bp"))
-    risk_ok = c("risk_levels").isNull() | F.coalesce(F.array_contains(c("risk_levels"), tier), F.lit(False))
-    return (
-        _bounded(r("age"), c("age_min"), c("age_max"))
-        & _bounded(r("cholesterol"), c("cholesterol_min"), c("cholesterol_max"))
-        & _bounded(r("resting_bp"), c("bp_min"), c("bp_max"))
-        & F.coalesce(gender_ok, F.lit(False))
-        & F.coalesce(disease_ok, F.lit(False))
-        & risk_ok
-    )
+    bitmaps = [met(value) for value in (float("-inf"), *starts)]
+
+    def search(first: int, last: int) -> str:
+        if first == last:
+            return f"{bitmaps[first]}L"
+        middle = (first + last + 1) // 2
+        return f"IF({column} < {starts[middle - 1]}L, {search(first, middle - 1)}, {search(middle, last)})"
+
+    unbounded = _bitmap(rows, lambda p: p[low] is None and p[high] is None)
+    return F.expr(f"IF({column} IS NULL, {unbounded}L, {search(0, len(starts))})")
 
 
-PRESET_COLUMNS = (
-    "preset_id",
-    "age_min",
-    "age_max",
-    "cholesterol_min",
-    "cholesterol_max",
-    "bp_min",
-    "bp_max",
-    "gender",
-    "disease_status",
-    "risk_levels",
-)
-
-
-# Saved presets read as literal predicates; beyond this many the presets are joined instead.
-LITERAL_PRESET_LIMIT = 1_000
-
-
-def preset_predicate(preset: dict) -> Column:
-    """One saved preset (a row of the presets table) as a predicate on patient columns."""
-    cond = in_range("age", preset["age_min"], preset["age_max"])
-    cond = cond & in_range("cholesterol", preset["cholesterol_min"], preset["cholesterol_max"])
-    cond = cond & in_range("resting_bp", preset["bp_min"], preset["bp_max"])
-    gender = gender_condition(preset["gender"])
-    if gender is not None:
-        cond = cond & gender
-    status = preset["disease_status"]
-    if status == WITH_DISEASE:
-        cond = cond & (F.col("target") == 1)
-    elif status == WITHOUT_DISEASE:
-        cond = cond & (F.col("target") == 0)
-    elif status not in (None, ALL):
-        cond = F.lit(False)
-    if preset["risk_levels"] is not None:
-        cond = cond & bands.risk_level("cholesterol", "resting_bp").isin(list(preset["risk_levels"]))
-    return F.coalesce(cond, F.lit(False))
-
-
-def preset_membership(patients: DataFrame, presets: DataFrame, max_presets: int = LITERAL_PRESET_LIMIT) -> DataFrame:
+def _label_bitmap(label: Column, values: Iterable[str], rows: list[Row], met: Callable[[Row, str | None], bool]) -> Column:
+    """The presets that a label meets; ``None`` stands for every label not among ``values``."""
+    found = F.lit(_bitmap(rows, lambda p: met(p, None))).cast("bigint")
+    for value in values:
+        found = F.when(label == value, F.lit(_bitmap(rows, lambda p, v=value: met(p, v))).cast("bigint")).otherwise(found)
+    return found
+
+
+def preset_bitmap(rows: list[Row]) -> Column:
+    """One bit for each of up to 63 saved presets: whether the patient meets it.
+
+    Every condition looks its value up once, for all presets, and the bitmaps found are intersected.  Bounds are inclusive and
+    null bounds open; a null reading fails a set bound.  Gender and disease status 'All' or null set no condition; a null
+    list of risk tiers sets none, and an empty one selects nobody.
+    """
+    genders = {p["gender"] for p in rows} - {None, ALL}
+    status = F.when(F.col("target") == 1, WITH_DISEASE).when(F.col("target") == 0, WITHOUT_DISEASE)
+    tier = bands.risk_level("cholesterol", "resting_bp")
+    bitmap = _label_bitmap(F.col("gender"), sorted(genders), rows, lambda p, v: p["gender"] in (None, ALL, v))
+    for found in (
+        _label_bitmap(status, (WITH_DISEASE, WITHOUT_DISEASE), rows, lambda p, v: p["disease_status"] in (None, ALL, v)),
+        _label_bitmap(tier, bands.RISK_LEVELS, rows, lambda p, v: p["risk_levels"] is None or v in p["risk_levels"]),
+        *(_range_bitmap(rows, *names) for names in RANGES),
+    ):
+        bitmap = bitmap.bitwiseAND(found)
+    return bitmap
+
+
+PRESET_COLUMNS = ("preset_id", *(bound for _, *bounds in RANGES for bound in bounds), "gender", "disease_status", "risk_levels")
+
+
+def preset_membership(patients: DataFrame, presets: DataFrame) -> DataFrame:
     """Patient rows plus ``preset_ids``: the ids of the presets each patient meets (one row per patient).
 
-    Saved presets are a short list of dashboard states: after a size check they
-    are read and applied as literal predicates in one projection, with no join
-    and no shuffle.  A longer list is matched by a join and grouped per patient.
+    Saved presets are read into the plan, 63 to a bitmap, so patients are neither joined nor shuffled, however many
+    presets there are.
     """
-    p = presets.select(*PRESET_COLUMNS)
-    if fits_broadcast(p, max_presets):
-        rows = sorted((r.asDict() for r in p.collect()), key=lambda r: r["preset_id"])
-        ids = F.array(*[F.when(preset_predicate(r), F.lit(r["preset_id"]).cast("bigint")) for r in rows])
-        return patients.withColumn("preset_ids", F.filter(ids, lambda x: x.isNotNull()) if rows else F.array().cast("array<bigint>"))
-    tagged = tag_presets(patients, presets)
-    lists = tagged.groupBy("patient_id").agg(F.collect_list("preset_id").alias("preset_ids"))
-    return patients.join(lists, "patient_id", "left").withColumn(
-        "preset_ids", F.coalesce("preset_ids", F.array().cast("array<bigint>"))
-    )
+    rows = presets.select(*PRESET_COLUMNS).orderBy("preset_id").collect()
+    members, lists = patients, []  # of each preset, its id or null
+    for i in range(0, len(rows), BITMAP):
+        part = rows[i : i + BITMAP]
+        members = members.withColumn(f"_met{i}", preset_bitmap(part))
+        lists += [F.when(F.col(f"_met{i}").bitwiseAND(1 << place) != 0, F.lit(p["preset_id"]).cast("bigint")) for place, p in enumerate(part)]
+    return members.select(*patients.columns, F.array_compact(F.array(*lists).cast("array<bigint>")).alias("preset_ids"))
 
 
 def explode_membership(members: DataFrame) -> DataFrame:
     """One row per patient and preset met, with ``preset_id``; expanded inside the consuming pipeline."""
     cols = [c for c in members.columns if c != "preset_ids"]
-    return members.select(*cols, F.explode("preset_ids").alias("preset_id"))
-
+    # A plain explode would first filter on the list's size, and so match every patient twice.
+    return members.select(*cols, F.explode_outer("preset_ids").alias("preset_id")).where("preset_id IS NOT NULL")
 
-def tag_presets(patients: DataFrame, presets: DataFrame, max_presets: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Patient rows tagged with each preset they meet: all patient columns plus ``preset_id``.
 
-    The presets are broadcast after a size check and matched by a nested-loop
-    join that emits only matching pairs.  Beyond the size limit the presets are
-    expanded per age they admit (clipped to the ages present) and matched by an
-    equi-join on age, which is exact for integer ages.
-    """
-    p = presets.select(*PRESET_COLUMNS)
-    cols = [F.col(f"t.{c}") for c in patients.columns]
-    if fits_broadcast(p, max_presets):
-        joined = patients.alias("t").join(F.broadcast(p.alias("p")), preset_condition("p", "t"), "inner")
-        return joined.select(*cols, F.col("p.preset_id"))
-    span = patients.agg(F.min("age").alias("lo"), F.max("age").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return patients.select(*patients.columns, F.lit(None).cast("bigint").alias("preset_id")).limit(0)
-    lo, hi = F.lit(span["lo"]), F.lit(span["hi"])
-    first = F.greatest(F.coalesce(F.col("age_min"), lo), lo)
-    last = F.least(F.coalesce(F.col("age_max"), hi), hi)
-    ages = p.where(first <= last).withColumn("_age", F.explode(F.sequence(first, last)))
-    joined = patients.alias("t").join(
-        ages.alias("p"), (F.col("t.age") == F.col("p._age")) & preset_condition("p", "t"), "inner"
-    )
-    return joined.select(*cols, F.col("p.preset_id"))
+def tag_presets(patients: DataFrame, presets: DataFrame) -> DataFrame:
+    """Patient rows tagged with each preset they meet: all patient columns plus ``preset_id``."""
+    return explode_membership(preset_membership(patients, presets))
 
 
 def _normalized(c: Column) -> Column:

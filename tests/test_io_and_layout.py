@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 import uuid
 
 import duckdb
@@ -156,15 +157,43 @@ def test_preset_datasets_equal_one_preset_at_a_time(spark, small_dir):
             assert sizes[(preset["preset_id"], name)] == want, name
 
 
-def test_presets_match_by_brute_force(spark, small_dir):
-    patients = load_table(spark, small_dir, "patients")
-    saved = load_table(spark, small_dir, "filter_presets")
-    joined = {tuple(r) for r in jobs.apply_filter_presets(spark, small_dir).collect()}
-    fallback = {tuple(r) for r in filters.tag_presets(patients, saved, max_presets=1).select("preset_id", "patient_id").collect()}
-    nested = {tuple(r) for r in filters.tag_presets(patients, saved).select("preset_id", "patient_id").collect()}
-    members = filters.preset_membership(patients, saved, max_presets=1)
-    grouped = {tuple(r) for r in filters.explode_membership(members).select("preset_id", "patient_id").collect()}
-    assert joined == fallback == nested == grouped
+def meets(patient, preset) -> bool:
+    """The rule for one patient and one preset, in plain Python."""
+    chol, bp = patient["cholesterol"], patient["resting_bp"]
+    high = chol is not None and bp is not None and chol > 240 and bp > 140
+    medium = (chol is not None and chol > 200) or (bp is not None and bp > 120)
+    tier = "High Risk" if high else "Medium Risk" if medium else "Low Risk"
+    status = "With Disease" if patient["target"] == 1 else "Without Disease"
+    for value, low, high in ((patient["age"], "age_min", "age_max"), (chol, "cholesterol_min", "cholesterol_max"), (bp, "bp_min", "bp_max")):
+        for bound, sign in ((preset[low], 1), (preset[high], -1)):
+            if bound is not None and (value is None or sign * value < sign * bound):
+                return False
+    chosen = preset["risk_levels"]
+    return preset["gender"] in (None, "All", patient["gender"]) and preset["disease_status"] in (None, "All", status) and (chosen is None or tier in chosen)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_presets_match_by_brute_force(spark, request, folder):
+    """The saved presets, and 200 made-up ones that fill several bitmaps."""
+    patients = load_table(spark, request.getfixturevalue(folder), "patients").limit(700)
+    saved = load_table(spark, request.getfixturevalue(folder), "filter_presets")
+    draw = random.Random(8)
+
+    def bounds(low: int, high: int) -> list[int | None]:
+        return [draw.choice([None, draw.randint(low, high)]) for _ in range(2)]
+
+    made = [
+        (1000 + i, "made up", *bounds(20, 80), *bounds(0, 400), *bounds(80, 200), draw.choice([None, "All", "Male", "Female", "x'"]),
+         draw.choice([None, "All", "With Disease", "Without Disease", "?"]), draw.choice([None, [], ["Low Risk"], ["High Risk", "Medium Risk"]]))
+        for i in range(200)
+    ]
+    names = "preset_id preset_name age_min age_max cholesterol_min cholesterol_max bp_min bp_max gender disease_status risk_levels".split()
+    presets_made = spark.createDataFrame(made, saved.select(*names).schema)
+    rows = patients.collect()
+    for listed in (saved, presets_made, saved.limit(0)):
+        want = {(p["preset_id"], r["patient_id"]) for p in listed.collect() for r in rows if meets(r, p)}
+        assert {tuple(r) for r in filters.tag_presets(patients, listed).select("preset_id", "patient_id").collect()} == want
+    assert filters.preset_membership(patients, saved).count() == len(rows)
 
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
