@@ -14,9 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cardiolens.config import BROADCAST_ROW_LIMIT
 from cardiolens.functions import bands
-from cardiolens.operators.lookup import fits_broadcast
 
 ALL = "All"
 WITH_DISEASE = "With Disease"
@@ -224,77 +222,44 @@ def _normalized(c: Column) -> Column:
     return F.lower(F.trim(c))
 
 
-def selection_picks(selections: DataFrame) -> DataFrame:
-    """One row per selection with its distinct picks (age group and gender, trimmed, lower case)."""
-    picks = selections.select(
-        "selection_id",
-        F.struct(
-            _normalized(F.col("age_group")).alias("age_group"), _normalized(F.col("gender")).alias("gender")
-        ).alias("pick"),
-    )
-    return picks.groupBy("selection_id").agg(F.array_distinct(F.collect_list("pick")).alias("picks"))
+def _picked(patients: DataFrame, selections: DataFrame) -> tuple[DataFrame, dict[int, Column]]:
+    """``patients`` with bitmaps of the picks they match, and for each selection whether any pick of it matches.
 
-
-def label_key(df: DataFrame) -> DataFrame:
-    """``df`` plus the patient's normalized age group and gender, the only fields a pick looks at."""
-    return df.withColumn("_ag", _normalized(bands.age_group("age"))).withColumn("_g", _normalized(F.col("gender")))
-
-
-def _matches_pick(picks: Column) -> Column:
-    def matches(pick: Column) -> Column:
-        return (pick["age_group"].isNull() | (pick["age_group"] == F.col("_ag"))) & (
-            pick["gender"].isNull() | (pick["gender"] == F.col("_g"))
-        )
-
-    return F.coalesce(F.exists(picks, matches), F.lit(False))
-
-
-def selection_matches(patients: DataFrame, selections: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """(_ag, _g, selection_id) for each distinct patient label pair that matches a pick of the selection.
-
-    The label pairs are few (four age groups times the genders present), so the
-    picks are tested once per pair, not once per patient.
+    Picks are made by hand and therefore few; they are read into the plan, so patients are scanned once and not joined.
     """
-    keys = label_key(patients.select("age", "gender")).select("_ag", "_g").distinct()
-    sel = selection_picks(selections)
-    sel = F.broadcast(sel) if fits_broadcast(sel, max_rows) else sel
-    return keys.join(sel, _matches_pick(F.col("picks")), "inner").select("_ag", "_g", "selection_id")
+    labels = [_normalized(F.col(c)).alias(c) for c in ("age_group", "gender")]
+    rows = selections.select("selection_id", *labels).distinct().orderBy("selection_id").collect()
+    matches: dict[int, Column] = {}
+    for i in range(0, len(rows), BITMAP):
+        part, name = rows[i : i + BITMAP], f"_picks{i}"
+        found = [
+            _label_bitmap(label, sorted({p[c] for p in part} - {None}), part, lambda p, v, c=c: p[c] in (None, v))
+            for c, label in (("age_group", _normalized(bands.age_group("age"))), ("gender", _normalized(F.col("gender"))))
+        ]
+        patients = patients.withColumn(name, found[0].bitwiseAND(found[1]))
+        for selection in {p["selection_id"] for p in part}:
+            mask = _bitmap(part, lambda p, s=selection: p["selection_id"] == s)
+            matches[selection] = matches.get(selection, F.lit(False)) | (F.col(name).bitwiseAND(mask) != 0)
+    return patients, matches
 
 
-def _on_labels(matches: DataFrame) -> Column:
-    return F.col("t._ag").eqNullSafe(F.col("m._ag")) & F.col("t._g").eqNullSafe(F.col("m._g"))
+def _selection(selection_id: int) -> Column:
+    return F.lit(selection_id).cast("bigint")
 
 
-def cross_filter(patients: DataFrame, selections: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def cross_filter(patients: DataFrame, selections: DataFrame) -> DataFrame:
     """(selection_id, patient_id) for every patient matching at least one pick of the selection.
 
-    An equi-join of the patients with the (label pair, selection) matches; each
-    pair appears once per selection, so repeated or overlapping picks add no rows.
+    Repeated or overlapping picks add no rows.
     """
-    matches = selection_matches(patients, selections, max_rows)
-    matches = F.broadcast(matches) if fits_broadcast(matches, max_rows) else matches
-    rows = label_key(patients.select("patient_id", "age", "gender")).alias("t")
-    joined = rows.join(matches.alias("m"), _on_labels(matches), "inner")
-    return joined.select(F.col("m.selection_id"), F.col("t.patient_id"))
+    rows, matches = _picked(patients.select("patient_id", "age", "gender"), selections)
+    ids = F.array(*(F.when(matched, _selection(s)) for s, matched in matches.items())).cast("array<bigint>")
+    return rows.select(F.explode_outer(ids).alias("selection_id"), "patient_id").where("selection_id IS NOT NULL")
 
 
-def highlight(patients: DataFrame, selections: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """(selection_id, patient_id, highlighted) for every selection and every patient.
-
-    The result is by definition one row per selection and patient.  Each
-    patient's label pair is looked up in the broadcast list of matching
-    selections, then the patient row is paired with every selection id.
-    """
-    ids = selections.select("selection_id").distinct()
-    ids = F.broadcast(ids) if fits_broadcast(ids, max_rows) else ids
-    matched = selection_matches(patients, selections, max_rows).groupBy("_ag", "_g").agg(
-        F.collect_set("selection_id").alias("matched")
-    )
-    matched = F.broadcast(matched) if fits_broadcast(matched, max_rows) else matched
-    rows = label_key(patients.select("patient_id", "age", "gender")).alias("t")
-    joined = rows.join(matched.alias("m"), _on_labels(matched), "left")
-    expanded = joined.select(
-        F.col("t.patient_id").alias("patient_id"),
-        F.coalesce(F.col("m.matched"), F.array().cast("array<bigint>")).alias("matched"),
-    ).crossJoin(ids)
-    return expanded.select("selection_id", "patient_id", F.array_contains("matched", F.col("selection_id")).alias("highlighted"))
+def highlight(patients: DataFrame, selections: DataFrame) -> DataFrame:
+    """(selection_id, patient_id, highlighted) for every selection and every patient, by definition of a highlight."""
+    rows, matches = _picked(patients.select("patient_id", "age", "gender"), selections)
+    flags = [F.struct(_selection(s).alias("selection_id"), matched.alias("highlighted")) for s, matched in matches.items()]
+    flags = F.array(*flags).cast("array<struct<selection_id: bigint, highlighted: boolean>>")
+    return rows.select("patient_id", F.inline(flags)).select("selection_id", "patient_id", "highlighted")

@@ -196,6 +196,32 @@ def test_presets_match_by_brute_force(spark, request, folder):
     assert filters.preset_membership(patients, saved).count() == len(rows)
 
 
+def test_selections_match_by_brute_force(spark, small_dir):
+    """Made-up picks: 90 selections of up to three, so that one selection's picks lie in two bitmaps."""
+    patients = load_table(spark, small_dir, "patients").select("patient_id", "age", "gender").limit(300)
+    patients = patients.withColumn("gender", F.when(F.col("patient_id") % 10 > 0, F.col("gender")))
+    draw = random.Random(9)
+    groups = {"under 40": range(40), "40-50": range(40, 51), "51-60": range(51, 61), "over 60": range(61, 200)}
+    picks = [
+        (i, draw.choice([None, *groups]), draw.choice([None, "male", "female", "other"]))
+        for i in range(90)
+        for _ in range(draw.randint(1, 3))
+    ]
+    made = [(i, group and f" {group.title()}", gender and gender.upper()) for i, group, gender in picks]
+    selections = spark.createDataFrame(made, "selection_id long, age_group string, gender string")
+    want = {
+        (i, r["patient_id"])
+        for i, group, gender in picks
+        for r in patients.collect()
+        if (group is None or r["age"] in groups[group]) and (gender is None or (r["gender"] or "").lower() == gender)
+    }
+    got = [tuple(r) for r in filters.cross_filter(patients, selections).collect()]
+    assert set(got) == want and len(got) == len(want)
+    flags = filters.highlight(patients, selections).collect()
+    assert {(r[0], r[1]) for r in flags if r[2]} == want and len(flags) == 90 * 300
+    assert filters.cross_filter(patients, selections.limit(0)).count() == filters.highlight(patients, selections.limit(0)).count() == 0
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
 
