@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -32,13 +33,16 @@ RUN = re.compile(r"\s (?:\s|\Z)")
 class WordIds(dict):
     """Token ids of words as they follow a blank, as little-endian unsigned 32-bit integers.
 
-    Text splits before each blank that starts a word, so a text's ids are those of its words in turn.
+    Text splits before each blank that starts a word, so a text's ids are those of its words in turn.  ``added`` are control
+    strings with ids of their own, which are found before anything else.
     """
 
-    def __init__(self, ranks_file: bytes):
+    def __init__(self, ranks_file: bytes, added: dict[str, int] | None = None):
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
+        self.added = {token: array("I", [number]).tobytes() for token, number in (added or {}).items()}
+        self.control = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
@@ -51,12 +55,23 @@ class WordIds(dict):
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def of_text(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            parts = self.control.split(text)
+            return b"".join(self.added[part] if i % 2 else self.of_text(part) for i, part in enumerate(parts))
         if RUN.search(text):
             return self.encode(text)
         first, *words = text.split(" ")
         return self.encode(first) + b"".join(map(self.__getitem__, words))
 
 
+def read_vocabulary(tokenizer_dir: str) -> tuple[bytes, dict[str, int]]:
+    """The token ranks, and the control strings that the tokenizer's description adds to them, with their ids."""
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as f:
+        ranks = f.read()
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return ranks, {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_dir: str | None = None, text_col: str = "text", capacity: int = CAPACITY, with_ids: bool = False
 ) -> DataFrame:
@@ -65,10 +80,9 @@ def token_pieces(
     Of a longer text every piece is full but the first.  Adds ``piece`` (from 0), ``start`` (the text's ids before it),
     ``length``, ``ids_crc32`` and, if asked for, ``ids`` (little-endian unsigned 32-bit integers).  The text is left out, other
     columns are carried along, and those named like an added one are replaced.  A null text counts as empty: only its end id.
-    ``tokenizer_dir`` holds the vocabulary file and defaults to the environment variable TOKENIZER_DIR.
+    ``tokenizer_dir`` holds the vocabulary files and defaults to the environment variable TOKENIZER_DIR.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_dir or os.environ["TOKENIZER_DIR"]))
     added = ["piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
     carried = [c for c in docs.columns if c != text_col and c.lower() not in added]
     new = StructType.fromDDL("piece int, start long, length long, ids_crc32 long, ids binary")
@@ -76,7 +90,7 @@ def token_pieces(
     end = array("I", [END_ID]).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(ranks.value)
+        words = WordIds(*vocabulary.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
@@ -128,11 +142,31 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return bins, offsets
 
 
+def repacked(lengths: np.ndarray, capacity: int, rounds: int = 6) -> tuple[np.ndarray, np.ndarray]:
+    """``sum_of_squares``, after which the contents of bins that are not full are packed anew as long as bins can be saved.
+
+    Turns in random order, always the same one, alternate with turns from long to short.
+    """
+    bins, offsets = sum_of_squares(lengths, capacity)
+    draw = np.random.default_rng(0)
+    for turn in range(rounds):
+        used, bins = np.unique(bins, return_inverse=True)
+        if len(used) * capacity < lengths.sum() + capacity:
+            break
+        loose = np.flatnonzero(np.bincount(bins, weights=lengths)[bins] < capacity)
+        loose = draw.permutation(loose) if turn % 2 else loose[np.argsort(-lengths[loose], kind="stable")]
+        again, places = sum_of_squares(lengths[loose], capacity)
+        if again.max() < len(np.unique(bins[loose])):
+            bins[loose], offsets[loose] = again + len(used), places
+    return bins, offsets
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in sequences of at most ``capacity`` tokens.
 
     ``length`` is a piece's number of tokens, 1 to ``capacity``.  Full pieces are sequences of their own.  The others
-    are dealt evenly into groups of about ``group_pieces``, each packed by the sum-of-squares rule, longest first.
+    are dealt evenly into groups of about ``group_pieces``, each packed by the sum-of-squares rule, longest first; only their
+    lengths are gathered for it.
     Columns named like an added one are replaced.  An empty table gives an empty result.
     """
     row, group = unused("row", pieces.columns), unused("group", pieces.columns)
@@ -140,14 +174,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     pieces = saved(pieces.withColumn(row, F.monotonically_increasing_id()))
     full = F.col("length") >= capacity
     groups = max(1, round(pieces.where(~full).count() / group_pieces))
-    fields = StructType(pieces.schema.fields + StructType.fromDDL(f"`{group}` long, sequence_id long, offset long").fields)
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", row], ascending=[False, True], ignore_index=True)
-        bins, offsets = sum_of_squares(rows["length"].to_numpy(), capacity)
-        return rows.assign(sequence_id=(rows[group].to_numpy() << 32) | bins, offset=offsets)
+        bins, offsets = repacked(rows["length"].to_numpy(), capacity)
+        return pd.DataFrame({row: rows[row], "sequence_id": (rows[group].to_numpy() << 32) | bins, "offset": offsets})
 
-    dealt = pieces.where(~full).withColumn(group, F.pmod(F.xxhash64(row), F.lit(groups)))
-    packed = dealt.groupBy(group).applyInPandas(place, fields).drop(group, row)
+    dealt = pieces.where(~full).select(row, "length", F.pmod(F.xxhash64(row), F.lit(groups)).alias(group))
+    places = dealt.groupBy(group).applyInPandas(place, f"`{row}` long, sequence_id long, offset long")
     alone = pieces.where(full).withColumn("sequence_id", -F.col(row) - 1).withColumn("offset", F.lit(0).cast("long"))
-    return packed.unionByName(alone.drop(row))
+    return pieces.join(places, row).drop(row).unionByName(alone.drop(row))

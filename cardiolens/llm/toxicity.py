@@ -99,7 +99,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         auto = model.automaton()
         for texts in batches:
-            yield pa.array([weight_per_length(auto, t) for t in texts.to_pylist()], pa.float64())
+            yield pa.array([weight_per_length(auto, t.as_py()) for t in texts], pa.float64())
 
     return 1 / (1 + F.exp(-(F.lit(model.slope) * measured(text) + F.lit(model.offset))))
 
@@ -123,14 +123,19 @@ def train(sample: DataFrame, min_contexts: int = 6, min_log_odds: float = 4.0) -
     than a thousandth of those of the commonest such stem, and its log-odds against clean texts reach ``min_log_odds``.
     """
 
+    def rows(seen: set[tuple[str, int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*seen, strict=True)] if seen else [pa.array([], k.type) for k in kinds], schema=kinds)
+
     def stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 100):
-                seen = set()
-                for text, toxic in zip(*(c.to_pylist() for c in batch.slice(at, 100).columns), strict=True):
-                    words = fold(text).split()
-                    seen.update((w[:n], toxic, crc32(v.encode())) for v, w in zip(["", *words], words, strict=False) for n in STEM_LENGTHS if n <= len(w))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*seen, strict=True)] if seen else [pa.array([], k.type) for k in kinds], schema=kinds)
+            seen: set[tuple[str, int, int]] = set()
+            for text, toxic in zip(*batch.columns, strict=True):
+                words, toxic = fold(text.as_py()).split(), toxic.as_py()
+                seen.update((w[:n], toxic, crc32(v.encode())) for v, w in zip(["", *words], words, strict=False) for n in STEM_LENGTHS if n <= len(w))
+                if len(seen) > 50_000:
+                    yield rows(seen)
+                    seen.clear()
+            yield rows(seen)
 
     kinds = pa.schema([("stem", pa.string()), ("toxic", pa.int64()), ("context", pa.int64())])
     sample = sample.select("text", F.col("toxic").cast("long").alias("toxic")).repartition(sample.sparkSession.sparkContext.defaultParallelism)
@@ -165,7 +170,7 @@ def _fitted(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         auto = model.automaton()
         for batch in batches:
-            values = [weight_per_length(auto, t) for t in batch.column(0).to_pylist()]
+            values = [weight_per_length(auto, t.as_py()) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.float64()), batch.column(1)], names=["x", "toxic"])
 
     rows = sample.mapInArrow(measured, "x double, toxic long").toPandas()
