@@ -42,8 +42,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return pack(token_pieces(docs.select("doc_id", "text")))
+    """The training sequences: token ids of each piece of each document, and the place where they lie."""
+    return pack(token_pieces(docs.select("doc_id", "text"), with_ids=True))
 
 
 STAGES = [
