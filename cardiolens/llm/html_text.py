@@ -8,16 +8,15 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
-from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""",
-    re.I | re.S,
-)
+# A comment, a tag that holds no other angle bracket, or the start of any other markup.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/<>]*+)((?:[^<>"']++|"[^"<>]*+"|'[^'<>]*+')*+)>|<(?=[a-z!?/])""", re.I | re.S)
+TAG_NAME = re.compile(r"(/?)([a-z][^\s/>]*)", re.I)
+TAG_STOP = re.compile(r"""[>"']""")
 NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+")
 LABEL = re.compile(r'data-main="([01])"')
@@ -59,6 +58,23 @@ def _end_of(tag: str) -> re.Pattern:
     return re.compile(rf"</{re.escape(tag)}(?![a-z0-9])[^>]*>", re.I)
 
 
+def _tag_end(html: str, start: int, dead: set[int]) -> int:
+    """Index of the ``>`` that ends the tag open at ``start``; quoted ones don't, unless a quote stays open.
+
+    ``dead`` collects quotes after which no tag ends, so that no stretch of broken markup is read twice.
+    """
+    at, quotes = start, []
+    while (stop := TAG_STOP.search(html, at)) and stop.start() not in dead:
+        if stop[0] == ">":
+            return stop.start()
+        quotes.append(stop.start())
+        at = html.find(stop[0], stop.end()) + 1
+        if not at:
+            break
+    dead.update(quotes)
+    return html.find(">", start)
+
+
 def page_nodes(html: str) -> list[Node]:
     """Elements and text runs of a page, parents before children and texts in page order.
 
@@ -67,6 +83,7 @@ def page_nodes(html: str) -> list[Node]:
     """
     nodes = [Node(-1, "#page", "", 0)]
     stack, run, linked, in_link, at = [0], [], 0, False, 0
+    opened, endless, dead, last = Counter(), set(), set(), html.rfind(">")
 
     def flush() -> None:
         nonlocal linked
@@ -76,44 +93,59 @@ def page_nodes(html: str) -> list[Node]:
         run.clear()
         linked = 0
 
+    def close() -> str:
+        tag = nodes[stack.pop()].tag
+        opened[tag] -= 1
+        return tag
+
     while found := MARKUP.search(html, at):
         if found.start() > at:
             piece = unescape(html[at : found.start()])
             run.append(piece)
             linked += len(piece) if in_link else 0
         at = found.end()
-        tag = (found[2] or found[5] or "").lower()
+        closing, tag, attributes = found.groups()
+        if found[0] == "<":
+            if at > last:  # never ends, so it is text
+                run.append("<")
+                continue
+            name = TAG_NAME.match(html, at)
+            end = _tag_end(html, name.end(), dead) if name else html.find(">", at)
+            closing, tag, attributes = (*name.groups(), html[name.end() : end]) if name else ("", "", "")
+            at = end + 1
         if not tag:
             continue
-        closing, attributes = found[1] or found[4], found[3] or found[6] or ""
+        tag = tag.lower()
         if tag == "br":
             run.append(" ")
         elif tag == "a":
             in_link = not closing
         elif tag in SKIPPED:
-            end = None if closing else _end_of(tag).search(html, at)
+            end = None if closing or tag in endless else _end_of(tag).search(html, at)
             if end:
                 at = end.end()
-            elif not closing and tag in ("script", "style"):
-                at = len(html)
+            elif not closing:
+                endless.add(tag)
+                at = len(html) if tag in ("script", "style") else at
         elif tag in INLINE or tag in VOID:
             continue
         elif closing:
             flush()
             in_link = False
-            opened = [nodes[i].tag for i in stack]
-            if tag in opened[1:]:
-                del stack[len(opened) - 1 - opened[::-1].index(tag) :]
+            if opened[tag]:
+                while close() != tag:
+                    pass
         else:
             flush()
             in_link = False
             ended = ENDS.get(tag, PARAGRAPH_STAYS)
             while len(stack) > 1 and nodes[stack[-1]].tag in ended:
-                stack.pop()
+                close()
             names = " ".join(NAMES.findall(attributes)) if attributes else ""
             label = LABEL.search(attributes) if attributes else None
             nodes.append(Node(stack[-1], tag, names, int(label[1]) if label else nodes[stack[-1]].label))
             stack.append(len(nodes) - 1)
+            opened[tag] += 1
     run.append(unescape(html[at:]))
     flush()
     return nodes
@@ -121,10 +153,14 @@ def page_nodes(html: str) -> list[Node]:
 
 @dataclass(frozen=True)
 class PageModel:
-    """Potentials of a two-state tree model: state 1 is main text, state 0 anything else."""
+    """Potentials of a two-state tree model: state 1 is main text, state 0 anything else.
+
+    ``children`` holds a table of parent and child states for elements and another for runs of text, which mostly share
+    the state of their element.
+    """
 
     features: dict[str, tuple[float, float]]
-    children: tuple[tuple[float, float], tuple[float, float]]
+    children: tuple[tuple[tuple[float, float], tuple[float, float]], ...]
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """Probability of being main text for each node, by one pass up the tree and one down."""
@@ -136,10 +172,10 @@ class PageModel:
                     z, o = self.features[name]
                     zero, one = zero * z, one * o
             own.append([zero, one])
-        (zz, zo), (oz, oo) = self.children
         up = [(1.0, 1.0)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
             zero, one = own[i]  # holds the messages of all its children by now
+            (zz, zo), (oz, oo) = self.children[nodes[i].tag == "#text"]
             a, b = zz * zero + zo * one, oz * zero + oo * one
             up[i] = a, b = a / (a + b), b / (a + b)
             above = own[nodes[i].parent]
@@ -148,6 +184,7 @@ class PageModel:
             above[0], above[1] = above[0] / scale, above[1] / scale
         out = [own[0][1] / (own[0][0] + own[0][1])]
         for i in range(1, len(nodes)):
+            (zz, zo), (oz, oo) = self.children[nodes[i].tag == "#text"]
             one = out[nodes[i].parent]
             a, b = (1 - one) / up[i][0], one / up[i][1]  # the parent's belief without this child
             zero, one = own[i][0] * (a * zz + b * oz), own[i][1] * (a * zo + b * oo)
@@ -163,14 +200,14 @@ def train(pages: Iterable[str]) -> PageModel:
         nodes = page_nodes(html)
         for node in nodes[1:]:
             totals[node.label, node.tag == "#text"] += 1
-            links[nodes[node.parent].label, node.label] += 1
+            links[node.tag == "#text", nodes[node.parent].label, node.label] += 1
             seen[node.label].update(node.features())
     features = {}
     for name in seen[0] | seen[1]:
         text = "text" in name or "linked" in name
         features[name] = tuple((seen[y][name] + 0.05) / (totals[y, text] + 0.1) for y in (0, 1))
-    rows = [[links[p, y] + 1 for y in (0, 1)] for p in (0, 1)]
-    return PageModel(features, tuple(tuple(n / sum(row) for n in row) for row in rows))
+    rows = [[[links[text, p, y] + 1 for y in (0, 1)] for p in (0, 1)] for text in (False, True)]
+    return PageModel(features, tuple(tuple(tuple(n / sum(row) for n in row) for row in table) for table in rows))
 
 
 # Wrappers of main text and of everything else, as sites commonly write them.
@@ -185,22 +222,28 @@ ASIDE = (
     'ol class="comment-list"', 'div class="menu"', 'ul class="nav navbar"', 'div class="navigation breadcrumb"', 'div class="footer"',
     'div id="header"', 'div class="newsletter subscribe signup"', 'div class="related recommended"', 'div class="share social"',
     'div class="popup modal overlay"', 'div class="login search"', 'div class="copyright legal"', 'div class="toolbar pagination"',
-    'div role="navigation"', 'div role="complementary"', 'div role="banner"', 'div role="contentinfo"',
+    'td class="menu"', 'td class="sidebar"', 'div role="navigation"', 'div role="complementary"', 'div role="banner"', 'div role="contentinfo"',
 )
 
 
 def labelled_pages() -> Iterator[str]:
-    """Small pages with known main text, one for each pair of wrappers; their sentences are made up."""
+    """Small pages with known main text, for each wrapper of main text among all the others; their sentences are made up."""
     short, medium, long = "A few words.", "One sentence of usual length that tells a little more. " * 2, "A longer passage goes on. " * 12
+    menu = f"<ul>{f"<li><a href='/'>{short}</a></li>" * 6}</ul>"
+    linked = f"<h2><a href='/'>{short}</a></h2><p><a href='/'>{medium}</a></p>{menu}"  # links alone don't make a menu
     body = (
-        f"<h1>{short}</h1><p>{long}</p><p>{long}</p><p>{medium}</p><h2>{short}</h2><p>{short}</p><ul><li>{short}</li><li>{medium}</li></ul><blockquote>{medium}"
+        f"<h1>{short}</h1>{f'<p>{long}</p>' * 4}<p>{medium}</p><h2>{short}</h2><p>{short}</p><ul><li>{short}</li><li>{medium}</li></ul><blockquote>{medium}"
         f"</blockquote><p>{long}</p><table><tr><td>{short}</td><td>{short}</td></tr></table><figure><figcaption>{short}</figcaption></figure><pre>{medium}</pre>"
     )
-    fillings = (f"<ul><li><a href='/'>{short}</a></li><li><a href='/'>{short}</a></li></ul>", medium, f"<p>{short}</p>", f"<p>{short}</p><p>{medium}</p>")
-    for i, (main, aside) in enumerate(product(MAIN, ASIDE)):
-        other = f'<{aside} data-main="0">{fillings[i % 4]}</{aside.split()[0]}>'
-        within, outside = (other, "") if i % 3 == 0 and main != "p" else ("", other)
-        text = f'<{main} data-main="1">{long if main == "p" else body}{within}</{main.split()[0]}>'
+    fillings = (menu, medium, f"<p>{short}</p>", f"<h2>{short}</h2><p>{medium}</p>", f"<h3>{short}</h3><p>{long}</p>")
+    for i, main in enumerate(main for main in MAIN for _ in ASIDE):
+        others = []
+        for k in range(4):
+            aside = ASIDE[(i + 7 * k) % len(ASIDE)]
+            others.append(f'<{aside} data-main="0">{fillings[(i // 5 + k) % 5]}</{aside.split()[0]}>')
+        within = "" if main == "p" else "".join(others[: i % 5])
+        outside = "".join(others[i % 5 :])
+        text = f'<{main} data-main="1">{long if main == "p" else body + linked}{within}</{main.split()[0]}>'
         yield f"<html><body>{outside}<div>{text}</div></body></html>" if i % 2 else f"<html><body>{text}{outside}</body></html>"
 
 
