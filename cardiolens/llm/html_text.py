@@ -213,7 +213,7 @@ def train(pages: Iterable[str]) -> PageModel:
 # Wrappers of main text and of everything else, as sites commonly write them.
 MAIN = (
     "article", "main", 'div class="content"', 'div id="main-content"', 'div class="post-content"', 'div class="entry-content"',
-    'div class="article-body"', 'section class="story"', 'div class="text"', 'div role="main"', 'div class="page"', "section", "div", "p",
+    'div class="article-body"', 'section class="story"', 'div class="text"', 'div role="main"', 'div class="page"', "section", "div", "p", "body",
 )
 ASIDE = (
     "nav", "aside", "footer", "header", "form", "menu", "dialog", 'div class="ad"', 'div class="ads banner"', 'div class="advert"',
@@ -241,6 +241,9 @@ def labelled_pages() -> Iterator[str]:
         for k in range(4):
             aside = ASIDE[(i + 7 * k) % len(ASIDE)]
             others.append(f'<{aside} data-main="0">{fillings[(i // 5 + k) % 5]}</{aside.split()[0]}>')
+        if main == "body":
+            yield f'<html><body data-main="1">{others[0]}{body}{linked}{"".join(others[1:])}</body></html>'
+            continue
         within = "" if main == "p" else "".join(others[: i % 5])
         outside = "".join(others[i % 5 :])
         text = f'<{main} data-main="1">{long if main == "p" else body + linked}{within}</{main.split()[0]}>'

@@ -27,6 +27,7 @@ def model():
         "<article><ul><li><a>KEEP</a></li><li><a>KEEP</a></li><li><a>KEEP</a></li></ul></article><nav><a>DROP</a></nav>",
         f"<article><h1>KEEP</h1><p>{LONG}</p><div class=comments><p>{SIDE}</p></div><form><p>{SIDE}</p></form></article>",
         f"<article><p>{LONG}</p></article><section id=comments><h2>DROP</h2><article class=comment><p>{SIDE}</p></article></section>",
+        f"<h1>KEEP</h1>{f'<p>{LONG}</p>' * 5}<footer>DROP</footer>",
         f"<table><tr><td class=sidebar>DROP</td><td class=content><p>{LONG}</p><p>KEEP</p></td></tr></table>",
     ],
 )
