@@ -15,7 +15,7 @@ from cardiolens.llm.components import connected_components
 from cardiolens.llm.decontamination import benchmark_matches
 from cardiolens.llm.exact_dedup import exact_groups, fingerprint
 from cardiolens.llm.html_text import labelled_pages, main_text, train
-from cardiolens.llm.jaccard_join import similar_documents
+from cardiolens.llm.jaccard_join import part_signatures, similar_documents
 from cardiolens.llm.line_dedup import patience_matches, without_shared_lines
 from cardiolens.llm.packing import WordIds, pack, sum_of_squares, token_pieces
 from cardiolens.llm.passage_dedup import repeated_passages
@@ -88,6 +88,18 @@ def test_texts_around_one_very_common_passage(spark):
     assert linked(spark, rows) == expected
 
 
+def test_sets_at_the_threshold_share_signatures_and_have_few():
+    draw, counts = np.random.default_rng(5), []
+    for size in range(60, 900, 7):
+        for more in (0, size // 8, size // 3):  # the second set has so many elements more
+            common = -(-3 * (2 * size + more) // 7)
+            pool = draw.integers(1, 2**64 - 1, 2 * size + more - common, dtype=np.uint64)
+            one, two = (part_signatures(np.sort(x)) for x in (pool[:size], pool[size - common :]))
+            assert len(np.intersect1d(one, two))
+            counts.append(len(one))
+    assert np.mean(counts) < 115
+
+
 def linked(spark, rows: list) -> dict[int, tuple[int, int]]:
     return {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_documents(spark.createDataFrame(rows, DOCS)).collect()}
 
