@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -14,11 +15,12 @@ from cardiolens.llm.chat import conversation_digests, format_conversations
 from cardiolens.llm.components import connected_components
 from cardiolens.llm.decontamination import benchmark_matches
 from cardiolens.llm.exact_dedup import exact_groups, fingerprint
+from cardiolens.llm.frames import saved
 from cardiolens.llm.html_text import labelled_pages, main_text, train
 from cardiolens.llm.jaccard_join import part_signatures, similar_documents
 from cardiolens.llm.line_dedup import patience_matches, without_shared_lines
 from cardiolens.llm.packing import WordIds, pack, sum_of_squares, token_pieces
-from cardiolens.llm.passage_dedup import repeated_passages
+from cardiolens.llm.passage_dedup import INNER, RUN, repeated_passages, unit_signatures
 from cardiolens.llm.sharding import shard_by_bytes
 from cardiolens.llm.toxicity import fold, score_documents
 
@@ -116,6 +118,20 @@ def compared(rows: list) -> dict[int, tuple[int, int]]:
     return {i: (len(sets[i]), root[i]) for i in range(len(rows))}
 
 
+def test_saved_frames_leave_no_shuffle_files(spark):
+    def shuffled() -> int:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).getName().endswith(".data") for i in range(files.size()))
+
+    before = shuffled()
+    kept = saved(spark.range(1000).repartition(4, "id"))
+    ended = time.monotonic() + 20
+    while shuffled() > before and time.monotonic() < ended:
+        time.sleep(0.2)
+    assert shuffled() <= before
+    assert kept.count() == 1000
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -152,6 +168,18 @@ def test_repeated_passages_inside_texts(spark):
     assert got == {(2, 1), (3, 1), (6, 1)}
 
 
+def test_matching_units_always_share_a_signature_and_have_few():
+    draw, none, count = np.random.default_rng(6), np.zeros(0, np.int64), 0
+    for i in range(500):
+        grams = draw.integers(1, 2**64 - 1, INNER, dtype=np.uint64)
+        other = np.concatenate([draw.integers(1, 2**64 - 1, i % 4, dtype=np.uint64), grams])[:INNER]
+        assert INNER - i % 4 >= RUN
+        one, two = (unit_signatures(x, np.zeros(1, np.int64), none, none)[1] for x in (grams, other))
+        assert len(np.intersect1d(one, two))
+        count += len(one)
+    assert count < 1000
+
+
 def test_edited_paragraphs_are_repeated_passages(spark):
     """Each pair of paragraphs has 40 words, of which the middle one differs: they share 31 of 41 shingles."""
     rows = []
