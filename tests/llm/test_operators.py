@@ -22,6 +22,7 @@ from cardiolens.llm.line_dedup import patience_matches, without_shared_lines
 from cardiolens.llm.packing import WordIds, pack, sum_of_squares, token_pieces
 from cardiolens.llm.passage_dedup import INNER, RUN, repeated_passages, unit_signatures
 from cardiolens.llm.sharding import shard_by_bytes
+from cardiolens.llm.similar_texts import links_apart, open_members
 from cardiolens.llm.toxicity import fold, score_documents
 
 DOCS = "doc_id long, text string, kept string"  # ``kept`` clashes with an added column
@@ -90,6 +91,19 @@ def test_texts_around_one_very_common_passage(spark):
     assert linked(spark, rows) == expected
 
 
+def test_large_groups_of_the_same_texts_are_compared_once_and_joined_by_few_links(spark):
+    """60 near copies share 30 signatures: one group with a row each is left, and one link fewer than texts joins them."""
+    draw = np.random.default_rng(3)
+    base, own = draw.integers(0, 2**32, 200, dtype=np.uint32), draw.integers(0, 2**32, (61, 5), dtype=np.uint32)
+    sets = [(i, bytearray(np.unique(np.append(base if i else own[1:41], own[i])).tobytes())) for i in range(61)]
+    members = spark.createDataFrame([(s, i, 205) for s in range(30) for i in range(61)], "signature long, node long, size int")
+    placed = open_members(members, spark.createDataFrame([], "node long, root long"))
+    assert placed.count() == 61
+    found = [tuple(r) for r in links_apart(placed, spark.createDataFrame(sets, "node long, body binary")).collect()]
+    links = spark.createDataFrame(found, "a long, b long")
+    assert len(found) == 59 and {tuple(r) for r in connected_components(links).collect()} == {(i, 1) for i in range(1, 61)}
+
+
 def test_sets_at_the_threshold_share_signatures_and_have_few():
     draw, counts = np.random.default_rng(5), []
     for size in range(60, 900, 7):
